@@ -8,12 +8,14 @@ because the flag tests the exact delivered value.  A NULL operand gives a
 NULL flag unless a rule says otherwise.
 
 ``lower``/``upper`` strip edge Unicode spaces and change case; ``trim`` only
-strips.  Tabs are kept.
+strips.  Tabs are kept.  Cleaners that take ``keep`` pass those raw columns
+through unchanged (for example the load time, for change history).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ def _today(as_of: dt.datetime) -> Column:
     return F.lit(as_of.date())
 
 
-def clean_accounts(raw: DataFrame) -> DataFrame:
+def clean_accounts(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return raw.select(
         "id",
         strip_spaces("name").alias("name"),
@@ -45,10 +47,11 @@ def clean_accounts(raw: DataFrame) -> DataFrame:
         c("industry").isNull().alias("is_industry_null"),
         c("website").isNull().alias("is_website_null"),
         c("owner_id").isNull().alias("is_owner_null"),
+        *keep,
     )
 
 
-def contact_columns(raw: DataFrame) -> DataFrame:
+def contact_columns(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Cleaned contact columns without the ranks."""
     return raw.select(
         "id",
@@ -61,6 +64,7 @@ def contact_columns(raw: DataFrame) -> DataFrame:
         "is_primary",
         "created_at",
         c("lead_id").isNull().alias("is_lead_unlinked"),
+        *keep,
     )
 
 
@@ -79,7 +83,7 @@ def clean_contacts(raw: DataFrame, hot_threshold: int | None = HOT_GROUP_ROWS) -
     return row_number_within(ranked, ["email"], OLDEST_FIRST, "email_row_num", hot_threshold)
 
 
-def clean_opportunities(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
+def clean_opportunities(raw: DataFrame, as_of: dt.datetime, keep: Sequence[str] = ()) -> DataFrame:
     return raw.select(
         "id",
         "account_id",
@@ -97,6 +101,7 @@ def clean_opportunities(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
             (c("close_date") < _today(as_of))
             & ~c("stage").isin("closed_won", "closed_lost")
         ).alias("is_close_date_past"),
+        *keep,
     )
 
 
@@ -114,7 +119,9 @@ def clean_activities(raw: DataFrame) -> DataFrame:
     )
 
 
-def lead_columns(raw: DataFrame, personal_domains=PERSONAL_MAIL_DOMAINS) -> DataFrame:
+def lead_columns(
+    raw: DataFrame, personal_domains=PERSONAL_MAIL_DOMAINS, keep: Sequence[str] = ()
+) -> DataFrame:
     """Cleaned lead columns and flags, without the e-mail rank.
 
     Keeps the raw e-mail lower-cased but unstripped in ``_email_group``.
@@ -136,6 +143,7 @@ def lead_columns(raw: DataFrame, personal_domains=PERSONAL_MAIL_DOMAINS) -> Data
         c("source").isNull().alias("source_null"),
         ((c("lead_score") == 0) & (F.lower(c("status")) == "sql")).alias("score_status_mismatch"),
         F.lower(c("email")).alias("_email_group"),
+        *keep,
     )
 
 
@@ -187,7 +195,7 @@ def clean_campaign_members(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_subscriptions(raw: DataFrame) -> DataFrame:
+def clean_subscriptions(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return raw.select(
         "id",
         "account_id",
@@ -201,6 +209,7 @@ def clean_subscriptions(raw: DataFrame) -> DataFrame:
         ((c("status") == "active") & c("cancelled_at").isNotNull()).alias("is_status_conflict"),
         (c("status") == "past_due").alias("is_past_due"),
         (~c("status").isin("trialing", "cancelled") & (c("mrr") == 0)).alias("is_mrr_zero"),
+        *keep,
     )
 
 
@@ -266,7 +275,7 @@ def clean_product_users(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
-def clean_product_events(raw: DataFrame) -> DataFrame:
+def clean_product_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Valid on a batch or a streaming DataFrame: a projection only."""
     return raw.select(
         "id",
@@ -277,6 +286,7 @@ def clean_product_events(raw: DataFrame) -> DataFrame:
         "occurred_at",
         c("occurred_at").isNull().alias("is_date_null"),
         c("properties").isNull().alias("is_properties_null"),
+        *keep,
     )
 
 

@@ -42,13 +42,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Delete a path this library wrote itself in the current run."""
-    fs, hpath, _ = _hadoop_fs(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for intermediate data.
 
@@ -92,26 +85,18 @@ def current_version(spark: SparkSession, table_path: str) -> str | None:
     return f"{table_path}/{versions[-1]}" if versions else None
 
 
-def publish_table(
-    df: DataFrame,
-    table_path: str,
-    partition_by: list[str] | None = None,
-    keep_versions: int = 2,
-) -> str:
+def publish_table(df: DataFrame, table_path: str, partition_by: list[str] | None = None) -> str:
     """Replace a table in full by writing a new committed version.
 
-    Returns the version's path.  Older versions beyond ``keep_versions`` that
-    this writer created are removed only after the new one has committed.
+    Returns the version's path.  Earlier versions stay in place (readers of
+    an older version are never cut off); retiring them is an operator's
+    storage-retention decision, outside this library.
     """
-    spark = df.sparkSession
-    before = committed_versions(spark, table_path)
     target = f"{table_path}/{_new_version_name()}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    for old in before[: max(0, len(before) + 1 - keep_versions)]:
-        delete_path(spark, f"{table_path}/{old}")
     return target
 
 
