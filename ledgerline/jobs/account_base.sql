@@ -1,0 +1,44 @@
+WITH a AS (SELECT * FROM accounts QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1),
+s AS (SELECT * FROM subscriptions QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1),
+pc AS (SELECT * FROM product_companies QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1),
+t AS (SELECT * FROM tickets QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1),
+i AS (SELECT * FROM invoices QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1),
+sub AS (
+  SELECT * FROM s
+  WHERE NOT coalesce(status = 'active' AND cancelled_at IS NOT NULL, false) AND account_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY started_at DESC NULLS LAST, id DESC) = 1),
+seat AS (
+  SELECT account_id, seat_count FROM pc WHERE account_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY id) = 1),
+tix AS (
+  SELECT account_id, count(*) AS total_tickets,
+         count(*) FILTER (WHERE lower(trim(status)) = 'open') AS open_tickets,
+         count(*) FILTER (WHERE lower(trim(status)) = 'open' AND lower(trim(priority)) = 'urgent') AS urgent_open_tickets,
+         avg(epoch(first_response_at - created_at) / 3600.0) AS avg_response_hours
+  FROM t GROUP BY account_id),
+inv AS (
+  SELECT account_id,
+         count(*) FILTER (WHERE status = 'open' AND due_date < DATE '2024-02-10') AS overdue_invoices,
+         count(*) FILTER (WHERE amount = 0) AS zero_amount_invoices
+  FROM i GROUP BY account_id)
+SELECT a.id AS account_id, trim(a.name) AS account_name, lower(trim(a.domain)) AS domain,
+       lower(trim(a.industry)) AS industry, upper(trim(a.country)) AS country, a.employee_count,
+       a.owner_id, a.created_at AS account_created_at, a.industry IS NULL AS is_industry_null,
+       a.owner_id IS NULL AS is_owner_null,
+       CAST(coalesce(sub.mrr, 0) AS DECIMAL(18, 2)) AS mrr, lower(trim(sub.plan)) AS product_plan,
+       lower(trim(sub.status)) AS subscription_status, sub.status = 'past_due' AS is_past_due,
+       (sub.status NOT IN ('trialing', 'cancelled') AND sub.mrr = 0) AS is_mrr_zero,
+       sub.trial_start, sub.trial_end, sub.started_at AS subscription_started_at,
+       sub.cancelled_at AS subscription_cancelled_at,
+       CAST(coalesce(seat.seat_count, 0) AS INTEGER) AS seat_count,
+       CAST(coalesce(tix.total_tickets, 0) AS BIGINT) AS total_tickets,
+       CAST(coalesce(tix.open_tickets, 0) AS BIGINT) AS open_tickets,
+       CAST(coalesce(tix.urgent_open_tickets, 0) AS BIGINT) AS urgent_open_tickets,
+       tix.avg_response_hours,
+       CAST(coalesce(inv.overdue_invoices, 0) AS BIGINT) AS overdue_invoices,
+       CAST(coalesce(inv.zero_amount_invoices, 0) AS BIGINT) AS zero_amount_invoices
+FROM a
+LEFT JOIN sub ON sub.account_id = a.id
+LEFT JOIN seat ON seat.account_id = a.id
+LEFT JOIN tix ON tix.account_id = a.id
+LEFT JOIN inv ON inv.account_id = a.id

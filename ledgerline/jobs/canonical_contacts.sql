@@ -1,0 +1,11 @@
+WITH c AS (SELECT * FROM contacts QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1),
+staged AS (
+  SELECT id, account_id, lead_id, lower(trim(email)) AS email, trim(first_name) AS first_name,
+         trim(last_name) AS last_name, trim(job_title) AS job_title, is_primary, created_at,
+         lead_id IS NULL AS is_lead_unlinked,
+         CAST(row_number() OVER (PARTITION BY account_id, is_primary
+                                 ORDER BY created_at ASC NULLS LAST, id ASC) AS INTEGER) AS primary_row_num,
+         CAST(row_number() OVER (PARTITION BY lower(trim(email))
+                                 ORDER BY created_at ASC NULLS LAST, id ASC) AS INTEGER) AS email_row_num
+  FROM c)
+SELECT * FROM staged WHERE email_row_num = 1

@@ -1,0 +1,17 @@
+WITH l AS (SELECT * FROM leads QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1),
+staged AS (
+  SELECT id, lower(trim(email)) AS email, trim(first_name) AS first_name, trim(last_name) AS last_name,
+         trim(company) AS company, trim(job_title) AS job_title, lower(trim(source)) AS source,
+         lower(trim(status)) AS status, coalesce(lead_score, 0) AS lead_score,
+         upper(trim(country)) AS country, created_at, owner_id,
+         CASE WHEN email IS NULL THEN 'null_email'
+              WHEN email NOT LIKE '%@%.%' THEN 'invalid_format'
+              WHEN lower(email) LIKE '%@gmail.com' OR lower(email) LIKE '%@yahoo.com'
+                OR lower(email) LIKE '%@hotmail.com' OR lower(email) LIKE '%@outlook.com'
+                THEN 'personal_domain' END AS email_issue,
+         source IS NULL AS source_null,
+         (lead_score = 0 AND lower(status) = 'sql') AS score_status_mismatch,
+         CAST(row_number() OVER (PARTITION BY lower(email)
+                                 ORDER BY created_at DESC NULLS LAST, id ASC) AS INTEGER) AS email_row_num
+  FROM l)
+SELECT * FROM staged WHERE email_row_num = 1 AND email_issue IS NULL

@@ -1,0 +1,5 @@
+SELECT id, trim(name) AS name, lower(trim(domain)) AS domain, lower(trim(industry)) AS industry,
+       employee_count, upper(trim(country)) AS country, website, owner_id, created_at,
+       industry IS NULL AS is_industry_null, website IS NULL AS is_website_null,
+       owner_id IS NULL AS is_owner_null
+FROM accounts

@@ -1,0 +1,7 @@
+SELECT id, trim(name) AS name, lower(trim(type)) AS type, lower(trim(channel)) AS channel,
+       budget, spend_actual, start_date, end_date, lower(trim(status)) AS status, created_at,
+       budget IS NULL AS is_budget_null, end_date < start_date AS is_date_broken,
+       CASE WHEN budget > 0
+            THEN CAST(round(CAST(spend_actual AS DECIMAL(38, 10)) * 100 / CAST(budget AS DECIMAL(38, 10)), 1) AS DOUBLE)
+       END AS spend_pct
+FROM campaigns

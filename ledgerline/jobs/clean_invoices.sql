@@ -1,0 +1,5 @@
+SELECT id, subscription_id, account_id, amount, lower(trim(status)) AS status, due_date, paid_at,
+       (status = 'open' AND due_date < DATE '2024-02-10') AS is_overdue,
+       (status = 'paid' AND paid_at IS NULL) AS is_paid_missing_date,
+       amount = 0 AS is_zero_amount
+FROM invoices

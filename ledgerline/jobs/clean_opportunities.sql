@@ -1,0 +1,5 @@
+SELECT id, account_id, contact_id, lead_id, trim(name) AS name, lower(trim(stage)) AS stage,
+       amount, close_date, owner_id, created_at,
+       amount IS NULL AS is_amount_null, owner_id IS NULL AS is_owner_null,
+       (close_date < DATE '2024-02-10' AND stage NOT IN ('closed_won', 'closed_lost')) AS is_close_date_past
+FROM opportunities

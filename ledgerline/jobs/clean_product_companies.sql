@@ -1,0 +1,4 @@
+SELECT id, account_id, trim(name) AS name, lower(trim(plan)) AS plan, seat_count,
+       plan IS NULL AS is_plan_null, seat_count IS NULL AS is_seat_null,
+       account_id IS NULL AS is_account_unlinked
+FROM product_companies

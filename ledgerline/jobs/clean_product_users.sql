@@ -1,0 +1,5 @@
+SELECT id, account_id, lower(trim(email)) AS email, lower(trim(role)) AS role,
+       lower(trim(status)) AS status, signed_up_at, last_seen_at,
+       signed_up_at IS NULL AS is_signup_null, last_seen_at IS NULL AS is_last_seen_null,
+       CAST(date_diff('day', CAST(last_seen_at AS DATE), DATE '2024-02-10') AS INTEGER) AS days_since_seen
+FROM product_users

@@ -1,0 +1,6 @@
+SELECT id, account_id, lower(trim(plan)) AS plan, lower(trim(status)) AS status, mrr,
+       trial_start, trial_end, started_at, cancelled_at,
+       (status = 'active' AND cancelled_at IS NOT NULL) AS is_status_conflict,
+       status = 'past_due' AS is_past_due,
+       (status NOT IN ('trialing', 'cancelled') AND mrr = 0) AS is_mrr_zero
+FROM subscriptions

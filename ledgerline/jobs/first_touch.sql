@@ -1,0 +1,5 @@
+WITH m AS (SELECT * FROM campaign_members QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1)
+SELECT lead_id, campaign_id, first_touch_at
+FROM m
+WHERE lead_id IS NOT NULL AND (last_touch_at < first_touch_at) = false
+QUALIFY row_number() OVER (PARTITION BY lead_id ORDER BY first_touch_at ASC NULLS LAST, id ASC) = 1

@@ -1,0 +1,5 @@
+WITH i AS (SELECT * FROM invoices QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1)
+SELECT account_id,
+       CAST(count(*) FILTER (WHERE status = 'open' AND due_date < DATE '2024-02-10') AS BIGINT) AS overdue_invoices,
+       CAST(count(*) FILTER (WHERE amount = 0) AS BIGINT) AS zero_amount_invoices
+FROM i WHERE account_id IS NOT NULL GROUP BY account_id

@@ -1,0 +1,5 @@
+WITH c AS (SELECT * FROM contacts QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1)
+SELECT lead_id, account_id
+FROM c
+WHERE lead_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY lead_id ORDER BY created_at ASC NULLS LAST, id ASC) = 1

@@ -1,0 +1,6 @@
+WITH o AS (SELECT * FROM opportunities QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1)
+SELECT account_id,
+       CAST(count(*) FILTER (WHERE lower(trim(stage)) NOT IN ('closed_won', 'closed_lost')) AS BIGINT) AS open_opportunities,
+       CAST(coalesce(sum(amount) FILTER (WHERE lower(trim(stage)) = 'closed_won'), 0) AS DECIMAL(18, 2)) AS total_won_amount,
+       max(close_date) FILTER (WHERE lower(trim(stage)) = 'closed_won') AS last_won_date
+FROM o WHERE amount IS NOT NULL GROUP BY account_id

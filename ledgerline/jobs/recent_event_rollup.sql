@@ -1,0 +1,7 @@
+WITH u AS (SELECT * FROM product_users QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1),
+e AS (SELECT * FROM product_events QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1)
+SELECT u.account_id,
+       CAST(count(e.id) FILTER (WHERE e.occurred_at >= TIMESTAMP '2024-01-11 00:00:00') AS BIGINT) AS events_last_30d
+FROM e JOIN u ON u.id = e.user_id
+WHERE u.account_id IS NOT NULL
+GROUP BY u.account_id

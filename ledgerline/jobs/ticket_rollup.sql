@@ -1,0 +1,6 @@
+WITH t AS (SELECT * FROM tickets QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1)
+SELECT account_id, CAST(count(*) AS BIGINT) AS total_tickets,
+       CAST(count(*) FILTER (WHERE lower(trim(status)) = 'open') AS BIGINT) AS open_tickets,
+       CAST(count(*) FILTER (WHERE lower(trim(status)) = 'open' AND lower(trim(priority)) = 'urgent') AS BIGINT) AS urgent_open_tickets,
+       avg(epoch(first_response_at - created_at) / 3600.0) AS avg_response_hours
+FROM t WHERE account_id IS NOT NULL GROUP BY account_id

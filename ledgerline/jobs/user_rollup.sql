@@ -1,0 +1,5 @@
+WITH u AS (SELECT * FROM product_users QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1)
+SELECT account_id, CAST(count(DISTINCT id) AS BIGINT) AS total_users,
+       CAST(count(DISTINCT id) FILTER (WHERE lower(trim(status)) = 'active') AS BIGINT) AS active_users,
+       max(last_seen_at) AS last_active_at
+FROM u WHERE account_id IS NOT NULL GROUP BY account_id

@@ -72,15 +72,30 @@ OLDEST_FIRST = [c("created_at").asc_nulls_last(), c("id").asc()]
 NEWEST_FIRST = [c("created_at").desc_nulls_last(), c("id").asc()]
 
 
+def _load_order(raw: DataFrame) -> list[str]:
+    """Carry the load time for the final tie-break when the input has it."""
+    return ["_loaded_at"] if "_loaded_at" in raw.columns else []
+
+
+def _with_load_tiebreak(order: list[Column], raw: DataFrame, newest_first: bool) -> list[Column]:
+    """Versions of one record share id and often created_at; the load time orders them."""
+    if "_loaded_at" not in raw.columns:
+        return order
+    last = c("_loaded_at").desc_nulls_last() if newest_first else c("_loaded_at").asc_nulls_last()
+    return [*order, last]
+
+
 def clean_contacts(raw: DataFrame, hot_threshold: int | None = HOT_GROUP_ROWS) -> DataFrame:
     """Contacts with ``primary_row_num`` per (account, primary flag) and
     ``email_row_num`` per cleaned e-mail, both oldest first."""
-    base = contact_columns(raw)
+    base = contact_columns(raw, keep=_load_order(raw))
+    order = _with_load_tiebreak(OLDEST_FIRST, raw, newest_first=False)
     ranked = row_number_within(
-        base, ["account_id", "is_primary"], OLDEST_FIRST, "primary_row_num", hot_threshold
+        base, ["account_id", "is_primary"], order, "primary_row_num", hot_threshold
     )
     # The cleaned e-mail is already lower-cased and stripped: it is the group key.
-    return row_number_within(ranked, ["email"], OLDEST_FIRST, "email_row_num", hot_threshold)
+    out = row_number_within(ranked, ["email"], order, "email_row_num", hot_threshold)
+    return out.drop(*_load_order(raw))
 
 
 def clean_opportunities(raw: DataFrame, as_of: dt.datetime, keep: Sequence[str] = ()) -> DataFrame:
@@ -153,10 +168,11 @@ def clean_leads(
     hot_threshold: int | None = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Leads with ``email_row_num`` per lower-cased, unstripped e-mail, newest first."""
-    base = lead_columns(raw, personal_domains)
+    base = lead_columns(raw, personal_domains, keep=_load_order(raw))
+    order = _with_load_tiebreak(NEWEST_FIRST, raw, newest_first=True)
     return row_number_within(
-        base, ["_email_group"], NEWEST_FIRST, "email_row_num", hot_threshold
-    ).drop("_email_group")
+        base, ["_email_group"], order, "email_row_num", hot_threshold
+    ).drop("_email_group", *_load_order(raw))
 
 
 def clean_campaigns(raw: DataFrame) -> DataFrame:
@@ -240,11 +256,12 @@ def clean_payments(raw: DataFrame, hot_threshold: int | None = HOT_GROUP_ROWS) -
         "paid_at",
         (c("status") == "failed").alias("is_failed"),
         c("status").alias("_raw_status"),
+        *_load_order(raw),
     )
-    order = [c("paid_at").asc_nulls_last(), c("id").asc()]
+    order = _with_load_tiebreak([c("paid_at").asc_nulls_last(), c("id").asc()], raw, False)
     return row_number_within(
         base, ["invoice_id", "amount", "_raw_status"], order, "payment_row_num", hot_threshold
-    ).drop("_raw_status")
+    ).drop("_raw_status", *_load_order(raw))
 
 
 def clean_product_companies(raw: DataFrame) -> DataFrame:
@@ -290,7 +307,7 @@ def clean_product_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def ticket_columns(raw: DataFrame) -> DataFrame:
+def ticket_columns(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Cleaned ticket columns without the repeat rank; keeps ``_raw_status``."""
     return raw.select(
         "id",
@@ -312,15 +329,17 @@ def ticket_columns(raw: DataFrame) -> DataFrame:
         ),
         hours_between(c("created_at"), c("first_response_at")).alias("hours_to_first_response"),
         c("status").alias("_raw_status"),
+        *keep,
     )
 
 
 def clean_tickets(raw: DataFrame, hot_threshold: int | None = HOT_GROUP_ROWS) -> DataFrame:
     """Tickets with ``ticket_row_num`` per (account, subject, raw status), oldest first."""
-    base = ticket_columns(raw)
+    base = ticket_columns(raw, keep=_load_order(raw))
+    order = _with_load_tiebreak(OLDEST_FIRST, raw, newest_first=False)
     return row_number_within(
-        base, ["account_id", "subject", "_raw_status"], OLDEST_FIRST, "ticket_row_num", hot_threshold
-    ).drop("_raw_status")
+        base, ["account_id", "subject", "_raw_status"], order, "ticket_row_num", hot_threshold
+    ).drop("_raw_status", *_load_order(raw))
 
 
 def clean_ticket_comments(raw: DataFrame) -> DataFrame:
