@@ -1,0 +1,134 @@
+WITH a AS (SELECT * FROM accounts QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1),
+s AS (SELECT * FROM subscriptions QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1),
+pc AS (SELECT * FROM product_companies QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1),
+t AS (SELECT * FROM tickets QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1),
+i AS (SELECT * FROM invoices QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1),
+sub AS (
+  SELECT * FROM s
+  WHERE NOT coalesce(status = 'active' AND cancelled_at IS NOT NULL, false) AND account_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY started_at DESC NULLS LAST, id DESC) = 1),
+seat AS (
+  SELECT account_id, seat_count FROM pc WHERE account_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY id) = 1),
+tix AS (
+  SELECT account_id, count(*) AS total_tickets,
+         count(*) FILTER (WHERE lower(trim(status)) = 'open') AS open_tickets,
+         count(*) FILTER (WHERE lower(trim(status)) = 'open' AND lower(trim(priority)) = 'urgent') AS urgent_open_tickets,
+         avg(epoch(first_response_at - created_at) / 3600.0) AS avg_response_hours
+  FROM t GROUP BY account_id),
+inv AS (
+  SELECT account_id,
+         count(*) FILTER (WHERE status = 'open' AND due_date < DATE '2024-02-10') AS overdue_invoices,
+         count(*) FILTER (WHERE amount = 0) AS zero_amount_invoices
+  FROM i GROUP BY account_id),
+base AS (
+SELECT a.id AS account_id, trim(a.name) AS account_name, lower(trim(a.domain)) AS domain,
+         lower(trim(a.industry)) AS industry, upper(trim(a.country)) AS country, a.employee_count,
+         a.owner_id, a.created_at AS account_created_at, a.industry IS NULL AS is_industry_null,
+         a.owner_id IS NULL AS is_owner_null,
+         CAST(coalesce(sub.mrr, 0) AS DECIMAL(18, 2)) AS mrr, lower(trim(sub.plan)) AS product_plan,
+         lower(trim(sub.status)) AS subscription_status, sub.status = 'past_due' AS is_past_due,
+         (sub.status NOT IN ('trialing', 'cancelled') AND sub.mrr = 0) AS is_mrr_zero,
+         sub.trial_start, sub.trial_end, sub.started_at AS subscription_started_at,
+         sub.cancelled_at AS subscription_cancelled_at,
+         CAST(coalesce(seat.seat_count, 0) AS INTEGER) AS seat_count,
+         CAST(coalesce(tix.total_tickets, 0) AS BIGINT) AS total_tickets,
+         CAST(coalesce(tix.open_tickets, 0) AS BIGINT) AS open_tickets,
+         CAST(coalesce(tix.urgent_open_tickets, 0) AS BIGINT) AS urgent_open_tickets,
+         tix.avg_response_hours,
+         CAST(coalesce(inv.overdue_invoices, 0) AS BIGINT) AS overdue_invoices,
+         CAST(coalesce(inv.zero_amount_invoices, 0) AS BIGINT) AS zero_amount_invoices
+  FROM a
+  LEFT JOIN sub ON sub.account_id = a.id
+  LEFT JOIN seat ON seat.account_id = a.id
+  LEFT JOIN tix ON tix.account_id = a.id
+  LEFT JOIN inv ON inv.account_id = a.id
+  ),
+u AS (SELECT * FROM product_users QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1),
+e AS (SELECT * FROM product_events QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1),
+users AS (
+  SELECT account_id, count(DISTINCT id) AS total_users,
+         count(DISTINCT id) FILTER (WHERE lower(trim(status)) = 'active') AS active_users,
+         max(last_seen_at) AS last_active_at
+  FROM u GROUP BY account_id),
+events AS (
+  SELECT u.account_id, count(e.id) FILTER (WHERE e.occurred_at >= TIMESTAMP '2024-01-11 00:00:00') AS events_last_30d
+  FROM e JOIN u ON u.id = e.user_id GROUP BY u.account_id),
+health AS (
+  SELECT b.account_id, b.account_name, b.industry, b.country, b.mrr, b.product_plan, b.subscription_status,
+         b.is_past_due, b.subscription_started_at, b.subscription_cancelled_at, b.open_tickets,
+         b.urgent_open_tickets, b.avg_response_hours, b.overdue_invoices,
+         CAST(coalesce(users.total_users, 0) AS BIGINT) AS total_users,
+         CAST(coalesce(users.active_users, 0) AS BIGINT) AS active_users,
+         users.last_active_at,
+         CAST(coalesce(events.events_last_30d, 0) AS BIGINT) AS events_last_30d,
+         CASE WHEN b.subscription_status = 'cancelled' THEN 'churned'
+              WHEN b.is_past_due OR b.urgent_open_tickets > 0 OR b.overdue_invoices > 0
+                OR b.avg_response_hours > 24 OR b.open_tickets > 3
+                OR users.last_active_at < TIMESTAMP '2024-01-27 00:00:00' THEN 'at_risk'
+              WHEN users.last_active_at < TIMESTAMP '2024-01-11 00:00:00'
+                AND b.subscription_status IN ('active', 'trialing') THEN 'inactive'
+              ELSE 'healthy' END AS health_status,
+         b.seat_count
+  FROM base b
+  LEFT JOIN users ON users.account_id = b.account_id
+  LEFT JOIN events ON events.account_id = b.account_id),
+c AS (SELECT * FROM contacts QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1),
+l AS (SELECT * FROM leads QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1),
+m AS (SELECT * FROM campaign_members QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1),
+cmp AS (SELECT * FROM campaigns QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1),
+contacts_c AS (
+  SELECT * FROM c
+  QUALIFY row_number() OVER (PARTITION BY lower(trim(email)) ORDER BY created_at ASC NULLS LAST, id ASC) = 1),
+leads_c AS (
+  SELECT * FROM l
+  WHERE email IS NOT NULL AND email LIKE '%@%.%'
+    AND NOT (lower(email) LIKE '%@gmail.com' OR lower(email) LIKE '%@yahoo.com'
+             OR lower(email) LIKE '%@hotmail.com' OR lower(email) LIKE '%@outlook.com')
+  QUALIFY row_number() OVER (PARTITION BY lower(email) ORDER BY created_at DESC NULLS LAST, id ASC) = 1),
+ft AS (
+  SELECT lead_id, campaign_id FROM m
+  WHERE lead_id IS NOT NULL AND (last_touch_at < first_touch_at) = false
+  QUALIFY row_number() OVER (PARTITION BY lead_id ORDER BY first_touch_at ASC NULLS LAST, id ASC) = 1),
+attribution AS (
+  SELECT c.id AS contact_id, c.account_id, lower(trim(c.email)) AS email, trim(c.first_name) AS first_name,
+         trim(c.last_name) AS last_name, trim(c.job_title) AS job_title, c.is_primary,
+         c.lead_id IS NULL AS is_lead_unlinked,
+         lower(trim(l.source)) AS lead_source, CASE WHEN l.id IS NOT NULL THEN coalesce(l.lead_score, 0) END AS lead_score,
+         lower(trim(l.status)) AS lead_status, l.created_at AS lead_created_at,
+         ft.campaign_id AS first_campaign_id, trim(cmp.name) AS first_campaign_name,
+         lower(trim(cmp.channel)) AS first_campaign_channel
+  FROM contacts_c c
+  LEFT JOIN leads_c l ON l.id = c.lead_id
+  LEFT JOIN ft ON ft.lead_id = l.id
+  LEFT JOIN cmp ON cmp.id = ft.campaign_id
+  ),
+o AS (SELECT * FROM opportunities QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1),
+opps AS (
+  SELECT account_id,
+         count(*) FILTER (WHERE lower(trim(stage)) NOT IN ('closed_won', 'closed_lost')) AS open_opportunities,
+         sum(amount) FILTER (WHERE lower(trim(stage)) = 'closed_won') AS total_won_amount,
+         max(close_date) FILTER (WHERE lower(trim(stage)) = 'closed_won') AS last_won_date
+  FROM o WHERE amount IS NOT NULL GROUP BY account_id),
+crollup AS (
+  SELECT account_id, count(DISTINCT contact_id) AS total_contacts,
+         max(first_name || ' ' || last_name) FILTER (WHERE is_primary) AS primary_contact_name,
+         max(lead_source) FILTER (WHERE is_primary) AS primary_lead_source
+  FROM attribution GROUP BY account_id),
+dim AS (
+  SELECT h.account_id, h.account_name, h.industry, h.country, h.mrr,
+         CAST(h.mrr * 12 AS DECIMAL(18, 2)) AS arr, h.product_plan, h.subscription_status, h.is_past_due,
+         h.subscription_started_at, h.subscription_cancelled_at,
+         CASE WHEN coalesce(h.mrr, 0) >= 2000 THEN 'enterprise' WHEN coalesce(h.mrr, 0) >= 500 THEN 'mid_market'
+              WHEN coalesce(h.mrr, 0) > 0 THEN 'smb' ELSE 'unmonetized' END AS account_segment,
+         h.total_users, h.active_users, h.events_last_30d, h.last_active_at, h.health_status,
+         h.urgent_open_tickets, h.open_tickets, h.avg_response_hours, h.overdue_invoices,
+         CAST(coalesce(cr.total_contacts, 0) AS BIGINT) AS total_contacts,
+         cr.primary_contact_name, cr.primary_lead_source,
+         CAST(coalesce(op.open_opportunities, 0) AS BIGINT) AS open_opportunities,
+         CAST(coalesce(op.total_won_amount, 0) AS DECIMAL(18, 2)) AS total_won_amount,
+         op.last_won_date, TIMESTAMP '2024-02-10 00:00:00' AS updated_at
+  FROM health h
+  LEFT JOIN crollup cr ON cr.account_id = h.account_id
+  LEFT JOIN opps op ON op.account_id = h.account_id)
+SELECT * FROM dim

@@ -1,0 +1,26 @@
+WITH cmp AS (SELECT * FROM campaigns QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1),
+m AS (SELECT * FROM campaign_members QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1),
+l AS (SELECT * FROM leads QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1)
+SELECT cmp.id AS campaign_id, trim(cmp.name) AS campaign_name, lower(trim(cmp.type)) AS campaign_type,
+       lower(trim(cmp.channel)) AS campaign_channel, cmp.budget AS campaign_budget,
+       cmp.spend_actual AS campaign_spend_actual, cmp.start_date AS campaign_start_date,
+       cmp.end_date AS campaign_end_date, lower(trim(cmp.status)) AS campaign_status,
+       cmp.created_at AS campaign_created_at, cmp.budget IS NULL AS is_budget_null,
+       cmp.end_date < cmp.start_date AS is_date_broken,
+       CASE WHEN cmp.budget > 0 THEN CAST(round(CAST(cmp.spend_actual AS DECIMAL(38, 10)) * 100 / CAST(cmp.budget AS DECIMAL(38, 10)), 1) AS DOUBLE) END AS spend_pct,
+       m.id AS campaign_member_id, m.first_touch_at, m.last_touch_at, m.responded, m.converted,
+       m.created_at AS campaign_member_created_at, m.last_touch_at < m.first_touch_at AS is_touch_date_broken,
+       l.id AS lead_id, lower(trim(l.email)) AS lead_email, trim(l.first_name) AS lead_first_name,
+       trim(l.last_name) AS lead_last_name, trim(l.company) AS lead_company, trim(l.job_title) AS lead_job_title,
+       lower(trim(l.source)) AS lead_source, lower(trim(l.status)) AS lead_status,
+       CASE WHEN l.id IS NOT NULL THEN coalesce(l.lead_score, 0) END AS lead_score,
+       upper(trim(l.country)) AS lead_country, l.created_at AS lead_created_at, l.owner_id AS lead_owner_id,
+       CASE WHEN l.id IS NULL THEN NULL WHEN l.email IS NULL THEN 'null_email'
+            WHEN l.email NOT LIKE '%@%.%' THEN 'invalid_format'
+            WHEN lower(l.email) LIKE '%@gmail.com' OR lower(l.email) LIKE '%@yahoo.com'
+              OR lower(l.email) LIKE '%@hotmail.com' OR lower(l.email) LIKE '%@outlook.com' THEN 'personal_domain' END AS email_issue,
+       CASE WHEN l.id IS NOT NULL THEN l.source IS NULL END AS source_null,
+       (l.lead_score = 0 AND lower(l.status) = 'sql') AS score_status_mismatch
+FROM cmp
+LEFT JOIN m ON m.campaign_id = cmp.id
+LEFT JOIN l ON l.id = m.lead_id

@@ -1,0 +1,41 @@
+WITH l AS (SELECT * FROM leads QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1),
+c AS (SELECT * FROM contacts QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1),
+m AS (SELECT * FROM campaign_members QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1),
+cmp AS (SELECT * FROM campaigns QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1),
+o AS (SELECT * FROM opportunities QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC) = 1),
+leads_c AS (
+  SELECT * FROM l
+  WHERE email IS NOT NULL AND email LIKE '%@%.%'
+    AND NOT (lower(email) LIKE '%@gmail.com' OR lower(email) LIKE '%@yahoo.com'
+             OR lower(email) LIKE '%@hotmail.com' OR lower(email) LIKE '%@outlook.com')
+  QUALIFY row_number() OVER (PARTITION BY lower(email) ORDER BY created_at DESC NULLS LAST, id ASC) = 1),
+ft AS (
+  SELECT lead_id, campaign_id FROM m
+  WHERE lead_id IS NOT NULL AND (last_touch_at < first_touch_at) = false
+  QUALIFY row_number() OVER (PARTITION BY lead_id ORDER BY first_touch_at ASC NULLS LAST, id ASC) = 1),
+link AS (
+  SELECT lead_id, account_id FROM c WHERE lead_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY lead_id ORDER BY created_at ASC NULLS LAST, id ASC) = 1),
+funnel AS (
+  SELECT l.id AS lead_id, lower(trim(l.email)) AS email, lower(trim(l.source)) AS lead_source,
+         coalesce(l.lead_score, 0) AS lead_score, lower(trim(l.status)) AS lead_status,
+         CAST(l.created_at AS DATE) AS lead_created_at, upper(trim(l.country)) AS lead_country,
+         coalesce(trim(cmp.name), 'Organic') AS first_campaign_name,
+         coalesce(lower(trim(cmp.channel)), 'Direct') AS first_campaign_channel,
+         link.account_id, o.id AS opportunity_id, lower(trim(o.stage)) AS opportunity_stage,
+         o.amount AS opportunity_amount, o.close_date,
+         CASE WHEN lower(trim(o.stage)) = 'closed_won' THEN 'won' WHEN lower(trim(o.stage)) = 'closed_lost' THEN 'lost'
+              WHEN o.id IS NOT NULL THEN 'in_pipeline' WHEN lower(trim(l.status)) = 'sql' THEN 'sql'
+              WHEN lower(trim(l.status)) = 'mql' THEN 'mql' ELSE 'lead' END AS funnel_stage,
+         CAST(date_diff('day', CAST(l.created_at AS DATE), CAST(o.created_at AS DATE)) AS INTEGER) AS days_lead_to_opp,
+         CAST(date_diff('day', CAST(o.created_at AS DATE), o.close_date) AS INTEGER) AS days_opp_to_close,
+         TIMESTAMP '2024-02-10 00:00:00' AS updated_at
+  FROM leads_c l
+  LEFT JOIN ft ON ft.lead_id = l.id
+  LEFT JOIN cmp ON cmp.id = ft.campaign_id
+  LEFT JOIN link ON link.lead_id = l.id
+  LEFT JOIN o ON o.lead_id = l.id)
+SELECT first_campaign_channel, CAST(count(DISTINCT lead_id) AS BIGINT) AS leads,
+       CAST(count(DISTINCT lead_id) FILTER (WHERE funnel_stage = 'won') AS BIGINT) AS won_leads,
+       count(DISTINCT lead_id) FILTER (WHERE funnel_stage = 'won') / count(DISTINCT lead_id) AS conversion_rate
+FROM funnel GROUP BY first_campaign_channel
