@@ -1,0 +1,10 @@
+WITH loads AS (
+  SELECT id, trim(name) AS name, lower(trim(domain)) AS domain, lower(trim(industry)) AS industry, employee_count, upper(trim(country)) AS country, website, owner_id, created_at, industry IS NULL AS is_industry_null, website IS NULL AS is_website_null, owner_id IS NULL AS is_owner_null, _loaded_at
+  FROM accounts
+  QUALIFY row_number() OVER (PARTITION BY id, _loaded_at ORDER BY _loaded_at) = 1),
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR industry IS DISTINCT FROM lag(industry) OVER w OR country IS DISTINCT FROM lag(country) OVER w OR employee_count IS DISTINCT FROM lag(employee_count) OVER w OR owner_id IS DISTINCT FROM lag(owner_id) OVER w AS opens
+  FROM loads WINDOW w AS (PARTITION BY id ORDER BY _loaded_at))
+SELECT * EXCLUDE (opens, _loaded_at), _loaded_at AS valid_from,
+       lead(_loaded_at) OVER (PARTITION BY id ORDER BY _loaded_at) AS valid_to
+FROM marked WHERE opens

@@ -1,0 +1,17 @@
+WITH days AS (
+  SELECT CAST(d AS DATE) AS date_day
+  FROM range(DATE '2020-01-01', CAST(DATE '2024-02-10' + INTERVAL 2 YEAR AS DATE) + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d))
+SELECT date_day, date_day AS date_id, CAST(year(date_day) AS INTEGER) AS year,
+       CAST(quarter(date_day) AS INTEGER) AS quarter, CAST(month(date_day) AS INTEGER) AS month,
+       strftime(date_day, '%Y-%m') AS year_month, CAST(weekofyear(date_day) AS INTEGER) AS week_of_year,
+       CAST(year(date_day) AS VARCHAR) || '-W' || lpad(CAST(weekofyear(date_day) AS VARCHAR), 2, '0') AS year_week,
+       CAST(day(date_day) AS INTEGER) AS day_of_month, CAST(dayofweek(date_day) AS INTEGER) AS day_of_week_num,
+       dayname(date_day) AS day_of_week_name, CAST(dayofyear(date_day) AS INTEGER) AS day_of_year,
+       dayofweek(date_day) IN (0, 6) AS is_weekend,
+       (year(date_day) BETWEEN 2020 AND 2026) AND (
+         (month(date_day) = 1 AND day(date_day) = 1) OR (month(date_day) = 7 AND day(date_day) = 4)
+         OR (month(date_day) = 12 AND day(date_day) = 25)
+         OR (month(date_day) = 11 AND dayofweek(date_day) = 4 AND day(date_day) BETWEEN 22 AND 28)) AS is_holiday,
+       CAST(year(date_day) AS INTEGER) AS fiscal_year, CAST(quarter(date_day) AS INTEGER) AS fiscal_quarter,
+       CAST(month(date_day) AS INTEGER) AS fiscal_month, TIMESTAMP '2024-02-10 00:00:00' AS updated_at
+FROM days

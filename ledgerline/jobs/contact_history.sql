@@ -1,0 +1,10 @@
+WITH loads AS (
+  SELECT id, account_id, lead_id, lower(trim(email)) AS email, trim(first_name) AS first_name, trim(last_name) AS last_name, trim(job_title) AS job_title, is_primary, created_at, lead_id IS NULL AS is_lead_unlinked, _loaded_at
+  FROM contacts
+  QUALIFY row_number() OVER (PARTITION BY id, _loaded_at ORDER BY _loaded_at) = 1),
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR job_title IS DISTINCT FROM lag(job_title) OVER w OR is_primary IS DISTINCT FROM lag(is_primary) OVER w OR account_id IS DISTINCT FROM lag(account_id) OVER w AS opens
+  FROM loads WINDOW w AS (PARTITION BY id ORDER BY _loaded_at))
+SELECT * EXCLUDE (opens, _loaded_at), _loaded_at AS valid_from,
+       lead(_loaded_at) OVER (PARTITION BY id ORDER BY _loaded_at) AS valid_to
+FROM marked WHERE opens

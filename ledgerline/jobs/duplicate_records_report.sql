@@ -1,0 +1,8 @@
+SELECT 'tickets' AS table_name, id, rank_value FROM (
+  SELECT id, CAST(row_number() OVER (PARTITION BY account_id, subject, status ORDER BY created_at ASC NULLS LAST, id ASC, _loaded_at ASC) AS INTEGER) AS rank_value FROM tickets) WHERE rank_value >= 2
+UNION ALL
+SELECT 'leads', id, rank_value FROM (
+  SELECT id, CAST(row_number() OVER (PARTITION BY lower(email) ORDER BY created_at DESC NULLS LAST, id ASC, _loaded_at DESC) AS INTEGER) AS rank_value FROM leads) WHERE rank_value >= 2
+UNION ALL
+SELECT 'contacts', id, rank_value FROM (
+  SELECT id, CAST(row_number() OVER (PARTITION BY lower(trim(email)) ORDER BY created_at ASC NULLS LAST, id ASC, _loaded_at ASC) AS INTEGER) AS rank_value FROM contacts) WHERE rank_value >= 2

@@ -1,0 +1,10 @@
+WITH loads AS (
+  SELECT id, account_id, contact_id, lead_id, trim(name) AS name, lower(trim(stage)) AS stage, amount, close_date, owner_id, created_at, amount IS NULL AS is_amount_null, owner_id IS NULL AS is_owner_null, _loaded_at
+  FROM opportunities
+  QUALIFY row_number() OVER (PARTITION BY id, _loaded_at ORDER BY _loaded_at) = 1),
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR stage IS DISTINCT FROM lag(stage) OVER w OR amount IS DISTINCT FROM lag(amount) OVER w OR close_date IS DISTINCT FROM lag(close_date) OVER w AS opens
+  FROM loads WINDOW w AS (PARTITION BY id ORDER BY _loaded_at))
+SELECT * EXCLUDE (opens, _loaded_at), _loaded_at AS valid_from,
+       lead(_loaded_at) OVER (PARTITION BY id ORDER BY _loaded_at) AS valid_to
+FROM marked WHERE opens

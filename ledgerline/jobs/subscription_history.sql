@@ -1,0 +1,10 @@
+WITH loads AS (
+  SELECT id, account_id, lower(trim(plan)) AS plan, lower(trim(status)) AS status, mrr, trial_start, trial_end, started_at, cancelled_at, (status = 'active' AND cancelled_at IS NOT NULL) AS is_status_conflict, status = 'past_due' AS is_past_due, (status NOT IN ('trialing', 'cancelled') AND mrr = 0) AS is_mrr_zero, _loaded_at
+  FROM subscriptions
+  QUALIFY row_number() OVER (PARTITION BY id, _loaded_at ORDER BY _loaded_at) = 1),
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR plan IS DISTINCT FROM lag(plan) OVER w OR status IS DISTINCT FROM lag(status) OVER w OR mrr IS DISTINCT FROM lag(mrr) OVER w AS opens
+  FROM loads WINDOW w AS (PARTITION BY id ORDER BY _loaded_at))
+SELECT * EXCLUDE (opens, _loaded_at), _loaded_at AS valid_from,
+       lead(_loaded_at) OVER (PARTITION BY id ORDER BY _loaded_at) AS valid_to
+FROM marked WHERE opens
