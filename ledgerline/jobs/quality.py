@@ -104,7 +104,7 @@ def duplicate_records_report(spark: SparkSession, source_dir: str) -> DataFrame:
     contacts = cleaning.row_number_within(
         cleaning.contact_columns(run.raw("contacts")),
         ["email"],
-        cleaning.OLDEST_FIRST,
+        cleaning.oldest_first(),
         "email_row_num",
     )
     return q.stack_violations(

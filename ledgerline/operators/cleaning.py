@@ -68,8 +68,14 @@ def contact_columns(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-OLDEST_FIRST = [c("created_at").asc_nulls_last(), c("id").asc()]
-NEWEST_FIRST = [c("created_at").desc_nulls_last(), c("id").asc()]
+def oldest_first() -> list[Column]:
+    """Oldest ``created_at`` first (NULL last), then ascending id."""
+    return [c("created_at").asc_nulls_last(), c("id").asc()]
+
+
+def newest_first() -> list[Column]:
+    """Newest ``created_at`` first (NULL last), then ascending id."""
+    return [c("created_at").desc_nulls_last(), c("id").asc()]
 
 
 def _load_order(raw: DataFrame) -> list[str]:
@@ -89,7 +95,7 @@ def clean_contacts(raw: DataFrame, hot_threshold: int | None = HOT_GROUP_ROWS) -
     """Contacts with ``primary_row_num`` per (account, primary flag) and
     ``email_row_num`` per cleaned e-mail, both oldest first."""
     base = contact_columns(raw, keep=_load_order(raw))
-    order = _with_load_tiebreak(OLDEST_FIRST, raw, newest_first=False)
+    order = _with_load_tiebreak(oldest_first(), raw, newest_first=False)
     ranked = row_number_within(
         base, ["account_id", "is_primary"], order, "primary_row_num", hot_threshold
     )
@@ -169,7 +175,7 @@ def clean_leads(
 ) -> DataFrame:
     """Leads with ``email_row_num`` per lower-cased, unstripped e-mail, newest first."""
     base = lead_columns(raw, personal_domains, keep=_load_order(raw))
-    order = _with_load_tiebreak(NEWEST_FIRST, raw, newest_first=True)
+    order = _with_load_tiebreak(newest_first(), raw, newest_first=True)
     return row_number_within(
         base, ["_email_group"], order, "email_row_num", hot_threshold
     ).drop("_email_group", *_load_order(raw))
@@ -336,7 +342,7 @@ def ticket_columns(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def clean_tickets(raw: DataFrame, hot_threshold: int | None = HOT_GROUP_ROWS) -> DataFrame:
     """Tickets with ``ticket_row_num`` per (account, subject, raw status), oldest first."""
     base = ticket_columns(raw, keep=_load_order(raw))
-    order = _with_load_tiebreak(OLDEST_FIRST, raw, newest_first=False)
+    order = _with_load_tiebreak(oldest_first(), raw, newest_first=False)
     return row_number_within(
         base, ["account_id", "subject", "_raw_status"], order, "ticket_row_num", hot_threshold
     ).drop("_raw_status", *_load_order(raw))

@@ -17,8 +17,8 @@ from ledgerline.functions.classify import funnel_stage
 from ledgerline.functions.dates import ntz
 from ledgerline.functions.text import clean_lower
 from ledgerline.operators.cleaning import (
-    OLDEST_FIRST,
-    NEWEST_FIRST,
+    newest_first,
+    oldest_first,
     clean_campaign_members,
     clean_campaigns,
     clean_contacts,
@@ -42,14 +42,14 @@ def canonical_leads(leads: DataFrame, personal_domains=None) -> DataFrame:
     """
     kw = {} if personal_domains is None else {"personal_domains": personal_domains}
     base = lead_columns(leads, **kw).where(c("email_issue").isNull())
-    first = first_per_group(base, ["_email_group"], NEWEST_FIRST)
+    first = first_per_group(base, ["_email_group"], newest_first())
     return first.drop("_email_group").withColumn("email_row_num", F.lit(1))
 
 
 def canonical_contact_rows(contacts: DataFrame) -> DataFrame:
     """The oldest contact of each cleaned e-mail (all NULL addresses are one
     group), without the primary-contact rank."""
-    first = first_per_group(contact_columns(contacts), ["email"], OLDEST_FIRST)
+    first = first_per_group(contact_columns(contacts), ["email"], oldest_first())
     return first.withColumn("email_row_num", F.lit(1))
 
 
@@ -82,7 +82,7 @@ def lead_account_link(contacts: DataFrame) -> DataFrame:
     """Per lead, the account of its oldest contact (any contact, not only
     canonical ones)."""
     linked = contacts.where(c("lead_id").isNotNull())
-    first = first_per_group(linked, ["lead_id"], OLDEST_FIRST)
+    first = first_per_group(linked, ["lead_id"], oldest_first())
     return first.select("lead_id", "account_id")
 
 
