@@ -11,6 +11,7 @@ from ledgerline.config import RunConfig
 from ledgerline.sources.readers import RawSources
 
 _RUN_TIMES: dict[str, dt.datetime] = {}
+_SOURCES: dict[tuple[int, str], RawSources] = {}
 
 
 @dataclass
@@ -39,7 +40,11 @@ def open_run(
     product-event load (a nightly run follows the last load); it is resolved
     once per location and reused, so every job of a run sees one ``as_of``.
     """
-    sources = RawSources(spark, source_dir)
+    # Typed source plans are immutable; jobs of one session share them.
+    key = (id(spark), source_dir)
+    if key not in _SOURCES:
+        _SOURCES[key] = RawSources(spark, source_dir)
+    sources = _SOURCES[key]
     if config is None:
         if source_dir not in _RUN_TIMES:
             _RUN_TIMES[source_dir] = sources.reference_time()

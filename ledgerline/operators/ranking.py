@@ -53,15 +53,20 @@ def row_number_within(
     """Add ``name`` = row number within ``keys`` (NULL keys group together) by ``order``.
 
     ``order`` must end in a column that makes the order total apart from
-    identical rows, such as the record id.  With ``hot_threshold`` set, one
-    aggregate over the key columns finds groups larger than the threshold;
-    when there are none, the plain window is used.
+    identical rows, such as the record id.  With ``hot_threshold`` set, a row
+    count and, on inputs larger than the threshold, one aggregate over the
+    key columns look for groups larger than the threshold; when there are
+    none, the plain window is used.
     """
     keys = list(keys)
     window = Window.partitionBy(*keys).orderBy(*order)
     if hot_threshold is None:
         return df.withColumn(name, F.row_number().over(window))
 
+    # A table with no more rows than the threshold cannot hold a hot group;
+    # counting a scan is cheap (no columns are read), grouping it is not.
+    if df.count() <= hot_threshold:
+        return df.withColumn(name, F.row_number().over(window))
     hot = hot_groups(df, keys, hot_threshold)
     if hot.isEmpty():
         return df.withColumn(name, F.row_number().over(window))
