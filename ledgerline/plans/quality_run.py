@@ -79,20 +79,33 @@ def _shape(df: DataFrame, rule: str, key: Column, detail: Column | None = None)
 
 
 class RuleSet:
-    """Collects rules and their failing rows."""
+    """Collects rules and their failing rows.
+
+    Row-level rules (not-null, accepted values, expressions) on one table are
+    fused: one pass over the table evaluates every such rule and emits a row
+    per failure.  Uniqueness and relationships need an aggregate or a join
+    of their own.
+    """
 
     def __init__(self):
         self.rules: list[Rule] = []
         self.failures: list[DataFrame] = []
+        self._row_rules: dict[int, tuple[DataFrame, str, list[tuple[str, Column, Column | None]]]] = {}
 
-    def _add(self, rule: Rule, failures: DataFrame):
+    def _add(self, rule: Rule, failures: DataFrame | None):
         self.rules.append(rule)
-        self.failures.append(failures)
+        if failures is not None:
+            self.failures.append(failures)
+
+    def _row_rule(self, rule: Rule, df: DataFrame, key: str, fails: Column, detail: Column | None):
+        self._add(rule, None)
+        entry = self._row_rules.setdefault(id(df), (df, key, []))
+        entry[2].append((rule.name, fails, detail))
 
     def not_null(self, layer, table, df, col, key, severity):
         name = f"not_null_{table}_{col}"
-        self._add(Rule(name, layer, table, "not_null", col, severity),
-                  _shape(df.where(c(col).isNull()), name, c(key)))
+        self._row_rule(Rule(name, layer, table, "not_null", col, severity), df, key,
+                       c(col).isNull(), None)
 
     def unique(self, layer, table, df, col, severity):
         name = f"unique_{table}_{col}"
@@ -106,9 +119,8 @@ class RuleSet:
 
     def accepted(self, layer, table, df, col, values, key, severity):
         name = f"accepted_values_{table}_{col}"
-        bad = df.where(c(col).isNotNull() & ~c(col).isin(*values))
-        self._add(Rule(name, layer, table, "accepted_values", col, severity),
-                  _shape(bad, name, c(key), c(col)))
+        self._row_rule(Rule(name, layer, table, "accepted_values", col, severity), df, key,
+                       c(col).isNotNull() & ~c(col).isin(*values), c(col))
 
     def relationship(self, layer, table, child, col, parent, pkey, key, severity):
         name = f"relationships_{table}_{col}"
@@ -119,13 +131,38 @@ class RuleSet:
 
     def expression(self, layer, table, df, predicate: Column, label, key, severity):
         name = f"expression_{table}_{label}"
-        self._add(Rule(name, layer, table, "expression", None, severity),
-                  _shape(df.where(~predicate), name, c(key)))
+        self._row_rule(Rule(name, layer, table, "expression", None, severity), df, key,
+                       ~predicate, None)
 
     def assertion(self, name, table, failures: DataFrame, key: Column, detail: Column | None):
         self._add(Rule(name, "assertion", table, "assertion", None, "error"),
                   _shape(failures, name, key, detail))
 
+    def all_failures(self) -> DataFrame:
+        """Failing rows of every rule, in one shape."""
+        frames = list(self.failures)
+        for df, key, rules in self._row_rules.values():
+            hits = F.array(
+                *[
+                    F.when(
+                        F.coalesce(fails, F.lit(False)),
+                        F.struct(
+                            F.lit(name).alias("rule_name"),
+                            (detail if detail is not None else F.lit(None)).cast("string").alias("detail"),
+                        ),
+                    )
+                    for name, fails, detail in rules
+                ]
+            )
+            any_fail = reduce(lambda a, b: a | b, [F.coalesce(f, F.lit(False)) for _, f, _ in rules])
+            frames.append(
+                df.where(any_fail)
+                .select(c(key).cast("string").alias("record_key"),
+                        F.explode(F.filter(hits, lambda x: x.isNotNull())).alias("hit"))
+                .select(c("hit.rule_name").alias("rule_name"), "record_key", c("hit.detail").alias("detail"))
+            )
+        return reduce(lambda a, b: a.unionByName(b), frames).select(*FAILURE_COLUMNS)
+
 
 def _staging_rules(rs: RuleSet, run) -> None:
     w = "warn"
@@ -227,15 +264,21 @@ def run_quality_tests(run, target: str | None = None) -> DataFrame:
     """
     from ledgerline.jobs import models as m
 
+    from ledgerline.plans import accounts as acc
+
     spark = run.spark
-    built = {
-        "account_base": m.build_base(run),
-        "account_health": m.build_health(run),
-        "contact_attribution": m.build_attribution(run),
-        "lead_funnel": m.build_funnel(run),
-    }
-    built["account_dimension"] = m.build_dimension(run)
-    models = {k: v.checkpoint(eager=True) for k, v in built.items()}
+    cfg = run.cfg
+    # Each model is computed once and read back by its rules and by the models
+    # built on it.
+    models = {"account_base": m.build_base(run).checkpoint(eager=True)}
+    models["account_health"] = acc.account_health(
+        models["account_base"], run.latest("product_users"), run.latest("product_events"), cfg
+    ).checkpoint(eager=True)
+    models["contact_attribution"] = m.build_attribution(run).checkpoint(eager=True)
+    models["lead_funnel"] = m.build_funnel(run).checkpoint(eager=True)
+    models["account_dimension"] = acc.account_dimension(
+        models["account_health"], models["contact_attribution"], run.latest("opportunities"), cfg
+    ).checkpoint(eager=True)
     models["revenue_movements"] = m.build_revenue(run, models["account_dimension"]).checkpoint(
         eager=True
     )
@@ -243,7 +286,7 @@ def run_quality_tests(run, target: str | None = None) -> DataFrame:
     _staging_rules(rs, run)
     _model_rules(rs, run, models)
 
-    failures = reduce(lambda a, b: a.unionByName(b), rs.failures).select(*FAILURE_COLUMNS)
+    failures = rs.all_failures()
     path = target or scratch_location(spark, "test_failures")
     store_failures(failures, path)
     counts = (
