@@ -112,6 +112,32 @@ def _rank_by_range(df: DataFrame, keys: list[str], order: Sequence[Column], name
     return joined.withColumn(name, rank).select(*df.columns, name)
 
 
+def lag_within(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    value: str,
+    name: str,
+    hot_threshold: int | None = HOT_GROUP_ROWS,
+) -> DataFrame:
+    """Add ``name`` = ``value`` of the previous row within ``keys`` by ``order``.
+
+    Built as a rank and a join on (keys, rank - 1) rather than a window, so a
+    group holding a large share of the table (such as all rows with a NULL
+    key) is spread over tasks by its ranks instead of landing on one task.
+    ``order`` must be total (end in a unique column).
+    """
+    ranked = row_number_within(df, keys, order, "_lag_rank", hot_threshold)
+    prev = ranked.select(
+        *[F.col(k).alias(f"_lk{i}") for i, k in enumerate(keys)],
+        (F.col("_lag_rank") + 1).alias("_lag_next"),
+        F.col(value).alias(name),
+    )
+    cond = _null_safe_match(ranked, prev, keys, "_lk") & (ranked["_lag_rank"] == prev["_lag_next"])
+    out = ranked.join(prev, cond, "left")
+    return out.select(*df.columns, name)
+
+
 def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of every group by ``order`` (rows with a NULL key included).
 

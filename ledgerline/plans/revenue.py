@@ -12,6 +12,7 @@ from ledgerline.config import RunConfig
 from ledgerline.functions.classify import mrr_type
 from ledgerline.functions.dates import month_start, ntz
 from ledgerline.operators.joins import left_join_skip_null_keys
+from ledgerline.operators.ranking import HOT_GROUP_ROWS, lag_within
 from ledgerline.plans.accounts import consistent_subscriptions
 
 c = F.col
@@ -42,20 +43,27 @@ REVENUE_COLUMNS = [
 ]
 
 
-def subscription_movements(subs: DataFrame, cfg: RunConfig) -> DataFrame:
+def subscription_movements(
+    subs: DataFrame, cfg: RunConfig, hot_threshold: int | None = HOT_GROUP_ROWS
+) -> DataFrame:
     """One row per consistent subscription in its start month, typed against
     the account's previous subscription (by ``started_at``, NULL last, then id).
 
-    Subscriptions without an account form one group, as the lag sees them.
+    Subscriptions without an account form one group, as the lag sees them;
+    the lag is a rank-and-join so that group never sits on one task.
     """
-    w = Window.partitionBy("account_id").orderBy(c("started_at").asc_nulls_last(), c("id").asc())
-    rows = consistent_subscriptions(subs).select(
+    order = [c("started_at").asc_nulls_last(), c("id").asc()]
+    consistent = consistent_subscriptions(subs).select(
+        "id", "account_id", "plan", "status", "mrr", "started_at"
+    )
+    with_prev = lag_within(consistent, ["account_id"], order, "mrr", "prev_mrr", hot_threshold)
+    rows = with_prev.select(
         F.coalesce(month_start(c("started_at")), F.lit(cfg.today)).alias("revenue_month"),
         "account_id",
         "plan",
         "status",
         "mrr",
-        F.lag("mrr").over(w).alias("prev_mrr"),
+        "prev_mrr",
     )
     return rows.select(
         "revenue_month",

@@ -11,10 +11,11 @@ a later batch.  :func:`compact_event_store` folds the batches into one
 version when the store grows many small directories.
 
 Daily usage is kept current the same way: each micro-batch recomputes only
-the (account, day) cells its events touch -- for the new version of an event
-and for any earlier version it replaces -- from the event store, and
-overwrites those days of the usage table.  Recomputing a cell is idempotent,
-so replays and restarts neither lose nor double-count events.
+the days its events touch -- for the new version of an event and for any
+earlier version it replaces -- from the event store, and stores them as the
+batch's cells.  A day reads from the latest batch that covered it, so a day
+that lost its events reads as empty.  Recomputing a day is idempotent, so
+replays and restarts neither lose nor double-count events.
 """
 
 from __future__ import annotations
@@ -142,10 +143,13 @@ def refresh_usage_days(
     A day's current usage is the cells of the latest batch that covered the
     day, so a day that lost all of its events reads as empty.
     """
-    events = read_event_store(spark, store)
-    in_days = events.join(
-        F.broadcast(days), F.to_date(c("occurred_at")) == c("usage_date"), "left_semi"
-    )
+    versions = read_event_store_versions(spark, store)
+    day_b = F.broadcast(days)
+    on_day = F.to_date(c("occurred_at")) == c("usage_date")
+    # Only ids with a version on a touched day can count there; resolve just those.
+    ids = versions.join(day_b, on_day, "left_semi").select("id").distinct()
+    latest = latest_version(versions.join(ids, "id", "left_semi")).drop("_loaded_at")
+    in_days = latest.join(day_b, on_day, "left_semi")
     fresh = daily_account_usage(in_days, users)
     tag = f"{BATCH_PREFIX}{batch_id:012d}"
     days.write.mode("overwrite").parquet(f"{usage_root}/days/{tag}")

@@ -21,3 +21,14 @@ def test_plain_path_below_threshold(spark):
     df = spark.createDataFrame([(1, "a"), (2, "a"), (3, None)], "id long, k string")
     out = row_number_within(df, ["k"], [F.col("id").asc()], "rn")
     assert sorted((r.id, r.rn) for r in out.collect()) == [(1, 1), (2, 2), (3, 1)]
+
+
+def test_lag_matches_window_lag_on_a_hot_group(spark):
+    from ledgerline.operators.ranking import lag_within
+
+    rows = [(i, None if i % 2 == 0 else i % 5, (i * 13) % 17, i * 10) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, k long, t int, v long")
+    order = [F.col("t").asc_nulls_last(), F.col("id").asc()]
+    got = lag_within(df, ["k"], order, "v", "prev", hot_threshold=40)
+    want = df.withColumn("prev", F.lag("v").over(Window.partitionBy("k").orderBy(*order)))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
