@@ -1,0 +1,25 @@
+WITH loads AS (
+  SELECT id, lower(trim(email)) AS email, trim(first_name) AS first_name, trim(last_name) AS last_name,
+         trim(company) AS company, trim(job_title) AS job_title, lower(trim(source)) AS source,
+         lower(trim(status)) AS status, coalesce(lead_score, 0) AS lead_score, upper(trim(country)) AS country,
+         created_at, owner_id,
+         CASE WHEN email IS NULL THEN 'null_email'
+              WHEN email NOT LIKE '%@%.%' THEN 'invalid_format'
+              WHEN lower(email) LIKE '%@gmail.com' OR lower(email) LIKE '%@yahoo.com'
+                OR lower(email) LIKE '%@hotmail.com' OR lower(email) LIKE '%@outlook.com'
+                THEN 'personal_domain' END AS email_issue,
+         source IS NULL AS source_null,
+         (lead_score = 0 AND lower(status) = 'sql') AS score_status_mismatch,
+         _loaded_at
+  FROM leads
+  QUALIFY row_number() OVER (PARTITION BY id, _loaded_at ORDER BY _loaded_at) = 1),
+marked AS (
+  SELECT *, row_number() OVER w = 1
+            OR job_title IS DISTINCT FROM lag(job_title) OVER w
+            OR status IS DISTINCT FROM lag(status) OVER w
+            OR lead_score IS DISTINCT FROM lag(lead_score) OVER w
+            OR owner_id IS DISTINCT FROM lag(owner_id) OVER w AS opens
+  FROM loads WINDOW w AS (PARTITION BY id ORDER BY _loaded_at))
+SELECT * EXCLUDE (opens, _loaded_at), _loaded_at AS valid_from,
+       lead(_loaded_at) OVER (PARTITION BY id ORDER BY _loaded_at) AS valid_to
+FROM marked WHERE opens

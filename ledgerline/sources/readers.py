@@ -84,7 +84,14 @@ class RawSources:
         if table not in self._typed:
             reader = self.spark.read.format(self.fmt)
             if self.fmt == "csv":
-                reader = reader.schema(RAW_SCHEMAS[table]).option("header", True)
+                # Read text as delivered; the declared types are applied by name below.
+                reader = (
+                    reader.option("header", True)
+                    .option("multiLine", True)
+                    .option("escape", '"')
+                    .option("ignoreLeadingWhiteSpace", False)
+                    .option("ignoreTrailingWhiteSpace", False)
+                )
             raw = reader.load(self.path(table))
             self._typed[table] = _conform(raw, RAW_SCHEMAS[table], table)
         return self._typed[table]
@@ -148,7 +155,8 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Bulk-load a raw table from comma-separated files with a header line.
 
     The declared schema is applied (no inference).  Quoted fields may hold
-    commas, doubled quotes and line breaks; an empty field is NULL.
+    commas, doubled quotes and line breaks; an empty field is NULL; edge
+    spaces of a value are kept.
     """
     return (
         spark.read.schema(RAW_SCHEMAS[table])
@@ -157,6 +165,8 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
@@ -171,6 +181,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("quote", '"')
         .option("escape", '"')
         .option("quoteAll", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", '""')
         .option("nullValue", "")
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")

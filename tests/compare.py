@@ -68,8 +68,11 @@ def compare(spark_df, con, sql: str, ordered: bool = False):
         want = normalise(want_rows, want_cols)
     if len(got) != len(want):
         problems.append(f"row counts differ: {len(got)} vs {len(want)}")
-    missing = [w for w in want if w not in set(got)]
-    extra = [g for g in got if g not in set(want)]
+    from collections import Counter
+
+    got_c, want_c = Counter(got), Counter(want)
+    missing = list((want_c - got_c).elements())
+    extra = list((got_c - want_c).elements())
     if missing or extra:
         problems.append(f"{len(missing)} expected rows missing, e.g. {missing[:2]}")
         problems.append(f"{len(extra)} unexpected rows, e.g. {extra[:2]}")
