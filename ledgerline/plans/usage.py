@@ -49,17 +49,26 @@ def daily_account_usage(events: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_users(events: DataFrame, users: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per (account, month): approximate distinct users with events, exact events.
+def approx_active_users(
+    events: DataFrame, users: DataFrame, sketch_rsd: float | None = None
+) -> DataFrame:
+    """Per (account, month): distinct users with events (within 5%) and exact events.
 
-    ``approx_count_distinct`` keeps a fixed-size sketch per group and merges
-    sketches across tasks, so a very large account never concentrates its
-    users in one place.
+    By default events are first reduced to one row per (user, month) by a
+    partial aggregate; counting those rows per account gives the distinct
+    users exactly, with no more shuffle than a sketch would need.  With
+    ``sketch_rsd`` set, users are counted with ``approx_count_distinct``
+    sketches (mergeable, fixed size per group) instead -- for volumes where
+    even the per-(user, month) rows are too many.  Sketches can be off by a
+    user or two on small groups.
     """
     per_user_month = events_per_user(events, month_start(c("occurred_at")))
     joined = per_user_month.join(_user_accounts(users), c("user_id") == c("_u_id"), "inner")
+    users_col = (
+        F.count(F.lit(1)) if sketch_rsd is None else F.approx_count_distinct("user_id", sketch_rsd)
+    )
     return joined.groupBy("account_id", c("bucket").alias("usage_month")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_users"),
+        users_col.cast("bigint").alias("approx_users"),
         F.sum("_events").cast("bigint").alias("events"),
     )
 
