@@ -63,15 +63,17 @@ def canonical_leads_full(leads: DataFrame) -> DataFrame:
     return clean_leads(leads).where((c("email_row_num") == 1) & c("email_issue").isNull())
 
 
-def first_touch(members: DataFrame) -> DataFrame:
-    """Per lead, its earliest valid touch: lead_id, campaign_id, first_touch_at.
+def valid_touches(members: DataFrame) -> DataFrame:
+    """Cleaned campaign members whose last touch is not before their first.
 
-    A touch is valid when its last touch is not before its first; a touch
-    with a missing time has a NULL flag and is not valid.
+    A touch with a missing time has a NULL flag and is not valid.
     """
-    valid = clean_campaign_members(members).where(
-        c("is_touch_date_broken").eqNullSafe(False) & c("lead_id").isNotNull()
-    )
+    return clean_campaign_members(members).where(c("is_touch_date_broken").eqNullSafe(False))
+
+
+def first_touch(members: DataFrame) -> DataFrame:
+    """Per lead, its earliest valid touch: lead_id, campaign_id, first_touch_at."""
+    valid = valid_touches(members).where(c("lead_id").isNotNull())
     first = first_per_group(
         valid, ["lead_id"], [c("first_touch_at").asc_nulls_last(), c("id").asc()]
     )

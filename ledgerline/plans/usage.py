@@ -29,6 +29,16 @@ def _user_accounts(users: DataFrame) -> DataFrame:
     )
 
 
+def events_to_accounts(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Events with the account of their user; events of NULL or unknown users
+    are dropped and ``company_id`` is ignored.
+
+    For counting, prefer aggregating per user first (``events_per_user``):
+    this row-level form ships every event through the join.
+    """
+    return events.join(_user_accounts(users), c("user_id") == c("_u_id"), "inner").drop("_u_id")
+
+
 def events_per_user(events: DataFrame, bucket) -> DataFrame:
     """Event counts per (user, time bucket); NULL users and times dropped."""
     return (
