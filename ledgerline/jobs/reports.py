@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.jobs.concurrency import run_all
 from ledgerline.jobs.core import open_run
 from ledgerline.jobs.models import build_dimension
 from ledgerline.plans import reports as r
@@ -91,9 +92,15 @@ def dashboard_refresh(spark: SparkSession, source_dir: str, target: str | None =
     root = target or scratch_location(spark, "dashboard")
     publish_table(_dim(spark, source_dir), f"{root}/account_dimension")
     dim = read_table(spark, f"{root}/account_dimension")
+    built = dashboard_reports(dim)
+    run_all(
+        {
+            name: (lambda n=name, df=df: publish_table(df.coalesce(1), f"{root}/{n}"))
+            for name, df in built.items()
+        }
+    )
     out = []
-    for name, df in dashboard_reports(dim).items():
-        publish_table(df.coalesce(1), f"{root}/{name}")
+    for name in built:
         stored = read_table(spark, f"{root}/{name}")
         out.append(stored.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
             F.lit(name).alias("report"), "rows"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.config import RunConfig
+from ledgerline.jobs.concurrency import run_all
 from ledgerline.jobs.core import open_run
 from ledgerline.jobs.models import (
     build_calendar,
@@ -27,8 +28,12 @@ def load_raw_sources(spark: SparkSession, source_dir: str, dead_letter: str | No
     """
     run = open_run(spark, source_dir)
     target = dead_letter or scratch_location(spark, "dead_letter")
-    for table in run.sources.tables:
-        run.sources.rejected(table).write.mode("errorifexists").parquet(f"{target}/{table}")
+    run_all(
+        {
+            table: (lambda t=table: run.sources.rejected(t).write.mode("errorifexists").parquet(f"{target}/{t}"))
+            for table in run.sources.tables
+        }
+    )
     return run.sources.load_report()
 
 
@@ -58,12 +63,23 @@ def nightly_mart_build(
     run = open_run(spark, source_dir, config)
     root = target or scratch_location(spark, "marts")
     paths = {name: f"{root}/{name}" for name in MARTS}
-    publish_table(build_dimension(run), paths["account_dimension"])
-    stored_dim = read_table(spark, paths["account_dimension"])
-    publish_table(build_revenue(run, stored_dim), paths["revenue_movements"])
-    publish_table(build_funnel(run), paths["lead_funnel"])
-    publish_table(build_campaign_touches(run), paths["campaign_touches"])
-    publish_table(build_calendar(run).coalesce(1), paths["calendar"])
+
+    def dimension_then_revenue():
+        publish_table(build_dimension(run), paths["account_dimension"])
+        stored_dim = read_table(spark, paths["account_dimension"])
+        publish_table(build_revenue(run, stored_dim), paths["revenue_movements"])
+
+    # The revenue mart waits for the dimension it reads; the others are independent.
+    run_all(
+        {
+            "dimension_and_revenue": dimension_then_revenue,
+            "lead_funnel": lambda: publish_table(build_funnel(run), paths["lead_funnel"]),
+            "campaign_touches": lambda: publish_table(
+                build_campaign_touches(run), paths["campaign_touches"]
+            ),
+            "calendar": lambda: publish_table(build_calendar(run).coalesce(1), paths["calendar"]),
+        }
+    )
     counts = [
         read_table(spark, paths[name]).agg(F.count(F.lit(1)).cast("bigint").alias("rows_written"))
         .select(F.lit(name).alias("mart"), "rows_written")

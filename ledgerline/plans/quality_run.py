@@ -270,12 +270,18 @@ def run_quality_tests(run, target: str | None = None) -> DataFrame:
     cfg = run.cfg
     # Each model is computed once and read back by its rules and by the models
     # built on it.
-    models = {"account_base": m.build_base(run).checkpoint(eager=True)}
+    from ledgerline.jobs.concurrency import run_all
+
+    models = run_all(
+        {
+            "account_base": lambda: m.build_base(run).checkpoint(eager=True),
+            "contact_attribution": lambda: m.build_attribution(run).checkpoint(eager=True),
+            "lead_funnel": lambda: m.build_funnel(run).checkpoint(eager=True),
+        }
+    )
     models["account_health"] = acc.account_health(
         models["account_base"], run.latest("product_users"), run.latest("product_events"), cfg
     ).checkpoint(eager=True)
-    models["contact_attribution"] = m.build_attribution(run).checkpoint(eager=True)
-    models["lead_funnel"] = m.build_funnel(run).checkpoint(eager=True)
     models["account_dimension"] = acc.account_dimension(
         models["account_health"], models["contact_attribution"], run.latest("opportunities"), cfg
     ).checkpoint(eager=True)
