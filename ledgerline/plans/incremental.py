@@ -28,7 +28,7 @@ def incremental_events(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     if latest is None and existing.limit(1).count() == 0:
         accepted = incoming
     elif latest is None:
-        accepted = incoming.limit(0)
+        accepted = incoming.where(F.lit(False))
     else:
         accepted = incoming.where(c("occurred_at") > ntz(latest))
     accepted = latest_version(accepted)

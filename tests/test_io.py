@@ -111,3 +111,12 @@ def test_stream_restart_neither_loses_nor_duplicates(spark):
     streaming.ingest_events(spark, f"{source}/*", store, ckpt).awaitTermination()
     out = {r.id: r.event_name for r in streaming.read_event_store(spark, store).collect()}
     assert out == {1: "a", 2: "b2", 3: "c"}
+
+
+def test_jdbc_settings_come_from_the_environment():
+    from ledgerline.sources.readers import jdbc_options_from_env
+
+    # Made-up connection settings for the test.
+    opts = jdbc_options_from_env({"PGHOST": "db.internal", "PGDATABASE": "crm", "PGUSER": "reader"})
+    assert opts["url"] == "jdbc:postgresql://db.internal:5432/crm" and opts["user"] == "reader"
+    assert jdbc_options_from_env({"JDBC_URL": "jdbc:derby:memory:x"})["url"] == "jdbc:derby:memory:x"
