@@ -1,0 +1,29 @@
+"""The full test run agrees with the individual checks on the same tables."""
+
+import os
+
+from pyspark.sql import functions as F
+
+from ledgerline.jobs import quality
+
+
+def test_rule_counts_agree_with_individual_checks(spark, data_dir):
+    sf = os.path.join(data_dir, "sf0.01")
+    report = {r.rule_name: r for r in quality.quality_test_run(spark, sf).collect()}
+    assert len(report) >= 80
+    for r in report.values():
+        assert r.status == ("pass" if r.failures == 0 else r.severity)
+
+    for r in quality.check_not_null(spark, sf).groupBy("table_name", "column_name").count().collect():
+        assert report[f"not_null_{r.table_name}_{r.column_name}"].failures == r["count"]
+    for r in quality.check_unique(spark, sf).groupBy("table_name").count().collect():
+        assert report[f"unique_{r.table_name}_id"].failures == r["count"]
+    accepted = quality.check_accepted_values(spark, sf).groupBy("table_name", "column_name").agg(
+        F.sum("occurrences").alias("n")).collect()
+    for r in accepted:
+        assert report[f"accepted_values_{r.table_name}_{r.column_name}"].failures == r.n
+    for r in quality.check_relationship(spark, sf).groupBy("table_name").count().collect():
+        assert report[f"relationships_{r.table_name}_account_id"].failures == r["count"]
+    assert report["assert_mrr_positive_and_arr_consistent"].failures == quality.check_mrr_arr(spark, sf).count()
+    assert report["assert_health_status_logic_consistent"].failures == quality.check_health_logic(spark, sf).count()
+    assert report["assert_revenue_waterfall_balanced"].failures == quality.check_waterfall(spark, sf).count()
