@@ -29,16 +29,27 @@ def _null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str], pre
     return reduce(lambda a, b: a & b, conds)
 
 
-def hot_groups(df: DataFrame, keys: Sequence[str], threshold: int) -> DataFrame:
-    """Key values with more than ``threshold`` rows, as columns ``_hk0.._hkN``.
+# Expected sampled rows of a group at the threshold; enough to spot it reliably.
+_SAMPLE_ROWS_AT_THRESHOLD = 2_000
+
 
-    Its size is bounded by ``rows / threshold``, which is what makes it safe
-    to broadcast.
+def hot_groups(df: DataFrame, keys: Sequence[str], threshold: int) -> DataFrame:
+    """Key values estimated to hold more than ``threshold`` rows, as ``_hk0.._hkN``.
+
+    Counted on a sample of the key columns: a group at the threshold shows
+    up about 2,000 times in the sample, and any group with at least half of
+    that is taken as hot.  Which keys are routed where never changes the
+    ranks (both paths are exact); the sample only decides the cost.  The
+    result holds at most ``2 * rows / threshold`` keys, which is what makes
+    it safe to broadcast.
     """
+    fraction = min(1.0, _SAMPLE_ROWS_AT_THRESHOLD / threshold)
+    sampled = df.select(*keys) if fraction >= 1.0 else df.select(*keys).sample(False, fraction, 17)
+    cut = threshold if fraction >= 1.0 else _SAMPLE_ROWS_AT_THRESHOLD / 2
     return (
-        df.groupBy(*keys)
+        sampled.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_group_rows"))
-        .where(F.col("_group_rows") > threshold)
+        .where(F.col("_group_rows") > cut)
         .select(*[F.col(k).alias(f"_hk{i}") for i, k in enumerate(keys)])
     )
 
