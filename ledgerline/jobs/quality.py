@@ -25,6 +25,7 @@ from ledgerline.sources.schemas import CORE_TABLES
 
 c = F.col
 
+
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged rows whose required column is NULL: table_name, column_name, id.
 

@@ -28,12 +28,11 @@ def load_raw_sources(spark: SparkSession, source_dir: str, dead_letter: str | No
     """
     run = open_run(spark, source_dir)
     target = dead_letter or scratch_location(spark, "dead_letter")
-    run_all(
-        {
-            table: (lambda t=table: run.sources.rejected(t).write.mode("errorifexists").parquet(f"{target}/{t}"))
-            for table in run.sources.tables
-        }
-    )
+
+    def store_rejected(table: str) -> None:
+        run.sources.rejected(table).write.mode("errorifexists").parquet(f"{target}/{table}")
+
+    run_all({table: (lambda t=table: store_rejected(t)) for table in run.sources.tables})
     return run.sources.load_report()
 
 

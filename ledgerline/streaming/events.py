@@ -45,7 +45,9 @@ STORE_COLUMNS = [
 ]
 
 
-def read_event_stream(spark: SparkSession, source: str, fmt: str = "parquet", files_per_batch: int | None = None) -> DataFrame:
+def read_event_stream(
+    spark: SparkSession, source: str, fmt: str = "parquet", files_per_batch: int | None = None
+) -> DataFrame:
     """Raw product events from files arriving under ``source``, with the declared schema."""
     reader = spark.readStream.schema(RAW_SCHEMAS["product_events"]).format(fmt)
     if files_per_batch:
