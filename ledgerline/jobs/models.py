@@ -160,6 +160,15 @@ def red_flag_health(spark: SparkSession, source_dir: str, config: RunConfig | No
     return acc.red_flag_health(health, run.cfg)
 
 
+def health_disagreements(
+    spark: SparkSession, source_dir: str, config: RunConfig | None = None
+) -> DataFrame:
+    """Accounts whose model health and two-red-flag health disagree."""
+    run = open_run(spark, source_dir, config)
+    health = build_health(run, keep_base=True)
+    return acc.health_disagreements(health, acc.red_flag_health(health, run.cfg))
+
+
 def health_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts and total MRR per health status."""
     return acc.health_scorecard(build_health(open_run(spark, source_dir)))

@@ -66,6 +66,11 @@ def portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
     return r.portfolio(_dim(spark, source_dir))
 
 
+def segment_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per segment: accounts, total and mean MRR, total ARR."""
+    return r.segment_revenue(_dim(spark, source_dir))
+
+
 def dashboard_reports(dim: DataFrame) -> dict[str, DataFrame]:
     """The dashboard's ten reports over one account dimension."""
     watchlist = r.churn_watchlist(dim)

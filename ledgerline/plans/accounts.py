@@ -331,3 +331,17 @@ def expansion_candidates(health: DataFrame, base: DataFrame) -> DataFrame:
             (c("active_users") - c("seat_count")).cast("bigint").alias("excess_users"),
         )
     )
+
+
+def health_disagreements(health: DataFrame, red_flags: DataFrame) -> DataFrame:
+    """Accounts whose model health differs from the two-red-flag reading.
+
+    Columns: account_id, account_name, mrr, health_status, red_flag_status,
+    red_flags.  Both inputs hold one row per account.
+    """
+    rf = red_flags.select(c("account_id").alias("_rf_account_id"), "red_flags", "red_flag_status")
+    return (
+        health.join(rf, c("account_id") == c("_rf_account_id"), "inner")
+        .where(~c("health_status").eqNullSafe(c("red_flag_status")))
+        .select("account_id", "account_name", "mrr", "health_status", "red_flag_status", "red_flags")
+    )

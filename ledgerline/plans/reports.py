@@ -180,3 +180,28 @@ def portfolio(dim: DataFrame) -> DataFrame:
         )
         .orderBy(c("account_count").desc(), c("account_segment").asc_nulls_last())
     )
+
+
+def segment_revenue(dim: DataFrame) -> DataFrame:
+    """Revenue per account segment: accounts, total and mean MRR, total ARR.
+
+    The mean is exact in decimals, rounded half away from zero to cents.
+    Largest total MRR first.
+    """
+    return (
+        dim.groupBy("account_segment")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("accounts"),
+            F.sum("mrr").alias("_mrr"),
+            F.count("mrr").alias("_n"),
+            F.sum("arr").cast("decimal(18,2)").alias("total_arr"),
+        )
+        .select(
+            "account_segment",
+            "accounts",
+            c("_mrr").cast("decimal(18,2)").alias("total_mrr"),
+            F.round(c("_mrr") / c("_n"), 2).cast("decimal(18,2)").alias("avg_mrr"),
+            "total_arr",
+        )
+        .orderBy(c("total_mrr").desc_nulls_last(), c("account_segment").asc_nulls_last())
+    )
