@@ -54,32 +54,45 @@ def hot_groups(df: DataFrame, keys: Sequence[str], threshold: int) -> DataFrame:
     )
 
 
+def _hot_keys_or_none(
+    df: DataFrame, keys: Sequence[str], threshold: int | None, row_bound: int | None
+) -> DataFrame | None:
+    """Hot key values of ``df``, or None when there can be none.
+
+    ``row_bound`` is a known upper bound on the rows of ``df`` (for example
+    the row count of the raw table it was derived from); at or below the
+    threshold no group can be hot and nothing is counted.
+    """
+    if threshold is None:
+        return None
+    rows = row_bound if row_bound is not None else df.count()
+    if rows <= threshold:
+        return None
+    hot = hot_groups(df, keys, threshold)
+    return None if hot.isEmpty() else hot
+
+
 def row_number_within(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column],
     name: str,
     hot_threshold: int | None = HOT_GROUP_ROWS,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = row number within ``keys`` (NULL keys group together) by ``order``.
 
     ``order`` must end in a column that makes the order total apart from
     identical rows, such as the record id.  With ``hot_threshold`` set, a row
-    count and, on inputs larger than the threshold, one aggregate over the
-    key columns look for groups larger than the threshold; when there are
-    none, the plain window is used.
+    count (skipped when ``row_bound`` proves the input small) and, on inputs
+    larger than the threshold, a sampled aggregate over the key columns look
+    for groups larger than the threshold; when there are none, the plain
+    window is used.
     """
     keys = list(keys)
     window = Window.partitionBy(*keys).orderBy(*order)
-    if hot_threshold is None:
-        return df.withColumn(name, F.row_number().over(window))
-
-    # A table with no more rows than the threshold cannot hold a hot group;
-    # counting a scan is cheap (no columns are read), grouping it is not.
-    if df.count() <= hot_threshold:
-        return df.withColumn(name, F.row_number().over(window))
-    hot = hot_groups(df, keys, hot_threshold)
-    if hot.isEmpty():
+    hot = _hot_keys_or_none(df, keys, hot_threshold, row_bound)
+    if hot is None:
         return df.withColumn(name, F.row_number().over(window))
 
     hot_b = F.broadcast(hot)
@@ -130,15 +143,21 @@ def lag_within(
     value: str,
     name: str,
     hot_threshold: int | None = HOT_GROUP_ROWS,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Add ``name`` = ``value`` of the previous row within ``keys`` by ``order``.
 
-    Built as a rank and a join on (keys, rank - 1) rather than a window, so a
-    group holding a large share of the table (such as all rows with a NULL
-    key) is spread over tasks by its ranks instead of landing on one task.
-    ``order`` must be total (end in a unique column).
+    Without hot groups this is the window ``lag``.  With them it is a rank
+    and a join on (keys, rank - 1), so a group holding a large share of the
+    table (such as all rows with a NULL key) is spread over tasks by its
+    ranks instead of landing on one task.  ``order`` must be total (end in a
+    unique column).
     """
-    ranked = row_number_within(df, keys, order, "_lag_rank", hot_threshold)
+    keys = list(keys)
+    if _hot_keys_or_none(df, keys, hot_threshold, row_bound) is None:
+        w = Window.partitionBy(*keys).orderBy(*order)
+        return df.withColumn(name, F.lag(value).over(w))
+    ranked = row_number_within(df, keys, order, "_lag_rank", hot_threshold, row_bound)
     prev = ranked.select(
         *[F.col(k).alias(f"_lk{i}") for i, k in enumerate(keys)],
         (F.col("_lag_rank") + 1).alias("_lag_next"),

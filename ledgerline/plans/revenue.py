@@ -44,7 +44,10 @@ REVENUE_COLUMNS = [
 
 
 def subscription_movements(
-    subs: DataFrame, cfg: RunConfig, hot_threshold: int | None = HOT_GROUP_ROWS
+    subs: DataFrame,
+    cfg: RunConfig,
+    hot_threshold: int | None = HOT_GROUP_ROWS,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """One row per consistent subscription in its start month, typed against
     the account's previous subscription (by ``started_at``, NULL last, then id).
@@ -56,7 +59,9 @@ def subscription_movements(
     consistent = consistent_subscriptions(subs).select(
         "id", "account_id", "plan", "status", "mrr", "started_at"
     )
-    with_prev = lag_within(consistent, ["account_id"], order, "mrr", "prev_mrr", hot_threshold)
+    with_prev = lag_within(
+        consistent, ["account_id"], order, "mrr", "prev_mrr", hot_threshold, row_bound
+    )
     rows = with_prev.select(
         F.coalesce(month_start(c("started_at")), F.lit(cfg.today)).alias("revenue_month"),
         "account_id",
@@ -100,13 +105,16 @@ def month_totals(movements: DataFrame) -> DataFrame:
     )
 
 
-def revenue_movements(subs: DataFrame, dimension: DataFrame, cfg: RunConfig) -> DataFrame:
+def revenue_movements(
+    subs: DataFrame, dimension: DataFrame, cfg: RunConfig, row_bound: int | None = None
+) -> DataFrame:
     """The revenue fact: movements with month totals and account labels.
 
     Month totals are a ``groupBy`` joined back by broadcast (one row per
-    month), not a window over a whole month in one task.
+    month), not a window over a whole month in one task.  ``row_bound`` is an
+    upper bound on the subscription rows, if known.
     """
-    moves = subscription_movements(subs, cfg)
+    moves = subscription_movements(subs, cfg, row_bound=row_bound)
     totals = month_totals(moves).withColumnRenamed("revenue_month", "_tm")
     labels = dimension.select(
         c("account_id").alias("_l_account_id"), "account_name", "account_segment"

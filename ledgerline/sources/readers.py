@@ -74,6 +74,7 @@ class RawSources:
         self.fmt = fmt
         self.tables = tuple(tables)
         self._typed: dict[str, DataFrame] = {}
+        self._rows: dict[str, int] = {}
 
     def path(self, table: str) -> str:
         if isinstance(self.location, Mapping):
@@ -101,6 +102,12 @@ class RawSources:
         df = self._conformed(table)
         return df.where(~F.col(_REJECT_FLAG)).drop(_REJECT_FLAG)
 
+    def row_count(self, table: str) -> int:
+        """Rows of a raw table, counted once (a scan that reads no columns)."""
+        if table not in self._rows:
+            self._rows[table] = self.table(table).count()
+        return self._rows[table]
+
     def rejected(self, table: str) -> DataFrame:
         """Rows of a raw table holding a value that does not fit its declared type."""
         df = self._conformed(table)
