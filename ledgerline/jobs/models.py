@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.config import RunConfig
 from ledgerline.jobs.core import Run, open_run
@@ -195,25 +194,15 @@ def health_history(
     """Change history of each account's health status and MRR over ``days``
     nightly runs ending at the run time.
 
-    Each nightly run is the account-health model at that night's time; the
-    runs are replayed as loads into a change history keyed by account.
+    Each night's health is the account-health model at that night's time;
+    the nights are computed together in one pass and replayed as loads into
+    a change history keyed by account.
     """
     run = open_run(spark, source_dir, config)
-    runs = []
-    for t in usage.daily_run_times(run.cfg.as_of, days):
-        night = Run(spark, run.sources, run.cfg.with_as_of(t), run._latest)
-        runs.append(
-            build_health(night).select(
-                "account_id",
-                "account_name",
-                "health_status",
-                "mrr",
-                F.expr(f"TIMESTAMP_NTZ '{t:%Y-%m-%d %H:%M:%S}'").alias("_loaded_at"),
-            )
-        )
-    loads = runs[0]
-    for r in runs[1:]:
-        loads = loads.unionByName(r)
+    nights = usage.daily_run_times(run.cfg.as_of, days)
+    loads = acc.health_over_nights(
+        build_base(run), run.latest("invoices"), run.latest("product_users"), run.cfg, nights
+    )
     return history_from_loads(loads, "account_id", ["health_status", "mrr"])
 
 

@@ -345,3 +345,51 @@ def health_disagreements(health: DataFrame, red_flags: DataFrame) -> DataFrame:
         .where(~c("health_status").eqNullSafe(c("red_flag_status")))
         .select("account_id", "account_name", "mrr", "health_status", "red_flag_status", "red_flags")
     )
+
+
+def health_over_nights(
+    base: DataFrame, invoices: DataFrame, users: DataFrame, cfg: RunConfig, nights: list
+) -> DataFrame:
+    """Health status and MRR of every account as each nightly run saw it.
+
+    Of the status's inputs only overdue invoices and the idle cut-offs depend
+    on the run time.  Overdue counts for all nights come from one aggregate
+    (one column per night) and the cut-offs are literals, so the inputs are
+    read and shuffled once however many nights there are; each account then
+    expands to one row per night.  Columns: account_id, account_name,
+    health_status, mrr, ``_loaded_at`` (the night).
+    """
+    overdue = (
+        invoices.where(c("account_id").isNotNull())
+        .groupBy(c("account_id").alias("_i_account_id"))
+        .agg(
+            *[
+                F.count_if((c("status") == "open") & (c("due_date") < F.lit(t.date()))).alias(f"_od{i}")
+                for i, t in enumerate(nights)
+            ]
+        )
+    )
+    ur = user_rollup(users).select(c("account_id").alias("_u_account_id"), "last_active_at")
+    joined = (
+        base.drop("overdue_invoices")
+        .join(overdue, c("account_id") == c("_i_account_id"), "left")
+        .join(ur, c("account_id") == c("_u_account_id"), "left")
+    )
+    per_night = F.array(
+        *[
+            F.struct(
+                ntz(t).alias("_loaded_at"),
+                health_status(
+                    cfg.with_as_of(t), F.coalesce(c(f"_od{i}"), F.lit(0))
+                ).alias("health_status"),
+            )
+            for i, t in enumerate(nights)
+        ]
+    )
+    return joined.select("account_id", "account_name", "mrr", F.explode(per_night).alias("_n")).select(
+        "account_id",
+        "account_name",
+        c("_n.health_status").alias("health_status"),
+        "mrr",
+        c("_n._loaded_at").alias("_loaded_at"),
+    )
