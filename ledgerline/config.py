@@ -1,4 +1,4 @@
-"""Run configuration: the reference time of a run and the business thresholds."""
+"""Run configuration: the time of a run and the business thresholds."""
 
 from __future__ import annotations
 

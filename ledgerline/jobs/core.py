@@ -51,6 +51,6 @@ def open_run(
     sources = _SOURCES[key]
     if config is None:
         if source_dir not in _RUN_TIMES:
-            _RUN_TIMES[source_dir] = sources.reference_time()
+            _RUN_TIMES[source_dir] = sources.run_time_from_loads()
         config = RunConfig(as_of=_RUN_TIMES[source_dir])
     return Run(spark, sources, config)

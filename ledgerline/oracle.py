@@ -1,4 +1,4 @@
-"""Reference SQL of queries, for checking results against an independent engine."""
+"""Expected-result SQL of queries, for checking results against an independent engine."""
 
 from __future__ import annotations
 

@@ -139,7 +139,7 @@ class RawSources:
             out = out.unionByName(p)
         return out
 
-    def reference_time(self, table: str = "product_events") -> dt.datetime:
+    def run_time_from_loads(self, table: str = "product_events") -> dt.datetime:
         """Midnight after the latest load of ``table``: the time a nightly run follows.
 
         Reads one column of the table and returns one scalar to the driver.
