@@ -196,7 +196,7 @@ def _batches_with_tag(spark: SparkSession, root: str) -> DataFrame | None:
     if not paths:
         return None
     return spark.read.parquet(*paths).withColumn(
-        "_batch", F.regexp_extract(F.input_file_name(), r"batch=(\d+)", 1).cast("long")
+        "_batch", F.regexp_extract(F.col("_metadata.file_path"), r"batch=(\d+)", 1).cast("long")
     )
 
 
