@@ -120,3 +120,23 @@ def test_jdbc_settings_come_from_the_environment():
     opts = jdbc_options_from_env({"PGHOST": "db.internal", "PGDATABASE": "crm", "PGUSER": "reader"})
     assert opts["url"] == "jdbc:postgresql://db.internal:5432/crm" and opts["user"] == "reader"
     assert jdbc_options_from_env({"JDBC_URL": "jdbc:derby:memory:x"})["url"] == "jdbc:derby:memory:x"
+
+
+def test_streamed_usage_follows_a_corrected_event_to_another_day(spark):
+    root = scratch()
+    source, store, usage, ckpt = f"{root}/in", f"{root}/store", f"{root}/usage", f"{root}/ckpt"
+    users = raw(spark, "product_users", [{"id": 1, "account_id": 7}])
+    raw(spark, "product_events", [
+        {"id": 1, "user_id": 1, "occurred_at": ts(2024, 1, 1, 9), "_loaded_at": ts(2024, 1, 1, 10)},
+    ]).write.parquet(f"{source}/one")
+    streaming.stream_daily_usage(spark, f"{source}/*", store, usage, users, ckpt).awaitTermination()
+    first = {(r.usage_date, r.events) for r in streaming.read_usage_table(spark, usage).collect()}
+    assert first == {(dt.date(2024, 1, 1), 1)}
+    # A corrected re-send moves the event to the next day; a late event arrives too.
+    raw(spark, "product_events", [
+        {"id": 1, "user_id": 1, "occurred_at": ts(2024, 1, 2, 9), "_loaded_at": ts(2024, 1, 3)},
+        {"id": 2, "user_id": 1, "occurred_at": ts(2023, 12, 30), "_loaded_at": ts(2024, 1, 3)},
+    ]).write.parquet(f"{source}/two")
+    streaming.stream_daily_usage(spark, f"{source}/*", store, usage, users, ckpt).awaitTermination()
+    after = {(r.usage_date, r.events) for r in streaming.read_usage_table(spark, usage).collect()}
+    assert after == {(dt.date(2024, 1, 2), 1), (dt.date(2023, 12, 30), 1)}
