@@ -1,8 +1,10 @@
+WITH ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY account_id, is_primary
+                                    ORDER BY created_at ASC NULLS LAST, id ASC, _loaded_at ASC) AS INTEGER) AS primary_row_num
+  FROM contacts)
 SELECT id, account_id, lead_id, lower(trim(email)) AS email, trim(first_name) AS first_name,
        trim(last_name) AS last_name, trim(job_title) AS job_title, is_primary, created_at,
-       lead_id IS NULL AS is_lead_unlinked,
-       CAST(row_number() OVER (PARTITION BY account_id, is_primary
-                               ORDER BY created_at ASC NULLS LAST, id ASC, _loaded_at ASC) AS INTEGER) AS primary_row_num,
+       lead_id IS NULL AS is_lead_unlinked, primary_row_num,
        CAST(row_number() OVER (PARTITION BY lower(trim(email))
-                               ORDER BY created_at ASC NULLS LAST, id ASC, _loaded_at ASC) AS INTEGER) AS email_row_num
-FROM contacts
+                               ORDER BY created_at ASC NULLS LAST, id ASC, _loaded_at ASC, primary_row_num ASC) AS INTEGER) AS email_row_num
+FROM ranked

@@ -100,7 +100,11 @@ def clean_contacts(raw: DataFrame, hot_threshold: int | None = HOT_GROUP_ROWS) -
         base, ["account_id", "is_primary"], order, "primary_row_num", hot_threshold
     )
     # The cleaned e-mail is already lower-cased and stripped: it is the group key.
-    out = row_number_within(ranked, ["email"], order, "email_row_num", hot_threshold)
+    # Exact re-deliveries tie on every column; the primary rank orders them
+    # the same way in both ranks, so the output does not depend on chance.
+    out = row_number_within(
+        ranked, ["email"], [*order, c("primary_row_num").asc()], "email_row_num", hot_threshold
+    )
     return out.drop(*_load_order(raw))
 
 
