@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.config import RunConfig
 from ledgerline.sources.readers import RawSources
+from ledgerline.sources.sinks import path_fingerprint
 
-_RUN_TIMES: dict[str, dt.datetime] = {}
-_SOURCES: dict[tuple[int, str], RawSources] = {}
+# Per session and source folder: the folder's fingerprint, its typed sources
+# and its run time.  A changed folder (new loads) starts a fresh entry.
+_CACHE: dict[tuple[int, str], tuple[tuple, RawSources, dict]] = {}
 
 
 @dataclass
@@ -44,13 +45,17 @@ def open_run(
     product-event load (a nightly run follows the last load); it is resolved
     once per location and reused, so every job of a run sees one ``as_of``.
     """
-    # Typed source plans are immutable; jobs of one session share them.
+    # Typed source plans are immutable; jobs of one session share them while
+    # the folder is unchanged.
     key = (id(spark), source_dir)
-    if key not in _SOURCES:
-        _SOURCES[key] = RawSources(spark, source_dir)
-    sources = _SOURCES[key]
+    fingerprint = path_fingerprint(spark, source_dir)
+    cached = _CACHE.get(key)
+    if cached is None or cached[0] != fingerprint:
+        cached = (fingerprint, RawSources(spark, source_dir), {})
+        _CACHE[key] = cached
+    _, sources, memo = cached
     if config is None:
-        if source_dir not in _RUN_TIMES:
-            _RUN_TIMES[source_dir] = sources.run_time_from_loads()
-        config = RunConfig(as_of=_RUN_TIMES[source_dir])
+        if "as_of" not in memo:
+            memo["as_of"] = sources.run_time_from_loads()
+        config = RunConfig(as_of=memo["as_of"])
     return Run(spark, sources, config)

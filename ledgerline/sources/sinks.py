@@ -42,6 +42,22 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def path_fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and modification times of the entries directly under ``path``.
+
+    Changes when a table under it is rewritten or files are added.
+    """
+    fs, hpath, _ = _hadoop_fs(spark, path)
+    if not fs.exists(hpath):
+        return ()
+    return tuple(
+        sorted(
+            (st.getPath().getName(), int(st.getLen()), int(st.getModificationTime()))
+            for st in fs.listStatus(hpath)
+        )
+    )
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for intermediate data.
 

@@ -140,3 +140,20 @@ def test_streamed_usage_follows_a_corrected_event_to_another_day(spark):
     streaming.stream_daily_usage(spark, f"{source}/*", store, usage, users, ckpt).awaitTermination()
     after = {(r.usage_date, r.events) for r in streaming.read_usage_table(spark, usage).collect()}
     assert after == {(dt.date(2024, 1, 2), 1), (dt.date(2023, 12, 30), 1)}
+
+
+def test_a_changed_source_folder_starts_a_fresh_run(spark, data_dir):
+    import shutil
+
+    from ledgerline.jobs.core import open_run
+
+    root = scratch()
+    src = os.path.join(data_dir, "sf0.001")
+    for name in os.listdir(src):
+        if name in ("accounts.parquet", "product_events.parquet"):
+            shutil.copy(os.path.join(src, name), os.path.join(root, name))
+    first = open_run(spark, root)
+    assert open_run(spark, root).sources is first.sources
+    # A new load lands in the folder (a copy of the accounts, made for the test).
+    shutil.copy(os.path.join(src, "accounts.parquet"), os.path.join(root, "accounts_more.parquet"))
+    assert open_run(spark, root).sources is not first.sources
