@@ -157,3 +157,24 @@ def test_a_changed_source_folder_starts_a_fresh_run(spark, data_dir):
     # A new load lands in the folder (a copy of the accounts, made for the test).
     shutil.copy(os.path.join(src, "accounts.parquet"), os.path.join(root, "accounts_more.parquet"))
     assert open_run(spark, root).sources is not first.sources
+
+
+def test_views_and_read_only_queries(spark):
+    from ledgerline.sources.sinks import publish_view, query_marts
+
+    publish_view(spark.createDataFrame([(1, "smb"), (2, "smb"), (3, "enterprise")],
+                                       "account_id long, account_segment string"), "dim_view")
+    rows = query_marts(spark, "SELECT account_segment, count(*) AS n FROM dim_view GROUP BY 1 ORDER BY 1").collect()
+    assert [(r.account_segment, r.n) for r in rows] == [("enterprise", 1), ("smb", 2)]
+    with pytest.raises(ValueError):
+        query_marts(spark, "DROP VIEW dim_view")
+
+
+def test_published_versions_keep_the_previous_one_readable(spark):
+    from ledgerline.sources.sinks import committed_versions
+
+    table = os.path.join(scratch(), "t")
+    publish_table(spark.createDataFrame([(1,)], "x int"), table)
+    publish_table(spark.createDataFrame([(2,), (3,)], "x int"), table)
+    assert len(committed_versions(spark, table)) == 2
+    assert sorted(r.x for r in read_table(spark, table).collect()) == [2, 3]
