@@ -345,6 +345,14 @@ def resolve_account_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def resolve_lead_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account of each lead found by e-mail through contacts and product users."""
+    run = open_run(spark, source_dir)
+    return usage.resolve_lead_accounts(
+        run.latest("leads"), run.latest("contacts"), run.latest("product_users")
+    )
+
+
 def sales_rep_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per sales owner: open deals, pipeline, wins, losses, win rate and activity."""
     run = open_run(spark, source_dir)

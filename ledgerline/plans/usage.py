@@ -193,6 +193,42 @@ def resolve_account_ids(
     return inv.unionByName(ev)
 
 
+def resolve_lead_accounts(leads: DataFrame, contacts: DataFrame, users: DataFrame) -> DataFrame:
+    """Find the account of each lead by its e-mail address.
+
+    Addresses compare cleaned (edge spaces stripped, lower case).  The map
+    from address to account comes from contacts and product users with an
+    account; it is reduced per address first (a partial aggregate), so a
+    shared address is one row however many people use it.  Output per lead:
+    lead_id, email, resolved_account_id and match_status -- matched (one
+    account), ambiguous (several; account left NULL) or unmatched (none, or
+    no address).
+    """
+    from ledgerline.functions.text import clean_lower
+
+    people = contacts.select(clean_lower("email").alias("_em"), "account_id").unionByName(
+        users.select(clean_lower("email").alias("_em"), "account_id")
+    )
+    by_email = (
+        people.where(c("_em").isNotNull() & c("account_id").isNotNull())
+        .groupBy("_em")
+        .agg(F.min("account_id").alias("_acc"), F.max("account_id").alias("_acc_max"))
+    )
+    lds = leads.select(c("id").alias("lead_id"), clean_lower("email").alias("email"))
+    joined = left_join_skip_null_keys(lds, by_email, "email", "_em")
+    status = (
+        F.when(c("_acc").isNull(), F.lit("unmatched"))
+        .when(c("_acc") == c("_acc_max"), F.lit("matched"))
+        .otherwise(F.lit("ambiguous"))
+    )
+    return joined.select(
+        "lead_id",
+        "email",
+        F.when(status == "matched", c("_acc")).alias("resolved_account_id"),
+        status.alias("match_status"),
+    )
+
+
 def payment_failure_rate(payments: DataFrame) -> DataFrame:
     """Per account, the failed share of its payments (``payment_row_num = 1`` only)."""
     return (
