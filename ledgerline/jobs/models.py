@@ -346,10 +346,10 @@ def resolve_account_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def resolve_lead_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Account of each lead found by e-mail through contacts and product users."""
+    """Account of each lead: by exact e-mail of a contact or product user, else by domain."""
     run = open_run(spark, source_dir)
     return usage.resolve_lead_accounts(
-        run.latest("leads"), run.latest("contacts"), run.latest("product_users")
+        run.latest("leads"), run.latest("contacts"), run.latest("product_users"), run.latest("accounts")
     )
 
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.config import RunConfig
+from ledgerline.config import PERSONAL_MAIL_DOMAINS, RunConfig
 from ledgerline.functions.dates import days_before, month_start
 from ledgerline.functions.text import clean_lower
 from ledgerline.operators.joins import left_join_skip_null_keys
@@ -193,39 +193,65 @@ def resolve_account_ids(
     return inv.unionByName(ev)
 
 
-def resolve_lead_accounts(leads: DataFrame, contacts: DataFrame, users: DataFrame) -> DataFrame:
-    """Find the account of each lead by its e-mail address.
-
-    Addresses compare cleaned (edge spaces stripped, lower case).  The map
-    from address to account comes from contacts and product users with an
-    account; it is reduced per address first (a partial aggregate), so a
-    shared address is one row however many people use it.  Output per lead:
-    lead_id, email, resolved_account_id and match_status -- matched (one
-    account), ambiguous (several; account left NULL) or unmatched (none, or
-    no address).
+def resolve_lead_accounts(
+    leads: DataFrame,
+    contacts: DataFrame,
+    users: DataFrame,
+    accounts: DataFrame,
+    personal_domains=PERSONAL_MAIL_DOMAINS,
+) -> DataFrame:
+    """Find the account of each lead from its e-mail address.
+
+    First by the exact address of a contact or product user with an account,
+    else by the address's domain against the accounts' domains (personal
+    mail domains never match).  Addresses and domains compare cleaned (edge
+    spaces stripped, lower case).  Each map is reduced per address or
+    domain first (a partial aggregate), so a shared address is one row
+    however many people use it.  Output per lead: lead_id, email,
+    resolved_account_id, match_status -- matched (one account), ambiguous
+    (several; account left NULL) or unmatched -- and match_method ('email',
+    'domain' or NULL).
     """
-    from ledgerline.functions.text import clean_lower
+    def reduce_map(df: DataFrame, key: str) -> DataFrame:
+        return (
+            df.where(c(key).isNotNull() & c("account_id").isNotNull())
+            .groupBy(key)
+            .agg(F.min("account_id").alias(f"{key}_acc"), F.max("account_id").alias(f"{key}_max"))
+        )
 
     people = contacts.select(clean_lower("email").alias("_em"), "account_id").unionByName(
         users.select(clean_lower("email").alias("_em"), "account_id")
     )
-    by_email = (
-        people.where(c("_em").isNotNull() & c("account_id").isNotNull())
-        .groupBy("_em")
-        .agg(F.min("account_id").alias("_acc"), F.max("account_id").alias("_acc_max"))
+    by_email = reduce_map(people, "_em")
+    by_domain = reduce_map(
+        accounts.select(clean_lower("domain").alias("_dom"), c("id").alias("account_id")).where(
+            ~c("_dom").isin(*personal_domains)
+        ),
+        "_dom",
+    )
+    email = clean_lower("email")
+    lds = leads.select(
+        c("id").alias("lead_id"),
+        email.alias("email"),
+        F.when(email.contains("@"), F.substring_index(email, "@", -1)).alias("_lead_dom"),
     )
-    lds = leads.select(c("id").alias("lead_id"), clean_lower("email").alias("email"))
     joined = left_join_skip_null_keys(lds, by_email, "email", "_em")
+    joined = left_join_skip_null_keys(joined, by_domain, "_lead_dom", "_dom")
+    use_email = c("_em_acc").isNotNull()
+    acc = F.when(use_email, c("_em_acc")).otherwise(c("_dom_acc"))
+    acc_max = F.when(use_email, c("_em_max")).otherwise(c("_dom_max"))
     status = (
-        F.when(c("_acc").isNull(), F.lit("unmatched"))
-        .when(c("_acc") == c("_acc_max"), F.lit("matched"))
+        F.when(acc.isNull(), F.lit("unmatched"))
+        .when(acc == acc_max, F.lit("matched"))
         .otherwise(F.lit("ambiguous"))
     )
+    method = F.when(use_email, F.lit("email")).when(c("_dom_acc").isNotNull(), F.lit("domain"))
     return joined.select(
         "lead_id",
         "email",
-        F.when(status == "matched", c("_acc")).alias("resolved_account_id"),
+        F.when(status == "matched", acc).alias("resolved_account_id"),
         status.alias("match_status"),
+        method.alias("match_method"),
     )
 
 
