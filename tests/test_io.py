@@ -178,3 +178,24 @@ def test_published_versions_keep_the_previous_one_readable(spark):
     publish_table(spark.createDataFrame([(2,), (3,)], "x int"), table)
     assert len(committed_versions(spark, table)) == 2
     assert sorted(r.x for r in read_table(spark, table).collect()) == [2, 3]
+
+
+def test_csv_sources_are_cast_by_name_and_bad_values_rejected(spark):
+    root = scratch()
+    events = raw(spark, "product_events", [
+        {"id": 1, "user_id": 2, "event_name": " Login ", "occurred_at": ts(2024, 1, 1, 8)},
+        {"id": 2, "user_id": None, "event_name": "a,b", "occurred_at": None},
+    ]).select("id", "user_id", "company_id", "event_name", "properties", "occurred_at", "_loaded_at")
+    write_csv(events, os.path.join(root, "product_events.csv"))
+    # A made-up bad delivery: a user id that is not a number.
+    bad = spark.createDataFrame(
+        [("3", "not-a-number", None, "x", None, None, "2024-01-02T00:00:00.000000")],
+        "id string, user_id string, company_id string, event_name string, properties string,"
+        " occurred_at string, _loaded_at string",
+    )
+    bad.write.option("header", True).mode("append").csv(os.path.join(root, "product_events.csv"))
+    src = RawSources(spark, root, fmt="csv", tables=["product_events"])
+    report = src.load_report().first()
+    assert (report.rows_read, report.rows_rejected) == (3, 1)
+    got = sorted(map(tuple, src.table("product_events").collect()))
+    assert got == sorted(map(tuple, events.collect()))
