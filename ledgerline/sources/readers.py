@@ -163,7 +163,9 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 
     The declared schema is applied (no inference).  Quoted fields may hold
     commas, doubled quotes and line breaks; an empty field is NULL; edge
-    spaces of a value are kept.
+    spaces of a value are kept.  Because a quoted field may span lines, each
+    file is read by one task: deliver a bulk load as many files of moderate
+    size, not one huge file.
     """
     return (
         spark.read.schema(RAW_SCHEMAS[table])
