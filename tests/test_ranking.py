@@ -32,3 +32,11 @@ def test_lag_matches_window_lag_on_a_hot_group(spark):
     got = lag_within(df, ["k"], order, "v", "prev", hot_threshold=40)
     want = df.withColumn("prev", F.lag("v").over(Window.partitionBy("k").orderBy(*order)))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_row_bound_skips_counting_and_matches(spark):
+    df = spark.createDataFrame([(i, i % 3, i % 7) for i in range(50)], "id long, k long, t long")
+    order = [F.col("t").asc(), F.col("id").asc()]
+    with_bound = row_number_within(df, ["k"], order, "rn", hot_threshold=100, row_bound=50)
+    plain = df.withColumn("rn", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
+    assert sorted(map(tuple, with_bound.collect())) == sorted(map(tuple, plain.collect()))
