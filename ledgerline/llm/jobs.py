@@ -10,13 +10,21 @@ from pyspark.sql import functions as F
 from ledgerline.llm import bpe
 from ledgerline.llm.html import extract_text
 from ledgerline.llm.licenses import find_licenses
+from ledgerline.llm.lines import duplicate_lines, remove_lines
+from ledgerline.llm.mixing import mix_documents
+from ledgerline.llm.neardup import near_duplicates
+from ledgerline.llm.neighbours import nearest
 from ledgerline.llm.quality import judge_quality
 from ledgerline.llm.sharding import assign_shards
+from ledgerline.llm.tables import stored
 from ledgerline.llm.urlfilter import judge_urls
 
 SHARDS = 24
 RANKS = "byte_bpe_50k.tiktoken"
 
+# Wanted shares of all tokens.
+MIX = {"good": 0.95, "low": 0.03, "toxic": 0.02}
+
 # host, path, verdict
 URL_RULES = [
     ("com", "/", "allow"),
@@ -93,3 +101,31 @@ def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Main text of every page."""
     return extract_text(_table(spark, source_dir, "pages"))
+
+
+def document_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Near-duplicate class of every document."""
+    return near_duplicates(_table(spark, source_dir, "documents")).drop("text_hash")
+
+
+def document_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier one has too."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    return remove_lines(docs, stored(duplicate_lines(docs), "repeated_lines"))
+
+
+def document_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Domain of the labelled documents: toxic, low (quality) or good."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "low").otherwise("good")
+    return _table(spark, source_dir, "labels").select("doc_id", domain.alias("domain"))
+
+
+def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rate and copies of every document in a mix of 95 % good text."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    return mix_documents(docs, document_domains(spark, source_dir), MIX, full="good").drop("text_hash")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return nearest(_table(spark, source_dir, "embeddings"), every=100)
