@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import base64
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -18,17 +17,17 @@ from pyspark.sql import types as T
 
 from ledgerline.llm.tables import ship_code
 
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# Unicode white space, spelled out since Python's own \s also takes \x1c to \x1f.
+# Unicode white space, spelled out since libraries disagree on control characters.
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# A run of other characters with the space before it: no piece crosses its ends.
-CHUNK = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
+SPLIT = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
+    rf"| ?[^{WHITE}\p{{L}}\p{{N}}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+"
+)
 
 NO_PAIR = 1 << 60
-# Bytes of chunks and ids that one worker remembers.
-MEMORY_BYTES = 100_000_000
-BATCH_BYTES = 16_000_000
+# Bytes of pieces and ids that one worker remembers.
+MEMORY_BYTES = 130_000_000
+BATCH_BYTES = 4_000_000
 
 
 class SegmentTree:
@@ -40,25 +39,24 @@ class SegmentTree:
     """
 
     def __init__(self, ranks: list[int]) -> None:
-        self.size = 1 << max(0, (len(ranks) - 1).bit_length())
-        leaves = [(r << 32) | i for i, r in enumerate(ranks)]
-        leaves += [NO_PAIR << 32] * (self.size - len(ranks))
-        self.nodes = nodes = [0] * self.size + leaves
-        for i in range(self.size - 1, 0, -1):
-            left, right = nodes[2 * i], nodes[2 * i + 1]
-            nodes[i] = left if left <= right else right
-
-    def least(self) -> tuple[int, int]:
-        top = self.nodes[1]
-        return top >> 32, top & 0xFFFFFFFF
+        self.size = size = 1 << (len(ranks) - 1).bit_length()
+        level = [r << 32 | i for i, r in enumerate(ranks)] + [NO_PAIR << 32] * (size - len(ranks))
+        levels = [level]
+        while len(level) > 1:
+            level = list(map(min, level[::2], level[1::2]))
+            levels.append(level)
+        self.nodes = [0]
+        for level in reversed(levels):
+            self.nodes += level
 
     def put(self, at: int, rank: int) -> None:
         nodes, i = self.nodes, self.size + at
-        nodes[i] = (rank << 32) | at
+        nodes[i] = least = rank << 32 | at
         while i > 1:
+            beside = nodes[i ^ 1]
+            if beside < least:
+                least = beside
             i >>= 1
-            left, right = nodes[2 * i], nodes[2 * i + 1]
-            least = left if left <= right else right
             if nodes[i] == least:
                 break
             nodes[i] = least
@@ -68,26 +66,24 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Token ids of one piece: always merge the leftmost pair of lowest rank."""
     if piece in ranks:
         return [ranks[piece]]
-    n = len(piece)
-    rank = ranks.get
+    n, rank = len(piece), ranks.get
     end = list(range(1, n + 1))  # of the part that starts at a byte
     before = list(range(-1, n - 1))  # start of the part before it
-    tree = SegmentTree([rank(piece[i : i + 2], NO_PAIR) for i in range(n - 1)] or [NO_PAIR])
-    while True:
-        least, at = tree.least()
-        if least == NO_PAIR:
-            break
+    tree = SegmentTree([rank(piece[i : i + 2], NO_PAIR) for i in range(n - 1)])
+    nodes, put = tree.nodes, tree.put
+    while nodes[1] < NO_PAIR << 32:
+        at = nodes[1] & 0xFFFFFFFF
         gone = end[at]
         end[at] = after = end[gone]
         if gone < n - 1:
-            tree.put(gone, NO_PAIR)
+            put(gone, NO_PAIR)
         if after < n:
             before[after] = at
-            tree.put(at, rank(piece[at : end[after]], NO_PAIR))
-        elif at < n - 1:
-            tree.put(at, NO_PAIR)
+            put(at, rank(piece[at : end[after]], NO_PAIR))
+        else:
+            put(at, NO_PAIR)
         if at:
-            tree.put(before[at], rank(piece[before[at] : after], NO_PAIR))
+            put(before[at], rank(piece[before[at] : after], NO_PAIR))
     ids, at = [], 0
     while at < n:
         ids.append(ranks[piece[at : end[at]]])
@@ -95,28 +91,38 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-class Encoder(dict):
-    """Chunk -> its ids as 32-bit numbers; encodes a chunk when first asked for it."""
+class Recent(dict):
+    """Results of a function for the strings asked for lately.
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        self.ranks = ranks
-        self.pieces = regex.compile(SPLIT)
-        self.room = MEMORY_BYTES
-
-    def __missing__(self, chunk: str) -> bytes:
-        ids: list[int] = []
-        for piece in self.pieces.findall(chunk):
-            ids += merge_piece(piece.encode("utf-8"), self.ranks)
-        packed = np.array(ids, dtype="<i4").tobytes()
-        self.room -= 200 + len(chunk) + len(packed)
-        if self.room < 0:
+    When the newer half of the memory is full, the older half is dropped;
+    strings that are asked for again move to the newer half.
+    """
+
+    def __init__(self, compute: Callable[[str], bytes], room: int) -> None:
+        self.compute, self.older = compute, {}
+        self.half = self.left = room // 2
+
+    def __missing__(self, text: str) -> bytes:
+        result = self.older.pop(text, None)
+        if result is None:
+            result = self.compute(text)
+        self.left -= 220 + len(text) + len(result)
+        if self.left < 0:
+            self.older, self.left = dict(self), self.half
             self.clear()
-            self.room = MEMORY_BYTES
-        self[chunk] = packed
-        return packed
+        self[text] = result
+        return result
+
+
+class Encoder:
+    """Texts -> ids as packed 32-bit numbers; remembers frequent pieces."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.split = regex.compile(SPLIT).findall
+        self.pieces = Recent(lambda p: np.array(merge_piece(p.encode(), ranks), dtype="<i4").tobytes(), MEMORY_BYTES)
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, CHUNK.findall(text or "")))
+        return b"".join(map(self.pieces.__getitem__, self.split(text or "")))
 
 
 @lru_cache(maxsize=2)
@@ -150,7 +156,7 @@ def _shipped(spark: SparkSession, path: str) -> str:
 
 
 def _in_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about 16 MB in ``column`` each, so results stay small."""
+    """Parts of a batch with about 4 MB in ``column`` each, so results stay small."""
     part = _ends(batch.column(column))[1:] // BATCH_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:], strict=False):
