@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +10,9 @@ from ledgerline.llm.tables import components, stored
 
 # Characters in a shingle; one shingle starts at each word.
 SHINGLE_CHARS = 12
-SHINGLES = rf"(?s)(?:^|(?<= ))(?=(.{{{SHINGLE_CHARS}}}))"
+SHINGLES = rf"(?s)(?:^| )(?=(.{{{SHINGLE_CHARS}}}))"
+# Constants whose exclusive-or with the hashes reorders them, one per minimum.
+ORDERS = [int(x) for x in np.random.default_rng(11).integers(-(1 << 63), (1 << 63) - 1, 12)]
 # Six bands of two minima: a pair at the threshold shares none once in 140 times,
 # and may still be joined through other copies.
 BANDS = 6
@@ -40,7 +43,7 @@ def _minima(lines: DataFrame) -> DataFrame:
         lines.select("line_key", F.explode(_shingles(F.col("line"))).alias("shingle"))
         .select("line_key", shingle.alias("h"))
         .groupBy("line_key")
-        .agg(*(F.min(F.xxhash64("h", F.lit(i))).alias(n) for i, n in enumerate(names)))
+        .agg(*(F.min(F.col("h").bitwiseXOR(F.lit(x))).alias(n) for x, n in zip(ORDERS, names, strict=True)))
     )
 
 
