@@ -17,7 +17,7 @@ from ledgerline.llm.tables import ship_code, stored
 
 # Labelled rows that train the classifier, about; more are thinned out by hash.
 TRAINING_ROWS = 20_000
-WORD_BUCKETS = 1 << 18
+WORD_BUCKETS = 1 << 15
 MAX_TURNS = 40
 CLOSE_ENOUGH = 0.001
 # Rates this close to a whole number become whole: ordinary documents stay once.
