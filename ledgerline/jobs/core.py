@@ -25,10 +25,6 @@ class Run:
     def raw(self, table: str) -> DataFrame:
         return self.sources.table(table)
 
-    def raw_rows(self, table: str) -> int:
-        """Rows of a raw table (an upper bound for anything derived from it)."""
-        return self.sources.row_count(table)
-
     def latest(self, table: str) -> DataFrame:
         """The latest-loaded version of every record of a raw table."""
         if table not in self._latest:

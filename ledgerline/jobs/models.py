@@ -60,7 +60,7 @@ def build_dimension(run: Run) -> DataFrame:
 def build_revenue(run: Run, dimension: DataFrame | None = None) -> DataFrame:
     dim = build_dimension(run) if dimension is None else dimension
     return rev.revenue_movements(
-        run.latest("subscriptions"), dim, run.cfg, row_bound=run.raw_rows("subscriptions")
+        run.latest("subscriptions"), dim, run.cfg
     )
 
 

@@ -24,7 +24,7 @@ from ledgerline.config import PERSONAL_MAIL_DOMAINS
 from ledgerline.functions.classify import email_issue
 from ledgerline.functions.dates import hours_between
 from ledgerline.functions.text import clean_lower, clean_upper, strip_spaces
-from ledgerline.operators.ranking import HOT_GROUP_ROWS, row_number_within
+from ledgerline.operators.ranking import row_number_within
 
 c = F.col
 
@@ -91,19 +91,19 @@ def _with_load_tiebreak(order: list[Column], raw: DataFrame, newest_first: bool)
     return [*order, last]
 
 
-def clean_contacts(raw: DataFrame, hot_threshold: int | None = HOT_GROUP_ROWS) -> DataFrame:
+def clean_contacts(raw: DataFrame) -> DataFrame:
     """Contacts with ``primary_row_num`` per (account, primary flag) and
     ``email_row_num`` per cleaned e-mail, both oldest first."""
     base = contact_columns(raw, keep=_load_order(raw))
     order = _with_load_tiebreak(oldest_first(), raw, newest_first=False)
     ranked = row_number_within(
-        base, ["account_id", "is_primary"], order, "primary_row_num", hot_threshold
+        base, ["account_id", "is_primary"], order, "primary_row_num"
     )
     # The cleaned e-mail is already lower-cased and stripped: it is the group key.
     # Exact re-deliveries tie on every column; the primary rank orders them
     # the same way in both ranks, so the output does not depend on chance.
     out = row_number_within(
-        ranked, ["email"], [*order, c("primary_row_num").asc()], "email_row_num", hot_threshold
+        ranked, ["email"], [*order, c("primary_row_num").asc()], "email_row_num"
     )
     return out.drop(*_load_order(raw))
 
@@ -175,13 +175,12 @@ def lead_columns(
 def clean_leads(
     raw: DataFrame,
     personal_domains=PERSONAL_MAIL_DOMAINS,
-    hot_threshold: int | None = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Leads with ``email_row_num`` per lower-cased, unstripped e-mail, newest first."""
     base = lead_columns(raw, personal_domains, keep=_load_order(raw))
     order = _with_load_tiebreak(newest_first(), raw, newest_first=True)
     return row_number_within(
-        base, ["_email_group"], order, "email_row_num", hot_threshold
+        base, ["_email_group"], order, "email_row_num"
     ).drop("_email_group", *_load_order(raw))
 
 
@@ -254,7 +253,7 @@ def clean_invoices(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
-def clean_payments(raw: DataFrame, hot_threshold: int | None = HOT_GROUP_ROWS) -> DataFrame:
+def clean_payments(raw: DataFrame) -> DataFrame:
     """Payments with ``payment_row_num`` per (invoice, amount, raw status), earliest first."""
     base = raw.select(
         "id",
@@ -270,7 +269,7 @@ def clean_payments(raw: DataFrame, hot_threshold: int | None = HOT_GROUP_ROWS) -
     )
     order = _with_load_tiebreak([c("paid_at").asc_nulls_last(), c("id").asc()], raw, False)
     return row_number_within(
-        base, ["invoice_id", "amount", "_raw_status"], order, "payment_row_num", hot_threshold
+        base, ["invoice_id", "amount", "_raw_status"], order, "payment_row_num"
     ).drop("_raw_status", *_load_order(raw))
 
 
@@ -343,12 +342,12 @@ def ticket_columns(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def clean_tickets(raw: DataFrame, hot_threshold: int | None = HOT_GROUP_ROWS) -> DataFrame:
+def clean_tickets(raw: DataFrame) -> DataFrame:
     """Tickets with ``ticket_row_num`` per (account, subject, raw status), oldest first."""
     base = ticket_columns(raw, keep=_load_order(raw))
     order = _with_load_tiebreak(oldest_first(), raw, newest_first=False)
     return row_number_within(
-        base, ["account_id", "subject", "_raw_status"], order, "ticket_row_num", hot_threshold
+        base, ["account_id", "subject", "_raw_status"], order, "ticket_row_num"
     ).drop("_raw_status", *_load_order(raw))
 
 

@@ -1,13 +1,12 @@
-"""Exact ranks within groups that stay distributed when one group is huge.
+"""Exact ranks within groups that stay distributed when many rows have no key.
 
 ``row_number`` over ``Window.partitionBy(keys)`` sends each group to one task.
-That is fine for ordinary keys, but a value such as a NULL e-mail address can
-hold a large share of a table, and one task would then sort it alone.  Groups
-above a row threshold therefore take another path: their rows are range
-partitioned on ``(keys, order)`` so a large group spreads over many tasks,
-each task numbers its rows in sorted order, and a small per-(group, task)
-count table supplies each task's offset within its group.  The result is the
-same exact ``row_number`` as the window, including its tie-break.
+One person, account or invoice bounds such a group, but rows without a key can
+be a large share of a table.  Rows with a NULL in any key column are therefore
+always range partitioned on ``(keys, order)``: each task numbers its rows in
+sorted order, and a small per-(group, task) count table supplies each task's
+offset within its group.  The result is the same exact ``row_number`` as the
+window, including its tie-break.
 """
 
 from __future__ import annotations
@@ -18,9 +17,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Groups with more rows than this are ranked on the range-partitioned path.
-HOT_GROUP_ROWS = 2_000_000
-
 _POS_BITS = 33  # monotonically_increasing_id keeps the task index above bit 33
 
 
@@ -29,78 +25,20 @@ def _null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str], pre
     return reduce(lambda a, b: a & b, conds)
 
 
-# Expected sampled rows of a group at the threshold; enough to spot it reliably.
-_SAMPLE_ROWS_AT_THRESHOLD = 2_000
-
-
-def hot_groups(df: DataFrame, keys: Sequence[str], threshold: int) -> DataFrame:
-    """Key values estimated to hold more than ``threshold`` rows, as ``_hk0.._hkN``.
-
-    Counted on a sample of the key columns: a group at the threshold shows
-    up about 2,000 times in the sample, and any group with at least half of
-    that is taken as hot.  Which keys are routed where never changes the
-    ranks (both paths are exact); the sample only decides the cost.  The
-    result holds at most ``2 * rows / threshold`` keys, which is what makes
-    it safe to broadcast.
-    """
-    fraction = min(1.0, _SAMPLE_ROWS_AT_THRESHOLD / threshold)
-    sampled = df.select(*keys) if fraction >= 1.0 else df.select(*keys).sample(False, fraction, 17)
-    cut = threshold if fraction >= 1.0 else _SAMPLE_ROWS_AT_THRESHOLD / 2
-    return (
-        sampled.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_group_rows"))
-        .where(F.col("_group_rows") > cut)
-        .select(*[F.col(k).alias(f"_hk{i}") for i, k in enumerate(keys)])
-    )
-
+def _without_key(keys: Sequence[str]) -> Column:
+    return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
 
-def _hot_keys_or_none(
-    df: DataFrame, keys: Sequence[str], threshold: int | None, row_bound: int | None
-) -> DataFrame | None:
-    """Hot key values of ``df``, or None when there can be none.
 
-    ``row_bound`` is a known upper bound on the rows of ``df`` (for example
-    the row count of the raw table it was derived from); at or below the
-    threshold no group can be hot and nothing is counted.
-    """
-    if threshold is None:
-        return None
-    rows = row_bound if row_bound is not None else df.count()
-    if rows <= threshold:
-        return None
-    hot = hot_groups(df, keys, threshold)
-    return None if hot.isEmpty() else hot
-
-
-def row_number_within(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    name: str,
-    hot_threshold: int | None = HOT_GROUP_ROWS,
-    row_bound: int | None = None,
-) -> DataFrame:
+def row_number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str) -> DataFrame:
     """Add ``name`` = row number within ``keys`` (NULL keys group together) by ``order``.
 
     ``order`` must end in a column that makes the order total apart from
-    identical rows, such as the record id.  With ``hot_threshold`` set, a row
-    count (skipped when ``row_bound`` proves the input small) and, on inputs
-    larger than the threshold, a sampled aggregate over the key columns look
-    for groups larger than the threshold; when there are none, the plain
-    window is used.
+    identical rows, such as the record id.
     """
     keys = list(keys)
     window = Window.partitionBy(*keys).orderBy(*order)
-    hot = _hot_keys_or_none(df, keys, hot_threshold, row_bound)
-    if hot is None:
-        return df.withColumn(name, F.row_number().over(window))
-
-    hot_b = F.broadcast(hot)
-    cold_rows = df.join(hot_b, _null_safe_match(df, hot_b, keys, "_hk"), "left_anti")
-    hot_rows = df.join(hot_b, _null_safe_match(df, hot_b, keys, "_hk"), "left_semi")
-    ranked_cold = cold_rows.withColumn(name, F.row_number().over(window))
-    ranked_hot = _rank_by_range(hot_rows, keys, order, name)
-    return ranked_cold.unionByName(ranked_hot)
+    with_key = df.where(~_without_key(keys)).withColumn(name, F.row_number().over(window))
+    return with_key.unionByName(_rank_by_range(df.where(_without_key(keys)), keys, order, name))
 
 
 def _rank_by_range(df: DataFrame, keys: list[str], order: Sequence[Column], name: str) -> DataFrame:
@@ -125,7 +63,7 @@ def _rank_by_range(df: DataFrame, keys: list[str], order: Sequence[Column], name
     offsets = per_task.withColumn(
         "_offset", F.coalesce(F.sum("_task_rows").over(before), F.lit(0))
     ).select(*[F.col(k).alias(f"_ok{i}") for i, k in enumerate(keys)], "_task", "_offset", "_first_pos")
-    # At most (hot groups x tasks) rows.
+    # At most one row per task and group boundary.
     offsets_b = F.broadcast(offsets.withColumnRenamed("_task", "_otask"))
     with_task = positioned.withColumn("_task", task)
     cond = _null_safe_match(with_task, offsets_b, keys, "_ok") & (
@@ -136,36 +74,25 @@ def _rank_by_range(df: DataFrame, keys: list[str], order: Sequence[Column], name
     return joined.withColumn(name, rank).select(*df.columns, name)
 
 
-def lag_within(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    value: str,
-    name: str,
-    hot_threshold: int | None = HOT_GROUP_ROWS,
-    row_bound: int | None = None,
-) -> DataFrame:
+def lag_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, name: str) -> DataFrame:
     """Add ``name`` = ``value`` of the previous row within ``keys`` by ``order``.
 
-    Without hot groups this is the window ``lag``.  With them it is a rank
-    and a join on (keys, rank - 1), so a group holding a large share of the
-    table (such as all rows with a NULL key) is spread over tasks by its
-    ranks instead of landing on one task.  ``order`` must be total (end in a
+    Rows with all keys use the window ``lag``.  Rows without are ranked across
+    tasks and joined on (keys, rank - 1).  ``order`` must be total (end in a
     unique column).
     """
     keys = list(keys)
-    if _hot_keys_or_none(df, keys, hot_threshold, row_bound) is None:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        return df.withColumn(name, F.lag(value).over(w))
-    ranked = row_number_within(df, keys, order, "_lag_rank", hot_threshold, row_bound)
+    with_key = df.where(~_without_key(keys)).withColumn(
+        name, F.lag(value).over(Window.partitionBy(*keys).orderBy(*order))
+    )
+    ranked = _rank_by_range(df.where(_without_key(keys)), keys, order, "_lag_rank")
     prev = ranked.select(
         *[F.col(k).alias(f"_lk{i}") for i, k in enumerate(keys)],
         (F.col("_lag_rank") + 1).alias("_lag_next"),
         F.col(value).alias(name),
     )
     cond = _null_safe_match(ranked, prev, keys, "_lk") & (ranked["_lag_rank"] == prev["_lag_next"])
-    out = ranked.join(prev, cond, "left")
-    return out.select(*df.columns, name)
+    return with_key.unionByName(ranked.join(prev, cond, "left").select(*df.columns, name))
 
 
 def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

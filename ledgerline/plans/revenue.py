@@ -12,7 +12,7 @@ from ledgerline.config import RunConfig
 from ledgerline.functions.classify import mrr_type
 from ledgerline.functions.dates import month_start, ntz
 from ledgerline.operators.joins import left_join_skip_null_keys
-from ledgerline.operators.ranking import HOT_GROUP_ROWS, lag_within
+from ledgerline.operators.ranking import lag_within
 from ledgerline.plans.accounts import consistent_subscriptions
 
 c = F.col
@@ -46,8 +46,6 @@ REVENUE_COLUMNS = [
 def subscription_movements(
     subs: DataFrame,
     cfg: RunConfig,
-    hot_threshold: int | None = HOT_GROUP_ROWS,
-    row_bound: int | None = None,
 ) -> DataFrame:
     """One row per consistent subscription in its start month, typed against
     the account's previous subscription (by ``started_at``, NULL last, then id).
@@ -60,7 +58,7 @@ def subscription_movements(
         "id", "account_id", "plan", "status", "mrr", "started_at"
     )
     with_prev = lag_within(
-        consistent, ["account_id"], order, "mrr", "prev_mrr", hot_threshold, row_bound
+        consistent, ["account_id"], order, "mrr", "prev_mrr"
     )
     rows = with_prev.select(
         F.coalesce(month_start(c("started_at")), F.lit(cfg.today)).alias("revenue_month"),
@@ -106,15 +104,14 @@ def month_totals(movements: DataFrame) -> DataFrame:
 
 
 def revenue_movements(
-    subs: DataFrame, dimension: DataFrame, cfg: RunConfig, row_bound: int | None = None
+    subs: DataFrame, dimension: DataFrame, cfg: RunConfig
 ) -> DataFrame:
     """The revenue fact: movements with month totals and account labels.
 
     Month totals are a ``groupBy`` joined back by broadcast (one row per
-    month), not a window over a whole month in one task.  ``row_bound`` is an
-    upper bound on the subscription rows, if known.
+    month), not a window over a whole month in one task.
     """
-    moves = subscription_movements(subs, cfg, row_bound=row_bound)
+    moves = subscription_movements(subs, cfg)
     totals = month_totals(moves).withColumnRenamed("revenue_month", "_tm")
     labels = dimension.select(
         c("account_id").alias("_l_account_id"), "account_name", "account_segment"

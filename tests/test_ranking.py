@@ -9,7 +9,7 @@ def test_hot_group_path_matches_the_window(spark):
     rows = [(i, None if i % 3 == 0 else f"k{i % 7}", (i * 37) % 11) for i in range(600)]
     df = spark.createDataFrame(rows, "id long, k string, t int")
     order = [F.col("t").asc_nulls_last(), F.col("id").asc()]
-    split = row_number_within(df, ["k"], order, "rn", hot_threshold=50)
+    split = row_number_within(df, ["k"], order, "rn")
     plain = df.withColumn("rn", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
     # The big group was ranked without one task holding it all: ranks are still 1..n.
@@ -29,14 +29,24 @@ def test_lag_matches_window_lag_on_a_hot_group(spark):
     rows = [(i, None if i % 2 == 0 else i % 5, (i * 13) % 17, i * 10) for i in range(300)]
     df = spark.createDataFrame(rows, "id long, k long, t int, v long")
     order = [F.col("t").asc_nulls_last(), F.col("id").asc()]
-    got = lag_within(df, ["k"], order, "v", "prev", hot_threshold=40)
+    got = lag_within(df, ["k"], order, "v", "prev")
     want = df.withColumn("prev", F.lag("v").over(Window.partitionBy("k").orderBy(*order)))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_row_bound_skips_counting_and_matches(spark):
-    df = spark.createDataFrame([(i, i % 3, i % 7) for i in range(50)], "id long, k long, t long")
+def test_ranks_do_not_depend_on_file_splits(spark, tmp_path):
+    rows = [(i, None if i % 3 == 0 else i % 5, i % 7) for i in range(4000)]
+    spark.createDataFrame(rows, "id long, k long, t long").repartition(8).write.parquet(str(tmp_path / "t"))
     order = [F.col("t").asc(), F.col("id").asc()]
-    with_bound = row_number_within(df, ["k"], order, "rn", hot_threshold=100, row_bound=50)
-    plain = df.withColumn("rn", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
-    assert sorted(map(tuple, with_bound.collect())) == sorted(map(tuple, plain.collect()))
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    try:
+        ranked = row_number_within(spark.read.parquet(str(tmp_path / "t")), ["k"], order, "rn")
+        spark.conf.set(name, "4096")
+        got = sorted((r.id, r.rn) for r in ranked.collect())
+    finally:
+        spark.conf.set(name, before)
+    groups = {}
+    for i, k, t in sorted(rows, key=lambda r: (r[2], r[0])):
+        groups.setdefault(k, []).append(i)
+    assert got == sorted((i, n) for ids in groups.values() for n, i in enumerate(ids, 1))
