@@ -20,7 +20,7 @@ TRAINING_ROWS = 20_000
 WORD_BUCKETS = 1 << 15
 MAX_TURNS = 40
 CLOSE_ENOUGH = 0.001
-# Rates this close to a whole number become whole: ordinary documents stay once.
+# Rates this close to one or more whole copies become whole: ordinary documents stay once.
 WHOLE_WITHIN = 0.15
 
 
@@ -97,7 +97,8 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, weights: dict[str, float
 
     ``weights`` are the wanted shares of all tokens per domain; those of
     domains that do not occur are left out.  The mix is as large as domain
-    ``full`` allows with each of its documents used once.
+    ``full`` allows with each of its documents used once.  A domain with less
+    text than its share gives all it has, and nothing is repeated to fill up.
 
     Returns doc_id, text_hash, n_tokens, posterior (domain -> probability),
     rate and copies, one row per row of ``docs`` (doc_id, text).  Null texts
@@ -109,8 +110,9 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, weights: dict[str, float
     wanted = np.array([weights.get(d, 0.0) for d in domains])
     wanted = wanted / wanted.sum() if wanted.sum() else np.full(len(domains), 1 / len(domains))
     at = domains.index(full) if full in domains else int(wanted.argmax())
-    expected = profiles.agg(F.sum(F.col("n_tokens") * F.get("posterior", F.lit(at)))).first()[0] or 0.0
-    steps = fit_rates(profiles, wanted * expected / wanted[at])
+    tokens = [F.sum(F.col("n_tokens") * F.get("posterior", F.lit(k))) for k in range(len(domains))]
+    available = np.array([x or 0.0 for x in profiles.agg(*tokens).first()])
+    steps = fit_rates(profiles, np.minimum(wanted * available[at] / (wanted[at] or 1.0), available))
 
     rate = F.lit(1.0)
     if steps:
@@ -122,7 +124,7 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, weights: dict[str, float
                 F.lit(0.0), r - sum((F.get("posterior", F.lit(k)) * s[k] for k in range(len(domains))), F.lit(0.0))
             ),
         )
-    near = F.abs(F.col("rate") - F.round("rate")) <= WHOLE_WITHIN
+    near = (F.round("rate") >= 1) & (F.abs(F.col("rate") - F.round("rate")) <= WHOLE_WITHIN)
     draw = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(1_000_000)) / 1_000_000
     copies = F.when(near, F.round("rate")).otherwise(F.floor(F.col("rate") + draw))
     return profiles.withColumn("rate", rate).select(

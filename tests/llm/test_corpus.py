@@ -82,6 +82,8 @@ def test_mix_reaches_the_wanted_shares(spark):
     assert right > 0.95
     share = mix.agg(F.sum(F.col("rate") * F.col("n_tokens") * F.col("posterior")["toxic"]) / F.sum(F.col("rate") * F.col("n_tokens")))
     assert abs(share.first()[0] - 0.1) < 0.01
+    scarce = mix_documents(docs, labelled, {"good": 0.1, "toxic": 0.9}, full="good")
+    assert scarce.agg(F.min("copies"), F.max("copies")).first() == (1, 1)
 
 
 def test_nearest_vectors(spark):
