@@ -57,11 +57,11 @@ def events_by_month(events: DataFrame) -> DataFrame:
 def write_by_month(df: DataFrame, target: str, month_col: str = "event_month") -> str:
     """Write ``df`` partitioned by month, so a reader of one month scans only it.
 
-    Rows are clustered by month inside each task before writing, so a task
-    writes each month's file once; no shuffle concentrates a busy month.
+    Rows are dealt out by month before writing, so a month has few files; a
+    busy month is split over several tasks.
     """
     (
-        df.sortWithinPartitions(month_col)
+        df.hint("rebalance", F.col(month_col))
         .write.mode("errorifexists")
         .partitionBy(month_col)
         .parquet(target)

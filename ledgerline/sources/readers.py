@@ -161,7 +161,8 @@ def load_sources(
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Bulk-load a raw table from comma-separated files with a header line.
 
-    The declared schema is applied (no inference).  Quoted fields may hold
+    The declared schema is applied (no inference); a header that names other
+    columns, or the same in another order, is an error.  Quoted fields may hold
     commas, doubled quotes and line breaks; an empty field is NULL; edge
     spaces of a value are kept.  Because a quoted field may span lines, each
     file is read by one task: deliver a bulk load as many files of moderate
@@ -170,6 +171,7 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     return (
         spark.read.schema(RAW_SCHEMAS[table])
         .option("header", True)
+        .option("enforceSchema", False)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')

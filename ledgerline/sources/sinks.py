@@ -132,7 +132,7 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 def store_failures(violations: DataFrame, target: str) -> str:
     """Store the failing rows of all checks in one table partitioned by rule."""
-    violations.write.mode("errorifexists").partitionBy("rule_name").parquet(target)
+    violations.hint("rebalance", F.col("rule_name")).write.mode("errorifexists").partitionBy("rule_name").parquet(target)
     return target
 
 
