@@ -32,27 +32,27 @@ def email_issue(email: Column, personal_domains=PERSONAL_MAIL_DOMAINS) -> Column
     )
 
 
-def health_status(cfg: RunConfig, overdue_invoices: Column | None = None) -> Column:
+def health_status(cfg: RunConfig, now: Column | None = None) -> Column:
     """The account model's health: churned, at_risk, inactive or healthy.
 
     Reads ``subscription_status``, ``is_past_due``, ``urgent_open_tickets``,
-    ``overdue_invoices`` (or the column given), ``avg_response_hours``,
-    ``open_tickets`` and ``last_active_at``.
+    ``overdue_invoices``, ``avg_response_hours``, ``open_tickets`` and
+    ``last_active_at``.  ``now`` replaces the run time.
     """
     c = F.col
-    overdue = c("overdue_invoices") if overdue_invoices is None else overdue_invoices
+    clock = cfg.as_of if now is None else now
     last = c("last_active_at")
     at_risk = _any(
         [
             c("is_past_due"),
             c("urgent_open_tickets") > 0,
-            overdue > 0,
+            c("overdue_invoices") > 0,
             c("avg_response_hours") > F.lit(float(cfg.at_risk_response_hours)),
             c("open_tickets") > cfg.at_risk_open_tickets,
-            last < days_before(cfg.as_of, cfg.at_risk_days_since_active),
+            last < days_before(clock, cfg.at_risk_days_since_active),
         ]
     )
-    inactive = (last < days_before(cfg.as_of, cfg.inactive_days_threshold)) & c(
+    inactive = (last < days_before(clock, cfg.inactive_days_threshold)) & c(
         "subscription_status"
     ).isin("active", "trialing")
     return (

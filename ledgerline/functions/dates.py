@@ -13,7 +13,9 @@ def ntz(value: dt.datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{value.strftime('%Y-%m-%d %H:%M:%S.%f')}'")
 
 
-def days_before(as_of: dt.datetime, days: int) -> Column:
+def days_before(as_of: dt.datetime | Column, days: int) -> Column:
+    if isinstance(as_of, Column):
+        return as_of - F.make_dt_interval(F.lit(days))
     return ntz(as_of - dt.timedelta(days=days))
 
 

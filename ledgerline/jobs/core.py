@@ -8,20 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.config import RunConfig
 from ledgerline.sources.readers import RawSources
-from ledgerline.sources.sinks import path_fingerprint
-
-# Per session and source folder: the folder's fingerprint, its typed sources
-# and its run time.  A changed folder (new loads) starts a fresh entry.
-_CACHE: dict[tuple[int, str], tuple[tuple, RawSources, dict]] = {}
 
 
 @dataclass
 class Run:
     spark: SparkSession
     sources: RawSources
-    cfg: RunConfig
+    config: RunConfig | None = None
     _latest: dict[str, DataFrame] = field(default_factory=dict)
 
+    @property
+    def cfg(self) -> RunConfig:
+        """The run's configuration.
+
+        Without one, the run time is midnight after the latest product-event
+        load (a nightly run follows the last load).  It is looked up when a
+        job first needs it and then holds for the whole run.
+        """
+        if self.config is None:
+            self.config = RunConfig(as_of=self.sources.run_time_from_loads("product_events"))
+        return self.config
+
     def raw(self, table: str) -> DataFrame:
         return self.sources.table(table)
 
@@ -35,23 +42,5 @@ class Run:
 def open_run(
     spark: SparkSession, source_dir: str, config: RunConfig | None = None
 ) -> Run:
-    """Open a run over the raw tables in ``source_dir``.
-
-    Without a configuration the run time is midnight after the latest
-    product-event load (a nightly run follows the last load); it is resolved
-    once per location and reused, so every job of a run sees one ``as_of``.
-    """
-    # Typed source plans are immutable; jobs of one session share them while
-    # the folder is unchanged.
-    key = (id(spark), source_dir)
-    fingerprint = path_fingerprint(spark, source_dir)
-    cached = _CACHE.get(key)
-    if cached is None or cached[0] != fingerprint:
-        cached = (fingerprint, RawSources(spark, source_dir), {})
-        _CACHE[key] = cached
-    _, sources, memo = cached
-    if config is None:
-        if "as_of" not in memo:
-            memo["as_of"] = sources.run_time_from_loads()
-        config = RunConfig(as_of=memo["as_of"])
-    return Run(spark, sources, config)
+    """Open a run over the raw tables in ``source_dir`` as they are now."""
+    return Run(spark, RawSources(spark, source_dir), config)

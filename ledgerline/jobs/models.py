@@ -16,6 +16,7 @@ from ledgerline.operators import rollups
 from ledgerline.plans import accounts as acc
 from ledgerline.plans import attribution as attr
 from ledgerline.plans import calendar as cal
+from ledgerline.plans import customers
 from ledgerline.plans import revenue as rev
 from ledgerline.plans import usage
 from ledgerline.operators.history import history_from_loads
@@ -194,18 +195,26 @@ def health_history(
     """Change history of each account's health status and MRR over ``days``
     nightly runs ending at the run time.
 
-    Each night's health is the account-health model at that night's time;
-    the nights are computed together in one pass and replayed as loads into
-    a change history keyed by account.
+    Each night's health is the account-health model at that night's time, over
+    the rows loaded before it; the nights are computed together and replayed
+    as loads into a change history keyed by account.
     """
     run = open_run(spark, source_dir, config)
     nights = usage.daily_run_times(run.cfg.as_of, days)
-    loads = acc.health_over_nights(
-        build_base(run), run.latest("invoices"), run.latest("product_users"), run.cfg, nights
-    )
+    tables = ("accounts", "subscriptions", "product_companies", "tickets", "invoices", "product_users")
+    loads = acc.health_over_nights({t: run.raw(t) for t in tables}, run.cfg, nights)
     return history_from_loads(loads, "account_id", ["health_status", "mrr"])
 
 
+def health_state_tenure(
+    spark: SparkSession, source_dir: str, days: int = 7, config: RunConfig | None = None
+) -> DataFrame:
+    """Stays in each health state over ``days`` nightly runs: their number,
+    length, MRR and the state that follows."""
+    run = open_run(spark, source_dir, config)
+    return acc.health_state_tenure(health_history(spark, source_dir, days, run.cfg), run.cfg)
+
+
 # --- attribution and funnel -------------------------------------------------
 
 
@@ -297,6 +306,37 @@ def mrr_bridge(
     return rev.mrr_bridge(run.latest("subscriptions"), start, run.cfg.as_of)
 
 
+def monthly_churn(spark: SparkSession, source_dir: str, config: RunConfig | None = None) -> DataFrame:
+    """Monthly churn rate of accounts and an MRR waterfall that balances."""
+    run = open_run(spark, source_dir, config)
+    return rev.monthly_churn(run.latest("subscriptions"), run.cfg)
+
+
+def account_billing_status(
+    spark: SparkSession, source_dir: str, config: RunConfig | None = None
+) -> DataFrame:
+    """Per account: money invoiced, received, outstanding, overdue and taken twice."""
+    run = open_run(spark, source_dir, config)
+    return customers.account_billing_status(
+        run.latest("accounts"), run.latest("invoices"), run.latest("payments"), run.cfg
+    )
+
+
+def weekly_account_report(
+    spark: SparkSession, source_dir: str, config: RunConfig | None = None
+) -> DataFrame:
+    """Per account and week: MRR, payments, product use and support tickets."""
+    run = open_run(spark, source_dir, config)
+    return customers.weekly_account_report(
+        run.latest("subscriptions"),
+        run.latest("payments"),
+        run.latest("product_events"),
+        run.latest("product_users"),
+        run.latest("tickets"),
+        run.cfg,
+    )
+
+
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly account retention by sign-up cohort."""
     run = open_run(spark, source_dir)
@@ -317,6 +357,12 @@ def daily_account_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     return usage.daily_account_usage(run.latest("product_events"), run.latest("product_users"))
 
 
+def session_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per account and month: product sessions, users and mean session length."""
+    run = open_run(spark, source_dir)
+    return usage.session_frequency(run.latest("product_events"), run.latest("product_users"))
+
+
 def approx_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per account and month: approximate distinct users with events, exact events."""
     run = open_run(spark, source_dir)

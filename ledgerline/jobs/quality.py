@@ -3,6 +3,7 @@ and the full test run."""
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from ledgerline.plans.quality_run import (
     run_quality_tests,
 )
 from ledgerline.plans.revenue import monthly_waterfall
+from ledgerline.sources.readers import EmptySourceError
 from ledgerline.sources.schemas import CORE_TABLES
 
 c = F.col
@@ -118,9 +120,17 @@ def duplicate_records_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_freshness_check(
     spark: SparkSession, source_dir: str, config: RunConfig | None = None
 ) -> DataFrame:
-    """Age of each raw table's latest load against its warn and error limits."""
+    """Age of each raw table's latest load against its warn and error limits.
+
+    By default ages count to midnight after the latest load of any table, so a
+    table that stopped loading shows, whichever it is.
+    """
     run = open_run(spark, source_dir, config)
-    return q.source_freshness({t: run.raw(t) for t in CORE_TABLES}, run.cfg.as_of)
+    try:
+        as_of = config.as_of if config else run.sources.run_time_from_loads(*CORE_TABLES)
+    except EmptySourceError:
+        as_of = dt.datetime(1970, 1, 1)  # no table has an age
+    return q.source_freshness({t: run.raw(t) for t in CORE_TABLES}, as_of)
 
 
 def quality_test_run(

@@ -253,9 +253,9 @@ def clean_invoices(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
-def clean_payments(raw: DataFrame) -> DataFrame:
-    """Payments with ``payment_row_num`` per (invoice, amount, raw status), earliest first."""
-    base = raw.select(
+def payment_columns(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Cleaned payment columns without the repeat rank; keeps ``_raw_status``."""
+    return raw.select(
         "id",
         "invoice_id",
         "account_id",
@@ -265,8 +265,13 @@ def clean_payments(raw: DataFrame) -> DataFrame:
         "paid_at",
         (c("status") == "failed").alias("is_failed"),
         c("status").alias("_raw_status"),
-        *_load_order(raw),
+        *keep,
     )
+
+
+def clean_payments(raw: DataFrame) -> DataFrame:
+    """Payments with ``payment_row_num`` per (invoice, amount, raw status), earliest first."""
+    base = payment_columns(raw, keep=_load_order(raw))
     order = _with_load_tiebreak([c("paid_at").asc_nulls_last(), c("id").asc()], raw, False)
     return row_number_within(
         base, ["invoice_id", "amount", "_raw_status"], order, "payment_row_num"

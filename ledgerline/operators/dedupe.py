@@ -2,37 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def tie_order(df: DataFrame, key: str, loaded_at: str) -> list:
+def tie_order(df: DataFrame, key: str, loaded_at: str, columns: Sequence[str] | None = None) -> list:
     """A fixed order among rows of one key and one load time.
 
     Such rows count as one delivery; when their contents differ, the row
     with the greatest values (column by column, NULL last) is the one kept,
-    so every run and every plan picks the same row.
+    so every run and every plan picks the same row.  ``columns`` limits the
+    comparison to some columns.
     """
-    return [F.col(x).desc_nulls_last() for x in df.columns if x not in (key, loaded_at)]
+    compared = df.columns if columns is None else columns
+    return [F.col(x).desc_nulls_last() for x in compared if x not in (key, loaded_at)]
 
 
 def latest_version(
-    df: DataFrame, key: str = "id", loaded_at: str = "_loaded_at", tie_break: bool = False
+    df: DataFrame, key: str = "id", loaded_at: str = "_loaded_at", ties: Sequence[str] | None = None
 ) -> DataFrame:
     """Keep one row per ``key``: the one with the greatest ``loaded_at``.
 
     Rows of one key that tie on the load time are re-deliveries of one record
-    and count as one.  The order names no other column on purpose: columns a
-    consumer does not use are then pruned from the scan (a wide JSON payload
-    is never read for a count), at the price that re-deliveries which tie on
-    the load time yet differ in content are not told apart.  Use
-    ``tie_break=True`` to pick among them by :func:`tie_order`.
+    and count as one; where their contents differ, :func:`tie_order` picks
+    the same one in every run.  ``ties`` names the columns it compares (all by
+    default).  Columns left out of it can be pruned from the scan: a wide JSON
+    payload is then never read for a count.
     ``row_number() = 1`` lets Spark cut every group to one row on the map
     side before the shuffle (a partial window group limit), so re-delivered
     rows are not shipped twice.
     """
-    ties = tie_order(df, key, loaded_at) if tie_break else []
-    w = Window.partitionBy(key).orderBy(F.col(loaded_at).desc_nulls_last(), *ties)
+    w = Window.partitionBy(key).orderBy(
+        F.col(loaded_at).desc_nulls_last(), *tie_order(df, key, loaded_at, ties)
+    )
     return (
         df.withColumn("_version_rank", F.row_number().over(w))
         .where(F.col("_version_rank") == 1)

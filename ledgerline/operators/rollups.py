@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.config import RunConfig
@@ -52,9 +52,10 @@ def ticket_rollup(tickets: DataFrame) -> DataFrame:
     )
 
 
-def invoice_rollup(invoices: DataFrame, as_of: dt.datetime) -> DataFrame:
+def invoice_rollup(invoices: DataFrame, as_of: dt.datetime | Column) -> DataFrame:
     """Per account: overdue (raw status exactly 'open', due before today) and zero-amount invoices."""
-    overdue = (c("status") == "open") & (c("due_date") < F.lit(as_of.date()))
+    today = F.to_date(as_of) if isinstance(as_of, Column) else F.lit(as_of.date())
+    overdue = (c("status") == "open") & (c("due_date") < today)
     return (
         invoices.where(c("account_id").isNotNull())
         .groupBy("account_id")

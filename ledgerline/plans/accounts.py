@@ -8,7 +8,9 @@ hash partitioning on that key through the whole chain.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.config import RunConfig
@@ -25,6 +27,7 @@ from ledgerline.operators.rollups import (
     ticket_rollup,
     user_rollup,
 )
+from ledgerline.sources.readers import PAYLOAD_COLUMNS
 
 c = F.col
 
@@ -77,8 +80,12 @@ def account_base(
     tickets: DataFrame,
     invoices: DataFrame,
     cfg: RunConfig,
+    now: Column | None = None,
 ) -> DataFrame:
-    """Per account: identity, current subscription, seats, support and invoice signals."""
+    """Per account: identity, current subscription, seats, support and invoice signals.
+
+    ``now`` replaces the run time; it may read the account's id.
+    """
     acc = accounts.select(
         c("id").alias("account_id"),
         strip_spaces("name").alias("account_name"),
@@ -94,7 +101,7 @@ def account_base(
     sub = account_subscription(subs, cfg.subscription_policy)
     seats = account_seats(companies)
     tix = ticket_rollup(tickets).withColumnRenamed("account_id", "_t_account_id")
-    inv = invoice_rollup(invoices, cfg.as_of).withColumnRenamed("account_id", "_i_account_id")
+    inv = invoice_rollup(invoices, cfg.as_of if now is None else now).withColumnRenamed("account_id", "_i_account_id")
     joined = (
         acc.join(sub, acc.account_id == sub._sub_account_id, "left")
         .join(seats, c("account_id") == c("_seat_account_id"), "left")
@@ -347,49 +354,73 @@ def health_disagreements(health: DataFrame, red_flags: DataFrame) -> DataFrame:
     )
 
 
-def health_over_nights(
-    base: DataFrame, invoices: DataFrame, users: DataFrame, cfg: RunConfig, nights: list
-) -> DataFrame:
-    """Health status and MRR of every account as each nightly run saw it.
+def as_each_night_found(rows: DataFrame, nights: list, account: str = "account_id") -> DataFrame:
+    """The latest version of every record loaded before each night.
 
-    Of the status's inputs only overdue invoices and the idle cut-offs depend
-    on the run time.  Overdue counts for all nights come from one aggregate
-    (one column per night) and the cut-offs are literals, so the inputs are
-    read and shuffled once however many nights there are; each account then
-    expands to one row per night.  Columns: account_id, account_name,
-    health_status, mrr, ``_loaded_at`` (the night).
+    One pass finds how long each version was the latest one; it then stands
+    once for every night in that time.  ``account`` becomes a struct of the
+    night and the account, so the account models keep the nights apart.
     """
-    overdue = (
-        invoices.where(c("account_id").isNotNull())
-        .groupBy(c("account_id").alias("_i_account_id"))
-        .agg(
-            *[
-                F.count_if((c("status") == "open") & (c("due_date") < F.lit(t.date()))).alias(f"_od{i}")
-                for i, t in enumerate(nights)
-            ]
-        )
+    ties = [c(x).asc_nulls_first() for x in rows.columns if x not in ("id", "_loaded_at", *PAYLOAD_COLUMNS)]
+    versions = Window.partitionBy("id").orderBy(c("_loaded_at").asc(), *ties)
+    current = F.filter(
+        F.array(*map(ntz, nights)),
+        lambda t: (c("_loaded_at") < t) & (c("_replaced").isNull() | (c("_replaced") >= t)),
     )
-    ur = user_rollup(users).select(c("account_id").alias("_u_account_id"), "last_active_at")
-    joined = (
-        base.drop("overdue_invoices")
-        .join(overdue, c("account_id") == c("_i_account_id"), "left")
-        .join(ur, c("account_id") == c("_u_account_id"), "left")
+    return (
+        rows.withColumn("_replaced", F.lead("_loaded_at").over(versions))
+        .withColumn("night", F.explode(current))
+        .withColumn(account, F.when(c(account).isNotNull(), F.struct("night", c(account).alias("id"))))
     )
-    per_night = F.array(
-        *[
-            F.struct(
-                ntz(t).alias("_loaded_at"),
-                health_status(
-                    cfg.with_as_of(t), F.coalesce(c(f"_od{i}"), F.lit(0))
-                ).alias("health_status"),
-            )
-            for i, t in enumerate(nights)
-        ]
+
+
+def health_over_nights(raw: Mapping[str, DataFrame], cfg: RunConfig, nights: list) -> DataFrame:
+    """Health status and MRR of every account as each nightly run saw it.
+
+    Each night sees only the rows loaded before it.  Columns: account_id,
+    account_name, health_status, mrr, ``_loaded_at`` (the night).
+    """
+    accounts = as_each_night_found(raw["accounts"], nights, "id")
+    subs, companies, tickets, invoices, users = (
+        as_each_night_found(raw[t], nights)
+        for t in ("subscriptions", "product_companies", "tickets", "invoices", "product_users")
     )
-    return joined.select("account_id", "account_name", "mrr", F.explode(per_night).alias("_n")).select(
-        "account_id",
+    night = c("account_id.night")
+    base = account_base(accounts, subs, companies, tickets, invoices, cfg, night)
+    seen = user_rollup(users).select(c("account_id").alias("_u_account_id"), "last_active_at")
+    return base.join(seen, c("account_id") == c("_u_account_id"), "left").select(
+        c("account_id.id").alias("account_id"),
         "account_name",
-        c("_n.health_status").alias("health_status"),
+        health_status(cfg, night).alias("health_status"),
         "mrr",
-        c("_n._loaded_at").alias("_loaded_at"),
+        night.alias("_loaded_at"),
+    )
+
+
+def health_state_tenure(history: DataFrame, cfg: RunConfig) -> DataFrame:
+    """How long accounts stay in a health state, where they go next and with how much MRR.
+
+    ``history`` holds versions of health status and MRR per account.  Versions
+    in a row with one status are one stay; a stay that still lasts is measured
+    to the run time and has no next status.
+    """
+    in_time = Window.partitionBy("account_id").orderBy("valid_from")
+    moved = ~c("health_status").eqNullSafe(F.lag("health_status").over(in_time))
+    stays = (
+        history.withColumn("_moved", moved.cast("int"))
+        .withColumn("_stay", F.sum("_moved").over(in_time))
+        .groupBy("account_id", "_stay")
+        .agg(
+            F.min("valid_from").alias("_from"),
+            F.max_by(F.struct("health_status", "valid_to", "mrr"), "valid_from").alias("_last"),
+        )
+        .withColumn("to_status", F.lead("_last.health_status").over(Window.partitionBy("account_id").orderBy("_stay")))
+    )
+    end = F.coalesce(c("_last.valid_to"), ntz(cfg.as_of))
+    days = F.timestamp_diff("MICROSECOND", c("_from"), end) / F.lit(86_400_000_000.0)
+    return stays.groupBy(c("_last.health_status").alias("from_status"), "to_status").agg(
+        F.count(F.lit(1)).alias("stays"),
+        F.count_distinct("account_id").alias("accounts"),
+        F.avg(days).alias("avg_days"),
+        F.coalesce(F.sum("_last.mrr"), F.lit(0)).cast("decimal(18,2)").alias("mrr"),
     )

@@ -203,6 +203,28 @@ def _staging_rules(rs: RuleSet, run) -> None:
                     st["product_users"], "id", "id", w)
 
 
+def _optional_staging_rules(rs: RuleSet, run) -> None:
+    """Rules of the tables that not every deployment lands."""
+    w = "warn"
+    if run.sources.has("activities"):
+        activities = cleaning.clean_activities(run.raw("activities"))
+        rs.key("staging", "activities", activities, "id", w)
+        rs.accepted("staging", "activities", activities, "type",
+                    ["call", "email", "meeting", "demo", "note"], "id", w)
+    if run.sources.has("payments"):
+        payments = cleaning.payment_columns(run.raw("payments"))
+        rs.key("staging", "payments", payments, "id", w)
+        rs.not_null("staging", "payments", payments, "invoice_id", "id", w)
+        rs.not_null("staging", "payments", payments, "account_id", "id", w)
+        rs.accepted("staging", "payments", payments, "status", ["succeeded", "failed", "refunded"], "id", w)
+    if run.sources.has("ticket_comments"):
+        comments = cleaning.clean_ticket_comments(run.raw("ticket_comments"))
+        rs.key("staging", "ticket_comments", comments, "id", w)
+        rs.not_null("staging", "ticket_comments", comments, "ticket_id", "id", w)
+        rs.relationship("staging", "ticket_comments", comments, "ticket_id", run.raw("tickets"), "id", "id", w)
+        rs.accepted("staging", "ticket_comments", comments, "author_type", ["agent", "customer"], "id", w)
+
+
 def _model_rules(rs: RuleSet, run, models: dict[str, DataFrame]) -> None:
     e, w = "error", "warn"
     base, health, attrib = models["account_base"], models["account_health"], models["contact_attribution"]
@@ -246,6 +268,8 @@ def _model_rules(rs: RuleSet, run, models: dict[str, DataFrame]) -> None:
     rs.accepted("marts", "lead_funnel", funnel, "funnel_stage",
                 ["lead", "mql", "sql", "in_pipeline", "won", "lost"], "lead_id", e)
 
+    rs.key("marts", "calendar", models["calendar"], "date_day", e)
+
     cfg = run.cfg
     rs.assertion("assert_mrr_positive_and_arr_consistent", "account_dimension",
                  q.check_mrr_arr(dim, cfg), c("account_id"), c("failure_reason"))
@@ -288,8 +312,10 @@ def run_quality_tests(run, target: str | None = None) -> DataFrame:
     models["revenue_movements"] = m.build_revenue(run, models["account_dimension"]).checkpoint(
         eager=True
     )
+    models["calendar"] = m.build_calendar(run)
     rs = RuleSet()
     _staging_rules(rs, run)
+    _optional_staging_rules(rs, run)
     _model_rules(rs, run, models)
 
     failures = rs.all_failures()

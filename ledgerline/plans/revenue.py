@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.config import RunConfig
@@ -175,6 +175,11 @@ def mrr_bridge(subs: DataFrame, prior: dt.datetime, current: dt.datetime) -> Dat
             F.max(at_current.cast("int")).alias("_ran_current"),
         )
     )
+    return _with_movement(per_account).drop("_ran_prior", "_ran_current")
+
+
+def _with_movement(per_account: DataFrame) -> DataFrame:
+    """Add the signed change in MRR and its movement."""
     change = (c("current_mrr") - c("prior_mrr")).cast(MONEY)
     movement = (
         F.when(c("_ran_prior") == 0, F.lit("new"))
@@ -183,8 +188,78 @@ def mrr_bridge(subs: DataFrame, prior: dt.datetime, current: dt.datetime) -> Dat
         .when(change < 0, F.lit("contraction"))
         .otherwise(F.lit("none"))
     )
-    return per_account.select(
-        "account_id", "prior_mrr", "current_mrr", change.alias("mrr_change"), movement.alias("movement")
+    return per_account.withColumn("mrr_change", change).withColumn("movement", movement)
+
+
+def mrr_at_starts(subs: DataFrame, unit: str, last: dt.date) -> DataFrame:
+    """MRR of each account at every start of a ``unit`` (week or month) up to ``last``.
+
+    One row per account and start at which a consistent subscription runs:
+    account_id, start_date, mrr.  Each subscription expands only over the
+    starts it runs through.
+    """
+    step = F.expr(f"INTERVAL 1 {unit}")
+
+    def start_of(time: Column) -> Column:
+        return F.trunc(F.to_date(time), unit)
+
+    started, cancelled = start_of(c("started_at")), start_of(c("cancelled_at"))
+    first = F.when(started.cast("timestamp_ntz") == c("started_at"), started).otherwise(started + step)
+    final = F.when(cancelled.cast("timestamp_ntz") == c("cancelled_at"), cancelled - step).otherwise(cancelled)
+    return (
+        consistent_subscriptions(subs)
+        .where(c("account_id").isNotNull())
+        .select(
+            "account_id",
+            "mrr",
+            first.cast("date").alias("_first"),
+            F.least(final.cast("date"), F.lit(last)).alias("_final"),
+        )
+        .select("account_id", "mrr", F.explode(F.when(c("_first") <= c("_final"), F.sequence("_first", "_final", step))).alias("start_date"))
+        .groupBy("account_id", "start_date")
+        .agg(F.sum(F.coalesce(c("mrr"), F.lit(0))).cast(MONEY).alias("mrr"))
+    )
+
+
+def monthly_churn(subs: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Account churn and a balanced MRR waterfall for every complete month.
+
+    Each month compares the accounts running at its first instant with those
+    running at the next month's, as :func:`mrr_bridge` does, so a month ends
+    with the MRR that the next one starts with.
+    """
+    end = cfg.today.replace(day=1)
+    at = mrr_at_starts(subs, "month", end)
+    none = F.lit(0).cast(MONEY)
+    opening = at.where(c("start_date") < F.lit(end)).select(
+        "account_id", c("start_date").alias("month"), c("mrr").alias("prior_mrr"), none.alias("current_mrr"),
+        F.lit(1).alias("_ran_prior"), F.lit(0).alias("_ran_current"),
+    )
+    closing = at.select(
+        "account_id", F.add_months("start_date", -1).alias("month"), none.alias("prior_mrr"),
+        c("mrr").alias("current_mrr"), F.lit(0).alias("_ran_prior"), F.lit(1).alias("_ran_current"),
+    )
+    both = opening.unionByName(closing).groupBy("account_id", "month").agg(
+        *(F.sum(x).cast(MONEY).alias(x) for x in ("prior_mrr", "current_mrr")),
+        *(F.max(x).alias(x) for x in ("_ran_prior", "_ran_current")),
+    )
+
+    def moved(kind: str, sign: int) -> Column:
+        change = F.sum(F.when(c("movement") == kind, c("mrr_change") * sign).otherwise(0))
+        return change.cast(MONEY).alias(f"{kind}_mrr")
+
+    churned = F.count_if(c("movement") == "churned")
+    running = F.sum("_ran_prior")
+    return _with_movement(both).groupBy("month").agg(
+        running.alias("accounts_at_start"),
+        churned.alias("churned_accounts"),
+        F.try_divide(churned.cast("double"), running.cast("double")).alias("churn_rate"),
+        F.sum("prior_mrr").cast(MONEY).alias("mrr_at_start"),
+        moved("new", 1),
+        moved("expansion", 1),
+        moved("contraction", -1),
+        moved("churned", -1),
+        F.sum("current_mrr").cast(MONEY).alias("mrr_at_end"),
     )
 
 

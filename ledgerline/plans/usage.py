@@ -255,6 +255,43 @@ def resolve_lead_accounts(
     )
 
 
+def session_frequency(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Per account and month: product sessions, their users and mean length.
+
+    A session is a run of one user's events with pauses of 30 minutes at most;
+    it counts in the month of its first event.  Events of one half hour always
+    share a session, so they become one row before the shuffle: a user that
+    sends a tenth of all events leaves at most 48 rows a day.
+    """
+    at = c("occurred_at")
+    spells = (
+        events.where(c("user_id").isNotNull() & at.isNotNull())
+        .groupBy("user_id", F.to_date(at).alias("_day"), F.hour(at).alias("_hour"), (F.minute(at) >= 30).alias("_half"))
+        .agg(F.min(at).alias("_first"), F.max(at).alias("_last"))
+    )
+    in_time = Window.partitionBy("user_id").orderBy("_first")
+    pause = F.timestamp_diff("MICROSECOND", F.lag("_last").over(in_time), c("_first"))
+    per_user = (
+        spells.withColumn("_new", F.coalesce((pause > 30 * 60_000_000).cast("int"), F.lit(1)))
+        .withColumn("_session", F.sum("_new").over(in_time))
+        .groupBy("user_id", "_session")
+        .agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+        .groupBy("user_id", month_start(c("_first")).alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("_sessions"),
+            F.sum(F.timestamp_diff("MICROSECOND", c("_first"), c("_last"))).alias("_micros"),
+        )
+    )
+    owners = users.where(c("account_id").isNotNull()).select(c("id").alias("user_id"), "account_id")
+    sessions, n_users = F.sum("_sessions"), F.count(F.lit(1))
+    return per_user.join(owners, "user_id").groupBy("account_id", "month").agg(
+        sessions.alias("sessions"),
+        n_users.alias("users"),
+        (sessions.cast("double") / n_users).alias("sessions_per_user"),
+        (F.sum("_micros").cast("double") / sessions / 60_000_000.0).alias("avg_minutes"),
+    )
+
+
 def payment_failure_rate(payments: DataFrame) -> DataFrame:
     """Per account, the failed share of its payments (``payment_row_num = 1`` only)."""
     return (

@@ -2,10 +2,10 @@
 
 ``RawSources`` exposes the raw tables of one location by name, each read with
 its declared schema and cast once at load.  A declared column missing from a
-source is an error; extra source columns are ignored.  A value that cannot be
-held in its declared type makes its row a rejected row: it is kept out of the
-typed table and can be read from :meth:`RawSources.rejected` (the dead-letter
-rows of that table).
+source is an error; extra source columns are ignored.  A value that its
+declared type cannot hold unchanged makes its row a rejected row: it is kept
+out of the typed table and can be read, as delivered, from
+:meth:`RawSources.rejected` (the dead-letter rows of that table).
 """
 
 from __future__ import annotations
@@ -13,46 +13,66 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.sources.schemas import CORE_TABLES, RAW_SCHEMAS
+from ledgerline.sources.sinks import path_exists
 
-_REJECT_FLAG = "_rejected"
+# Names of the columns whose delivered value does not fit.
+_REJECT_FLAG = "_rejected_columns"
+
+# Long or free text that the models never read; it breaks no ties between versions.
+PAYLOAD_COLUMNS = ("properties", "event_name", "subject", "body")
 
 
 class MissingColumnError(ValueError):
     """A declared column is absent from a source."""
 
 
-def _conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
-    """Select the declared columns, casting where the source type differs.
+class EmptySourceError(ValueError):
+    """The tables that tell the time of a run hold no rows."""
+
+
+def _changed_by_cast(src: Column, src_type: T.DataType, target: T.DataType) -> Column:
+    """Whether a cast loses a value or part of it, such as 1.5 to 1."""
+    cast = src.try_cast(target)
+    lost = cast.isNull()
+    if not isinstance(src_type, T.StringType):
+        lost = lost | ~cast.try_cast(src_type).eqNullSafe(src)
+    elif isinstance(target, T.DecimalType):
+        exact = src.try_cast(T.DecimalType(38, 18))
+        lost = lost | (exact != cast)
+    elif isinstance(target, T.DateType):
+        lost = lost | (src.try_cast(T.TimestampNTZType()) != cast.cast(T.TimestampNTZType()))
+    return src.isNotNull() & F.coalesce(lost, F.lit(False))
+
+
+def _conform(df: DataFrame, schema: T.StructType, table: str) -> tuple[list[Column], Column]:
+    """The declared columns, cast where the source type differs, and the names
+    of the columns whose value does not fit (an array, empty for a good row).
 
-    Adds the Boolean column ``_rejected``: true when a non-NULL source value
-    became NULL in the cast.  Columns already of the declared type are passed
-    through untouched, so a well-typed Parquet source costs nothing extra.
+    Columns already of the declared type are passed through untouched, so a
+    well-typed Parquet source costs nothing extra.
     """
     source_types = {f.name.lower(): (f.name, f.dataType) for f in df.schema.fields}
     missing = [f.name for f in schema.fields if f.name.lower() not in source_types]
     if missing:
         raise MissingColumnError(f"{table}: declared columns missing from source: {missing}")
     cols: list[Column] = []
-    lost: list[Column] = []
+    unfit: list[Column] = []
     for f in schema.fields:
         src_name, src_type = source_types[f.name.lower()]
         src = F.col(f"`{src_name}`")
         if src_type == f.dataType:
             cols.append(src.alias(f.name))
         else:
-            cast = src.try_cast(f.dataType)
-            cols.append(cast.alias(f.name))
-            lost.append(src.isNotNull() & cast.isNull())
-    rejected = F.lit(False)
-    for cond in lost:
-        rejected = rejected | cond
-    return df.select(*cols, rejected.alias(_REJECT_FLAG))
+            cols.append(src.try_cast(f.dataType).alias(f.name))
+            unfit.append(F.when(_changed_by_cast(src, src_type, f.dataType), F.lit(f.name)))
+    return cols, F.array_compact(F.array(*unfit)) if unfit else F.array().cast("array<string>")
 
 
 class RawSources:
@@ -73,16 +93,22 @@ class RawSources:
         self.location = location
         self.fmt = fmt
         self.tables = tuple(tables)
-        self._typed: dict[str, DataFrame] = {}
-        self._rows: dict[str, int] = {}
+        self._raw: dict[str, DataFrame] = {}
 
     def path(self, table: str) -> str:
         if isinstance(self.location, Mapping):
             return self.location[table]
         return os.path.join(self.location, f"{table}.{self.fmt}")
 
-    def _conformed(self, table: str) -> DataFrame:
-        if table not in self._typed:
+    def has(self, table: str) -> bool:
+        """Whether the location holds this table."""
+        if isinstance(self.location, Mapping) and table not in self.location:
+            return False
+        return path_exists(self.spark, self.path(table))
+
+    def delivered(self, table: str) -> DataFrame:
+        """Rows of a raw table as the source holds them, before any cast."""
+        if table not in self._raw:
             reader = self.spark.read.format(self.fmt)
             if self.fmt == "csv":
                 # Read text as delivered; the declared types are applied by name below.
@@ -93,41 +119,42 @@ class RawSources:
                     .option("ignoreLeadingWhiteSpace", False)
                     .option("ignoreTrailingWhiteSpace", False)
                 )
-            raw = reader.load(self.path(table))
-            self._typed[table] = _conform(raw, RAW_SCHEMAS[table], table)
-        return self._typed[table]
+            self._raw[table] = reader.load(self.path(table))
+        return self._raw[table]
 
     def table(self, table: str) -> DataFrame:
         """Typed rows of a raw table, repeats included, rejected rows left out."""
-        df = self._conformed(table)
-        return df.where(~F.col(_REJECT_FLAG)).drop(_REJECT_FLAG)
-
-    def row_count(self, table: str) -> int:
-        """Rows of a raw table, counted once (a scan that reads no columns)."""
-        if table not in self._rows:
-            self._rows[table] = self.table(table).count()
-        return self._rows[table]
+        df = self.delivered(table)
+        columns, unfit = _conform(df, RAW_SCHEMAS[table], table)
+        return df.where(F.size(unfit) == 0).select(*columns)
 
     def rejected(self, table: str) -> DataFrame:
-        """Rows of a raw table holding a value that does not fit its declared type."""
-        df = self._conformed(table)
-        return df.where(F.col(_REJECT_FLAG)).drop(_REJECT_FLAG)
+        """Rows of a raw table holding a value that does not fit its declared type.
+
+        Every source column keeps its delivered value and type, so a row can
+        be repaired; ``_rejected_columns`` names the columns at fault.
+        """
+        df = self.delivered(table)
+        _, unfit = _conform(df, RAW_SCHEMAS[table], table)
+        return df.withColumn(_REJECT_FLAG, unfit).where(F.size(_REJECT_FLAG) > 0)
 
     def latest(self, table: str) -> DataFrame:
         """The latest-loaded version of every id of a raw table."""
         from ledgerline.operators.dedupe import latest_version
 
-        return latest_version(self.table(table))
+        rows = self.table(table)
+        return latest_version(rows, ties=[x for x in rows.columns if x not in PAYLOAD_COLUMNS])
 
     def load_report(self) -> DataFrame:
         """One row per table: rows read and rows rejected by the declared schema."""
         parts = []
         for name in self.tables:
-            df = self._conformed(name)
+            df = self.delivered(name)
+            _, unfit = _conform(df, RAW_SCHEMAS[name], name)
             parts.append(
                 df.agg(
                     F.count(F.lit(1)).alias("rows_read"),
-                    F.count_if(F.col(_REJECT_FLAG)).alias("rows_rejected"),
+                    F.count_if(F.size(unfit) > 0).alias("rows_rejected"),
                 ).select(
                     F.lit(name).alias("table_name"),
                     F.col("rows_read").cast("bigint"),
@@ -139,15 +166,15 @@ class RawSources:
             out = out.unionByName(p)
         return out
 
-    def run_time_from_loads(self, table: str = "product_events") -> dt.datetime:
-        """Midnight after the latest load of ``table``: the time a nightly run follows.
+    def run_time_from_loads(self, *tables: str) -> dt.datetime:
+        """Midnight after the latest load of ``tables``: the time a nightly run follows.
 
-        Reads one column of the table and returns one scalar to the driver.
+        Reads one column of each table and returns one scalar to the driver.
         """
-        row = self.table(table).agg(F.max("_loaded_at").alias("m")).first()
-        latest = row["m"] if row else None
+        loads = reduce(DataFrame.unionByName, [self.table(t).select("_loaded_at") for t in tables])
+        latest = loads.agg(F.max("_loaded_at")).first()[0]
         if latest is None:
-            raise ValueError(f"{table} is empty: cannot derive the run time")
+            raise EmptySourceError(f"no rows in {', '.join(tables)}: cannot derive the run time")
         return dt.datetime.combine(latest.date() + dt.timedelta(days=1), dt.time())
 
 
@@ -268,4 +295,5 @@ def read_jdbc(
         .option("pushDownPredicate", "true")
         .load()
     )
-    return _conform(raw, RAW_SCHEMAS[table], table).drop(_REJECT_FLAG)
+    columns, _ = _conform(raw, RAW_SCHEMAS[table], table)
+    return raw.select(*columns)

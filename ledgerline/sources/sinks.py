@@ -42,22 +42,6 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
-def path_fingerprint(spark: SparkSession, path: str) -> tuple:
-    """Names, sizes and modification times of the entries directly under ``path``.
-
-    Changes when a table under it is rewritten or files are added.
-    """
-    fs, hpath, _ = _hadoop_fs(spark, path)
-    if not fs.exists(hpath):
-        return ()
-    return tuple(
-        sorted(
-            (st.getPath().getName(), int(st.getLen()), int(st.getModificationTime()))
-            for st in fs.listStatus(hpath)
-        )
-    )
-
-
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for intermediate data.
 
@@ -124,6 +108,25 @@ def read_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
+def start_version(root: str) -> str:
+    """A folder for the next version of a set of tables; unread until committed."""
+    return f"{root}/{_new_version_name()}"
+
+
+def commit_version(spark: SparkSession, version: str) -> None:
+    """Make all tables of a version current at once, after the last one is written."""
+    fs, done, _ = _hadoop_fs(spark, f"{version}/_SUCCESS")
+    fs.create(done, False).close()
+
+
+def read_from_set(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One table of the current version of a set."""
+    version = current_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no committed version under {root}")
+    return spark.read.parquet(f"{version}/{name}")
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Make a staging or intermediate result queryable by name without storing it."""
     df.createOrReplaceTempView(name)

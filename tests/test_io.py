@@ -142,21 +142,47 @@ def test_streamed_usage_follows_a_corrected_event_to_another_day(spark):
     assert after == {(dt.date(2024, 1, 2), 1), (dt.date(2023, 12, 30), 1)}
 
 
-def test_a_changed_source_folder_starts_a_fresh_run(spark, data_dir):
-    import shutil
+def test_new_files_deep_in_a_table_are_read(spark):
+    from ledgerline.jobs.staging import clean_accounts
+
+    root = scratch()
+    # Only accounts: cleaning them needs no other table.
+    raw(spark, "accounts", [{"id": 1}]).write.parquet(f"{root}/accounts.parquet/day=1")
+    assert clean_accounts(spark, root).count() == 1
+    raw(spark, "accounts", [{"id": 2}]).write.parquet(f"{root}/accounts.parquet/day=2")
+    assert clean_accounts(spark, root).count() == 2
 
-    from ledgerline.jobs.core import open_run
 
+def test_rejected_rows_keep_their_delivered_values(spark):
     root = scratch()
-    src = os.path.join(data_dir, "sf0.001")
-    for name in os.listdir(src):
-        if name in ("accounts.parquet", "product_events.parquet"):
-            shutil.copy(os.path.join(src, name), os.path.join(root, name))
-    first = open_run(spark, root)
-    assert open_run(spark, root).sources is first.sources
-    # A new load lands in the folder (a copy of the accounts, made for the test).
-    shutil.copy(os.path.join(src, "accounts.parquet"), os.path.join(root, "accounts_more.parquet"))
-    assert open_run(spark, root).sources is not first.sources
+    rows = raw(spark, "product_companies", [{"id": i} for i in range(4)]).drop("seat_count")
+    seats = F.when(F.col("id") == 1, 1.5).when(F.col("id") == 2, 1e12).when(F.col("id") == 3, 3.0)
+    rows.withColumn("seat_count", seats).write.parquet(f"{root}/product_companies.parquet")
+    src = RawSources(spark, root, tables=["product_companies"])
+    bad = {r.id: (r.seat_count, r._rejected_columns) for r in src.rejected("product_companies").collect()}
+    assert bad == {1: (1.5, ["seat_count"]), 2: (1e12, ["seat_count"])}
+    assert {r.id: r.seat_count for r in src.table("product_companies").collect()} == {0: None, 3: 3}
+
+
+def test_marts_change_together_and_are_read_by_name(spark, data_dir, monkeypatch):
+    from ledgerline.jobs import storage
+    from ledgerline.sources.sinks import current_version, query_marts
+
+    sf, root = os.path.join(data_dir, "sf0.001"), scratch()
+    catalog = storage.mart_catalog(spark, sf, root).collect()
+    assert {r.mart for r in catalog} == set(storage.MARTS)
+    ids = next(r for r in catalog if (r.mart, r.column_name) == ("account_dimension", "account_id"))
+    n = query_marts(spark, "SELECT count(*) AS n FROM account_dimension").first().n
+    assert (ids.data_type, ids.row_count, ids.null_count) == ("bigint", n, 0)
+
+    def fail(*_):
+        raise RuntimeError("revenue failed")
+
+    before = current_version(spark, root)
+    monkeypatch.setattr(storage, "build_revenue", fail)
+    with pytest.raises(RuntimeError):
+        storage.nightly_mart_build(spark, sf, root)
+    assert current_version(spark, root) == before
 
 
 def test_views_and_read_only_queries(spark):
