@@ -18,15 +18,30 @@ def sf(data_dir):
     return os.path.join(data_dir, "sf0.01")
 
 
+def funnel(spark, source_dir):
+    return models.build_funnel(core.open_run(spark, source_dir))
+
+
+def campaign_touches(spark, source_dir):
+    return models.build_campaign_touches(core.open_run(spark, source_dir))
+
+
+def revenue(spark, source_dir):
+    return models.build_revenue(core.open_run(spark, source_dir))
+
+
 @pytest.mark.parametrize(
     "job",
     [
         staging.clean_leads,
         models.account_health,
         models.contact_attribution,
-        models.lead_funnel_build,
-        models.campaign_fact_build,
-        models.revenue_fact_build,
+        funnel,
+        campaign_touches,
+        revenue,
+        models.monthly_churn,
+        models.weekly_account_report,
+        models.session_frequency,
         models.daily_account_usage,
         models.resolve_account_ids,
         models.cohort_retention,
