@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.tables import components, stored
 
-# Characters in a shingle; one shingle starts at each word.
+# Characters in a shingle; one shingle starts at each character that has enough to its right.
 SHINGLE_CHARS = 12
-SHINGLES = rf"(?s)(?:^| )(?=(.{{{SHINGLE_CHARS}}}))"
+SHINGLES = rf"(?s)(?=(.{{{SHINGLE_CHARS}}}))."
 # Constants whose exclusive-or with the hashes reorders them, one per minimum.
 ORDERS = [int(x) for x in np.random.default_rng(11).integers(-(1 << 63), (1 << 63) - 1, 12)]
 # Six bands of two minima: a pair at the threshold shares none once in 140 times,
@@ -51,8 +51,9 @@ def duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """Lines to remove: doc_id, text_hash and line_no of every copy but the first.
 
     Lines are compared in lower case without outer blanks.  The shingles of a
-    line are the 12 characters from the start of each word; lines whose sets
-    overlap by 75 % or more are copies, and copies of copies belong together.
+    line are all its runs of 12 characters, so every character counts, with or
+    without spaces; lines whose sets overlap by 75 % or more are copies, and
+    copies of copies belong together.
     Signatures of the sets fall into bands; within a band, each line is
     compared with the band's smallest, largest and one more line.  The exact
     overlap confirms a link.  One line of each class stays: the first by
@@ -91,7 +92,7 @@ def duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         .join(keys.join(involved, "id"), "line_key")
         .groupBy("id")
         .agg(F.first("line").alias("line"))
-        .select("id", F.array_distinct(F.transform(_shingles(F.col("line")), lambda s: F.xxhash64(s))).alias("set")),
+        .select("id", F.array_distinct(F.transform(_shingles(F.col("line")), lambda s: F.hash(s))).alias("set")),
         "line_sets",
     )
     common = F.size(F.array_intersect("set_a", "set_b"))

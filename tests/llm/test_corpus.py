@@ -64,6 +64,24 @@ def test_one_line_of_each_class_stays(spark):
     }
 
 
+def test_different_lines_with_a_common_start_stay(spark):
+    # Made-up lines: short ones, addresses and text without spaces.
+    texts = [
+        "was erlytion that. anea.",
+        "was erlytion that. ansh.",
+        "https://www.example.com/garden/roses-in-winter",
+        "https://www.example.org/recipes/bread",
+        "今天天气很好我们一起去公园散步然后回家吃饭",
+        "今天天气很好我们一起去公园看书直到太阳下山",
+    ]
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)
+    assert duplicate_lines(docs).count() == 0
+    # Copies that differ at the end only are found without spaces too.
+    long = "春眠不觉晓处处闻啼鸟夜来风雨声花落知多少床前明月光疑是地上霜举头望明月低头思故乡"
+    docs = spark.createDataFrame([(1, long, ""), (2, long + "也", "")], DOCS)
+    assert [r.doc_id for r in duplicate_lines(docs).collect()] == [2]
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 101)], "a long, b long")
     got = {r.id: r.component for r in components(edges).collect()}
