@@ -18,6 +18,10 @@ ORDERS = [int(x) for x in np.random.default_rng(11).integers(-(1 << 63), (1 << 6
 BANDS = 6
 BAND_ROWS = 2
 MIN_SIMILARITY = 0.75
+# Most shingles that one row of a comparison within a band holds from each side,
+# about; a line counts as a few more than it has.
+BLOCK_SHINGLES = 200_000
+LINE_WEIGHT = 200
 
 
 def _split_lines(docs: DataFrame) -> DataFrame:
@@ -47,6 +51,54 @@ def _minima(lines: DataFrame) -> DataFrame:
     )
 
 
+def _similar(a: Column, b: Column) -> Column:
+    """Whether two shingle sets overlap by 75 % or more."""
+    common = F.size(F.array_intersect(a, b))
+    fits = F.least(F.size(a), F.size(b)) >= MIN_SIMILARITY * F.greatest(F.size(a), F.size(b))
+    return fits & (common >= MIN_SIMILARITY * (F.size(a) + F.size(b) - common))
+
+
+def _links_between_classes(banded: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Classes to join, ``a``-``b``, because lines of a common band are similar.
+
+    Lines of one class need no comparison.  All others of a band are compared,
+    in blocks of which every two meet in a row of their own.
+    """
+    placed = stored(
+        banded.join(classes, "id", "left").select("band", "id", F.coalesce("component", "id").alias("class")),
+        "line_bands",
+    )
+    apart = placed.groupBy("band").agg(F.min("class").alias("_least"), F.max("class").alias("_most"))
+    members = placed.join(apart.filter("_least < _most").select("band"), "band").join(sets, "id")
+    members = stored(members, "line_members")
+    weight = F.sum(F.size("set") + LINE_WEIGHT)
+    blocks = members.groupBy("band").agg(F.ceil(weight / BLOCK_SHINGLES).cast("int").alias("_blocks"))
+    own = F.pmod(F.xxhash64("id"), F.col("_blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    line = F.struct("id", "class", "set")
+    met = (
+        members.join(blocks, "band")
+        .select("band", "id", "class", "set", own.alias("_own"), other.alias("_other"))
+        .groupBy("band", F.least("_own", "_other").alias("_i"), F.greatest("_own", "_other").alias("_j"))
+        .agg(
+            F.collect_list(F.when(F.col("_own") <= F.col("_other"), line)).alias("left"),
+            F.collect_list(F.when(F.col("_own") >= F.col("_other"), line)).alias("right"),
+        )
+    )
+
+    def linked(x: Column) -> Column:
+        new = F.filter(
+            "right",
+            lambda y: (x["class"] != y["class"])
+            & ((F.col("_i") < F.col("_j")) | (x["id"] < y["id"]))
+            & _similar(x["set"], y["set"]),
+        )
+        return F.array_distinct(F.transform(new, lambda y: F.struct(x["class"].alias("a"), y["class"].alias("b"))))
+
+    found = met.select(F.explode(F.flatten(F.transform("left", linked))).alias("link"))
+    return found.select("link.a", "link.b").distinct()
+
+
 def duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Lines to remove: doc_id, text_hash and line_no of every copy but the first.
 
@@ -54,10 +106,11 @@ def duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     line are all its runs of 12 characters, so every character counts, with or
     without spaces; lines whose sets overlap by 75 % or more are copies, and
     copies of copies belong together.
-    Signatures of the sets fall into bands; within a band, each line is
-    compared with the band's smallest, largest and one more line.  The exact
-    overlap confirms a link.  One line of each class stays: the first by
-    doc_id, then by position.
+    Signatures of the sets fall into bands; within a band, each line is first
+    compared with the band's smallest, largest and one more line, then with
+    every line that these links have not joined with it.  The exact overlap
+    confirms a link.  One line of each class stays: the first by doc_id, then
+    by position.
 
     Lines under 12 characters are too short to judge and stay.  Null texts
     have no lines.  Rows repeated with id and text count as one document.
@@ -95,14 +148,18 @@ def duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         .select("id", F.array_distinct(F.transform(_shingles(F.col("line")), lambda s: F.hash(s))).alias("set")),
         "line_sets",
     )
-    common = F.size(F.array_intersect("set_a", "set_b"))
     links = (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b")
-        .filter(common >= MIN_SIMILARITY * (F.size("set_a") + F.size("set_b") - common))
+        .filter(_similar(F.col("set_a"), F.col("set_b")))
         .select("a", "b")
     )
-    classes = components(links).join(keys, "id").select("line_key", "component")
+    classes = components(links)
+    shared = banded.join(hubs.select("band"), "band")
+    between = stored(_links_between_classes(shared, classes, sets), "class_links")
+    if not between.isEmpty():
+        classes = components(classes.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(between))
+    classes = classes.join(keys, "id").select("line_key", "component")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash", "line_no")
     placed = (
         lines.select("line_key", place.alias("place"))

@@ -82,6 +82,20 @@ def test_different_lines_with_a_common_start_stay(spark):
     assert [r.doc_id for r in duplicate_lines(docs).collect()] == [2]
 
 
+def test_copies_are_found_among_many_similar_lines(spark):
+    # Made-up lines: one long common start, so that all resemble one another by
+    # about 72 %, and 80 endings that occur twice with a few letters changed.
+    rng = random.Random(4)
+
+    def letters(n):
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+
+    start, ends = letters(336), [letters(54) for _ in range(80)]
+    texts = [start + end + letters(10) for end in ends * 2]
+    docs = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)
+    assert sorted(r.doc_id for r in duplicate_lines(docs).collect()) == list(range(80, 160))
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 101)], "a long, b long")
     got = {r.id: r.component for r in components(edges).collect()}
