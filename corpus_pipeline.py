@@ -37,9 +37,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate class."""
-    kept = stored(near_duplicates(docs).filter("kept").select("doc_id", "text_hash"), "kept")
-    return _decided(docs, kept).select("d.*")
+    """Keep one document of each near-duplicate class: the first by doc_id, null ids last.
+
+    Every row is judged under a number of its own, as ids may repeat or be null.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    classes = near_duplicates(rows, doc_id="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row")
+    first = rows.select("doc_id", "_row").join(classes, "_row").groupBy("component_id").agg(F.min(place).alias("first"))
+    return rows.join(stored(first.select("first._row"), "kept"), "_row").select(docs.columns)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from ledgerline.llm.lines import duplicate_lines, remove_lines
 from ledgerline.llm.mixing import mix_documents
 from ledgerline.llm.neardup import near_duplicates
@@ -44,6 +45,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted((str(r.doc_id), r.component_id, r.kept) for r in twice) == [("7", 7, True)] * 2 + [("None", 7, False)]
 
 
+def test_one_row_of_each_class_stays_when_ids_repeat(spark):
+    text = "the old man and the sea by the house on the hill"
+    rows = [(7, text), (7, text), (None, text), (3, text.upper()), (None, "one two"), (None, "one two"), (9, "else")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((str(r.doc_id), r.text) for r in got) == [("3", text.upper()), ("9", "else"), ("None", "one two")]
+
+
 def test_one_line_of_each_class_stays(spark):
     line = "the quick brown fox jumps over the lazy dog near the old river bank again today"
     rows = [
