@@ -32,15 +32,19 @@ def usable_vectors(rows: DataFrame, vec_id: str = "vec_id", vector: str = "embed
 
 
 def _matrix(blobs: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(blobs), dtype="<f2").astype(np.float32).reshape(len(blobs), -1)
+    """The vectors of some codes, in double precision."""
+    codes = np.frombuffer(b"".join(blobs), dtype="<i4").reshape(len(blobs), -1)
+    return np.ldexp(codes[:, 1:].view("<f4").astype(np.float64), codes[:, :1])
 
 
 def _compact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Half-precision copies of the vectors, scaled to a largest component of one."""
+    """Single-precision copies of the vectors, each after the power of two that it is scaled by."""
     for batch in batches:
         vectors = batch.column("vector")
-        values = vectors.flatten().to_numpy().reshape(len(vectors), -1) / batch.column("scale").to_numpy()[:, None]
-        codes = pa.array([v.tobytes() for v in values.astype("<f2")], pa.binary())
+        values = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+        powers = np.frexp(np.abs(values).max(axis=1, keepdims=True))[1].astype("<i4")
+        scaled = np.ldexp(values, -powers).astype("<f4")
+        codes = pa.array([v.tobytes() for v in np.hstack([powers, scaled.view("<i4")])], pa.binary())
         yield pa.RecordBatch.from_arrays([batch.column("node"), codes], ["node", "code"])
 
 
@@ -61,7 +65,7 @@ def _proposals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             gaps.append(np.take_along_axis(far, best, axis=1).ravel())
         flat = [np.concatenate(x) if x else np.empty(0) for x in (nodes, others, gaps)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(flat[0], pa.int64()), pa.array(flat[1], pa.int64()), pa.array(flat[2], pa.float32())],
+            [pa.array(flat[0], pa.int64()), pa.array(flat[1], pa.int64()), pa.array(flat[2], pa.float64())],
             ["node", "other", "gap"],
         )
 
@@ -89,7 +93,7 @@ def neighbour_graph(codes: DataFrame, n_nodes: int) -> DataFrame:
     graph = codes.select(
         "node", F.explode(F.array(*(F.pmod(F.col("node") + int(s), F.lit(n_nodes)) for s in steps))).alias("other")
     ).filter(F.col("node") != F.col("other"))
-    graph = graph.withColumn("gap", F.lit(float("inf")).cast("float"))
+    graph = graph.withColumn("gap", F.lit(float("inf")).cast("double"))
     nearest = Window.partitionBy("node").orderBy("gap", "other")
     for turn in range(TURNS):
         around = _both_ways(graph, turn).unionByName(codes.select(F.col("node").alias("center"), F.col("node").alias("member")))
@@ -99,7 +103,7 @@ def neighbour_graph(codes: DataFrame, n_nodes: int) -> DataFrame:
             .agg(F.collect_list(F.struct("member", "code")).alias("around"))
             .filter(F.size("around") > 1)
             .select("around")
-            .mapInArrow(_proposals, "node long, other long, gap float")
+            .mapInArrow(_proposals, "node long, other long, gap double")
         )
         graph = stored(
             met.unionByName(graph)
@@ -125,7 +129,7 @@ def _advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             gaps.append(gap)
         flat = [np.concatenate(x) if x else np.empty(0) for x in (queries, nodes, gaps)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(flat[0], pa.int64()), pa.array(flat[1], pa.int64()), pa.array(flat[2], pa.float32())],
+            [pa.array(flat[0], pa.int64()), pa.array(flat[1], pa.int64()), pa.array(flat[2], pa.float64())],
             ["query", "node", "gap"],
         )
 
@@ -136,7 +140,7 @@ def _search(queries: DataFrame, graph: DataFrame, codes: DataFrame) -> DataFrame
     own = codes.join(queries, F.col("node") == F.col("query")).select("query", F.col("code").alias("own"))
     best = Window.partitionBy("query").orderBy("gap", "node")
     front = queries.select("query", F.col("query").alias("node"))
-    seen = front.withColumns({"gap": F.lit(float("inf")).cast("float"), "hop": F.lit(0)})
+    seen = front.withColumns({"gap": F.lit(float("inf")).cast("double"), "hop": F.lit(0)})
     for hop in range(1, HOPS + 1):
         reached = (
             front.join(links, F.col("node") == F.col("center"))
@@ -150,7 +154,7 @@ def _search(queries: DataFrame, graph: DataFrame, codes: DataFrame) -> DataFrame
             .agg(F.collect_list(F.struct("node", "code")).alias("reached"))
             .join(own, "query")
             .select("query", "own", "reached")
-            .mapInArrow(_advance, "query long, node long, gap float")
+            .mapInArrow(_advance, "query long, node long, gap double")
         )
         seen = stored(seen.unionByName(measured.withColumn("hop", F.lit(hop))), "seen")
         beam = seen.withColumn("_rank", F.row_number().over(best)).filter(F.col("_rank") <= BEAM)
@@ -171,15 +175,10 @@ def nearest(
     """
     ship_code(rows.sparkSession)
     nodes = number_rows(usable_vectors(rows, vec_id, vector), "vec_id", "vector").withColumnRenamed("row_no", "node")
-    size = nodes.agg(F.max("n_rows"), F.max(F.array_max(F.transform("vector", F.abs)))).first()
-    codes = stored(
-        nodes.select("node", "vector", F.lit(float(size[1] or 1)).alias("scale")).mapInArrow(
-            _compact, "node long, code binary"
-        ),
-        "codes",
-    )
+    size = nodes.agg(F.max("n_rows")).first()[0] or 0
+    codes = stored(nodes.select("node", "vector").mapInArrow(_compact, "node long, code binary"), "codes")
     queries = nodes.filter(F.col("vec_id") % every == 0).select(F.col("node").alias("query"))
-    found = _search(queries, neighbour_graph(codes, size[0] or 0), codes)
+    found = _search(queries, neighbour_graph(codes, size), codes)
     a = nodes.select(F.col("node").alias("query"), F.col("vec_id").alias("query_id"), F.col("vector").alias("_a"))
     b = nodes.select("node", "vec_id", F.col("vector").alias("_b"))
     squares = F.zip_with("_a", "_b", lambda x, y: (x - y) * (x - y))

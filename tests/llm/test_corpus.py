@@ -140,3 +140,16 @@ def test_nearest_vectors(spark):
         found += len(mine & set(np.argsort(gaps)[:10].tolist()))
     assert found >= 36
     assert {r.query_id for r in got} == {0, 100, 200, 300}
+
+
+def test_one_huge_vector_leaves_the_others_their_neighbours(spark):
+    x = np.random.default_rng(6).normal(size=(1500, 8))
+    x[1] *= 1e8
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    got = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), every=300).collect()
+    found = 0
+    for query in range(0, 1500, 300):
+        gaps = np.sqrt(((x - x[query]) ** 2).sum(axis=1))
+        gaps[query] = np.inf
+        found += len({r.vec_id for r in got if r.query_id == query} & set(np.argsort(gaps)[:10].tolist()))
+    assert found >= 45
