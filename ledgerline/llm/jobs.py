@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import bpe
+from ledgerline.llm.classifier import score_quality
 from ledgerline.llm.html import extract_text
 from ledgerline.llm.licenses import find_licenses
 from ledgerline.llm.lines import duplicate_lines, remove_lines
@@ -22,6 +23,9 @@ from ledgerline.llm.urlfilter import judge_urls
 SHARDS = 24
 RANKS = "byte_bpe_50k.tiktoken"
 
+# Texts that score lower are taken for bad ones.
+MIN_SCORE = 0.3
+
 # Wanted shares of all tokens.
 MIX = {"good": 0.95, "low": 0.03, "toxic": 0.02}
 
@@ -93,6 +97,12 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learned quality score of every document, and whether it is good enough."""
+    scored = score_quality(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
+
+
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
     """License labels of every document."""
     return find_licenses(_table(spark, source_dir, "documents"))
