@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import month_start, ntz
 from ledgerline.operators.cleaning import clean_product_events
 from ledgerline.operators.dedupe import latest_version
-from ledgerline.sources.sinks import current_version, publish_table
+from ledgerline.sources.event_store import last_batch, latest_event_time, read_events, upsert_events
 
 c = F.col
 
@@ -36,17 +36,20 @@ def incremental_events(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     return kept.unionByName(accepted.select(*existing.columns))
 
 
-def append_to_event_table(spark: SparkSession, table_path: str, incoming: DataFrame) -> DataFrame:
-    """Run one incremental load against a stored event table and store the
-    result as its next version.  Re-running with the same rows changes nothing."""
-    version = current_version(spark, table_path)
-    if version is None:
-        existing = spark.createDataFrame([], incoming.schema)
-    else:
-        existing = spark.read.parquet(version)
-    result = incremental_events(existing, incoming)
-    written = publish_table(result, table_path)
-    return spark.read.parquet(written)
+def append_to_event_table(spark: SparkSession, store: str, incoming: DataFrame) -> DataFrame:
+    """Run one incremental load against a stored event table; returns the table.
+
+    The rule is that of :func:`incremental_events`.  The latest stored time
+    comes from the store's listing, and only days with new or replaced events
+    are written.  A first run takes all rows; running it again with the same
+    rows changes nothing.
+    """
+    if read_events(spark, store) is not None:
+        latest = latest_event_time(spark, store)
+        incoming = incoming.where(c("occurred_at") > ntz(latest) if latest else F.lit(False))
+    upsert_events(spark, store, incoming, (last_batch(spark, store) or 0) + 1, newest_wins=False)
+    events = read_events(spark, store)
+    return incoming.limit(0) if events is None else events
 
 
 def events_by_month(events: DataFrame) -> DataFrame:

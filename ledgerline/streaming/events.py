@@ -1,21 +1,15 @@
 """Structured Streaming ingestion of product events.
 
-The event store is append-only: every micro-batch writes its cleaned rows to
-its own directory ``batch=<id>`` with overwrite, so a batch replayed after a
-failure rewrites the same directory and adds nothing twice.  Progress lives
-in the stream's checkpoint, so a restart continues where the last committed
-batch ended.  The table readers see is the latest-loaded row of every event
-id across all committed batches (:func:`read_event_store`), which is what an
-upsert by id would leave behind; late events, however late, simply arrive in
-a later batch.  :func:`compact_event_store` folds the batches into one
-version when the store grows many small directories.
-
-Daily usage is kept current the same way: each micro-batch recomputes only
-the days its events touch -- for the new version of an event and for any
-earlier version it replaces -- from the event store, and stores them as the
-batch's cells.  A day reads from the latest batch that covered it, so a day
-that lost its events reads as empty.  Recomputing a day is idempotent, so
-replays and restarts neither lose nor double-count events.
+Every micro-batch is upserted by id into the event store, which rewrites only
+the days that the batch changes (:mod:`ledgerline.sources.event_store`).
+Progress lives in the stream's checkpoint, so a restart continues after the
+last finished batch; a batch that is delivered again after a failure finds
+itself in the store and changes nothing.  Late events, however late, change
+their own day.
+
+Daily usage follows from what each batch changed: the new version of an event
+counts once for its user and day, the version it replaces is taken off again.
+So a batch reads no events but the earlier versions of its own.
 """
 
 from __future__ import annotations
@@ -25,24 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators.cleaning import clean_product_events
-from ledgerline.operators.dedupe import latest_version
-from ledgerline.plans.usage import daily_account_usage
+from ledgerline.sources.event_store import batch_changes, complete_batches, new_batch, read_events, upsert_events
 from ledgerline.sources.schemas import RAW_SCHEMAS
-from ledgerline.sources.sinks import list_dirs, path_exists
 
 c = F.col
-BATCH_PREFIX = "batch="
-STORE_COLUMNS = [
-    "id",
-    "user_id",
-    "company_id",
-    "event_name",
-    "properties",
-    "occurred_at",
-    "is_date_null",
-    "is_properties_null",
-    "_loaded_at",
-]
+USAGE = "account_id bigint, user_id bigint, usage_date date, events bigint"
 
 
 def read_event_stream(
@@ -55,36 +36,22 @@ def read_event_stream(
     return reader.load(source)
 
 
-def committed_batches(spark: SparkSession, store: str) -> list[str]:
-    return [
-        f"{store}/{d}"
-        for d in list_dirs(spark, store)
-        if d.startswith(BATCH_PREFIX) and path_exists(spark, f"{store}/{d}/_SUCCESS")
-    ]
-
-
-def read_event_store_versions(spark: SparkSession, store: str) -> DataFrame:
-    """Every stored version of every event (all committed batches)."""
-    paths = committed_batches(spark, store)
-    if not paths:
-        return spark.createDataFrame([], _store_schema(spark))
-    return spark.read.parquet(*paths).select(*STORE_COLUMNS)
+def _cleaned(batch: DataFrame) -> DataFrame:
+    return clean_product_events(batch, keep=["_loaded_at"])
 
 
 def read_event_store(spark: SparkSession, store: str) -> DataFrame:
     """The cleaned event table: the latest-loaded version of every event id."""
-    return latest_version(read_event_store_versions(spark, store)).drop("_loaded_at")
-
+    events = read_events(spark, store)
+    if events is None:
+        events = _cleaned(spark.createDataFrame([], RAW_SCHEMAS["product_events"]))
+    return events.drop("_loaded_at")
 
-def _store_schema(spark: SparkSession):
-    empty = spark.createDataFrame([], RAW_SCHEMAS["product_events"])
-    return clean_product_events(empty, keep=["_loaded_at"]).schema
 
-
-def write_batch(batch: DataFrame, batch_id: int, store: str) -> None:
-    """Store one micro-batch's cleaned rows; a replay of the batch overwrites itself."""
-    cleaned = clean_product_events(batch.where(c("id").isNotNull()), keep=["_loaded_at"])
-    cleaned.write.mode("overwrite").parquet(f"{store}/{BATCH_PREFIX}{batch_id:012d}")
+def _start(stream: DataFrame, on_batch, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    when = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+    return writer.trigger(**when).start()
 
 
 def ingest_events(
@@ -99,63 +66,19 @@ def ingest_events(
     """Start the ingestion stream.  With ``available_now`` it processes all
     data present at start in one or more batches and stops."""
     stream = read_event_stream(spark, source, fmt, files_per_batch)
-    writer = (
-        stream.writeStream.foreachBatch(lambda df, bid: write_batch(df, bid, store))
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="1 minute"
-    )
-    return writer.start()
+    return _start(stream, lambda rows, n: upsert_events(spark, store, _cleaned(rows), n), checkpoint, available_now)
 
 
-def compact_event_store(spark: SparkSession, store: str, target: str) -> str:
-    """Write the current event table (one row per id, load time kept) as one
-    compacted batch under ``target``; readers can switch to it once committed."""
-    versions = read_event_store_versions(spark, store)
-    latest_version(versions).write.mode("errorifexists").parquet(f"{target}/{BATCH_PREFIX}{0:012d}")
-    return target
-
-
-# --- daily usage kept current -------------------------------------------------
-
-
-def touched_usage_days(batch_events: DataFrame, versions: DataFrame) -> DataFrame:
-    """Days whose usage a batch can change: the days of the batch's events and
-    of every stored version of the same event ids."""
-    ids = batch_events.select("id").distinct()
-    earlier = versions.join(ids, "id", "left_semi")
-    days = batch_events.select(F.to_date("occurred_at").alias("usage_date")).unionByName(
-        earlier.select(F.to_date("occurred_at").alias("usage_date"))
+def usage_changes(changes: DataFrame, users: DataFrame) -> DataFrame:
+    """Events to add (or take off, below zero) per account, user and day."""
+    counted = (
+        changes.where(c("user_id").isNotNull() & c("occurred_at").isNotNull())
+        .groupBy("user_id", F.to_date("occurred_at").alias("usage_date"))
+        .agg(F.sum("change").alias("events"))
+        .where("events != 0")
     )
-    return days.where(c("usage_date").isNotNull()).distinct()
-
-
-def refresh_usage_days(
-    spark: SparkSession,
-    store: str,
-    users: DataFrame,
-    days: DataFrame,
-    usage_root: str,
-    batch_id: int,
-) -> None:
-    """Recompute the usage of ``days`` from the event store and store it as
-    this batch's cells, together with the list of days it covers.
-
-    A day's current usage is the cells of the latest batch that covered the
-    day, so a day that lost all of its events reads as empty.
-    """
-    versions = read_event_store_versions(spark, store)
-    day_b = F.broadcast(days)
-    on_day = F.to_date(c("occurred_at")) == c("usage_date")
-    # Only ids with a version on a touched day can count there; resolve just those.
-    ids = versions.join(day_b, on_day, "left_semi").select("id").distinct()
-    latest = latest_version(versions.join(ids, "id", "left_semi")).drop("_loaded_at")
-    in_days = latest.join(day_b, on_day, "left_semi")
-    fresh = daily_account_usage(in_days, users)
-    tag = f"{BATCH_PREFIX}{batch_id:012d}"
-    days.write.mode("overwrite").parquet(f"{usage_root}/days/{tag}")
-    fresh.write.mode("overwrite").parquet(f"{usage_root}/cells/{tag}")
+    accounts = users.where(c("account_id").isNotNull()).select(c("id").alias("user_id"), "account_id")
+    return counted.join(accounts, "user_id").select("account_id", "user_id", "usage_date", "events")
 
 
 def stream_daily_usage(
@@ -167,49 +90,26 @@ def stream_daily_usage(
     checkpoint: str,
     fmt: str = "parquet",
     files_per_batch: int | None = None,
+    available_now: bool = True,
 ) -> StreamingQuery:
     """Ingest events and keep daily account usage current, batch by batch."""
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.where(c("id").isNotNull()).persist()
-        try:
-            before = read_event_store_versions(spark, store)
-            days = touched_usage_days(batch, before).collect()
-            write_batch(batch, batch_id, store)
-            if days:
-                day_df = spark.createDataFrame(days, "usage_date date")
-                refresh_usage_days(spark, store, users, day_df, usage_root, batch_id)
-        finally:
-            batch.unpersist()
-
-    stream = read_event_stream(spark, source, fmt, files_per_batch)
-    return (
-        stream.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    def on_batch(rows: DataFrame, number: int) -> None:
+        upsert_events(spark, store, _cleaned(rows), number)
+        if number not in complete_batches(spark, usage_root):
+            found = usage_changes(batch_changes(spark, store, number), users)
+            found.write.parquet(f"{usage_root}/{new_batch(number)}")
 
-
-def _batches_with_tag(spark: SparkSession, root: str) -> DataFrame | None:
-    paths = committed_batches(spark, root)
-    if not paths:
-        return None
-    return spark.read.parquet(*paths).withColumn(
-        "_batch", F.regexp_extract(F.col("_metadata.file_path"), r"batch=(\d+)", 1).cast("long")
-    )
+    return _start(read_event_stream(spark, source, fmt, files_per_batch), on_batch, checkpoint, available_now)
 
 
 def read_usage_table(spark: SparkSession, usage_root: str) -> DataFrame:
-    """Current daily usage: per day, the cells of the latest batch that covered it."""
-    days = _batches_with_tag(spark, f"{usage_root}/days")
-    cells = _batches_with_tag(spark, f"{usage_root}/cells")
-    if days is None or cells is None:
-        return spark.createDataFrame(
-            [], "account_id bigint, usage_date date, events bigint, active_users bigint"
-        )
-    latest = days.groupBy(c("usage_date").alias("_d")).agg(F.max("_batch").alias("_b"))
-    current = cells.join(
-        latest, (c("usage_date") == c("_d")) & (c("_batch") == c("_b")), "left_semi"
+    """Current usage per account and day: events and users with any."""
+    paths = list(complete_batches(spark, usage_root).values())
+    changes = spark.read.schema(USAGE).parquet(*paths) if paths else spark.createDataFrame([], USAGE)
+    per_user = changes.groupBy("account_id", "usage_date", "user_id").agg(F.sum("events").alias("events"))
+    return (
+        per_user.where("events > 0")
+        .groupBy("account_id", "usage_date")
+        .agg(F.sum("events").cast("bigint").alias("events"), F.count(F.lit(1)).alias("active_users"))
     )
-    return current.select("account_id", "usage_date", "events", "active_users")

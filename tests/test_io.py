@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans.incremental import append_to_event_table, events_by_month, incremental_events, write_by_month
+from ledgerline.sources.event_store import batch_changes, read_events, upsert_events
 from ledgerline.sources.readers import MissingColumnError, RawSources, read_csv, write_csv
 from ledgerline.sources.sinks import publish_table, read_table
 from ledgerline.streaming import events as streaming
@@ -66,14 +67,47 @@ def test_incremental_load_by_stored_latest_time(spark):
     assert incremental_events(empty, incoming).count() == 4
 
 
+def _events(spark, *rows):
+    """Made-up events: id, time, name and day of the load in January 2024."""
+    return raw(spark, "product_events", [
+        {"id": i, "user_id": 1, "occurred_at": at, "event_name": name, "_loaded_at": ts(2024, 1, day)}
+        for i, at, name, day in rows
+    ])
+
+
 def test_stored_incremental_load_is_repeatable(spark):
     table = os.path.join(scratch(), "events")
-    publish_table(raw(spark, "product_events", [{"id": 1, "occurred_at": ts(2024, 1, 10)}]), table)
-    incoming = raw(spark, "product_events", [{"id": 2, "occurred_at": ts(2024, 1, 11)}])
+    append_to_event_table(spark, table, _events(spark, (1, ts(2024, 1, 10), "a", 10), (5, None, "a", 10)))
+    incoming = _events(spark, (1, ts(2024, 1, 12), "b", 9), (2, ts(2024, 1, 11), "b", 9), (3, ts(2024, 1, 10), "late", 12))
     first = sorted(map(tuple, append_to_event_table(spark, table, incoming).collect()))
     second = sorted(map(tuple, append_to_event_table(spark, table, incoming).collect()))
-    assert first == second and len(first) == 2
-    assert read_table(spark, table).count() == 2
+    assert first == second
+    assert {(r[0], r[3]) for r in first} == {(1, "b"), (2, "b"), (5, "a")}
+
+
+def test_a_batch_rewrites_only_the_days_it_changes(spark):
+    store = os.path.join(scratch(), "events")
+
+    def files():
+        return {r.day: r.file for r in read_events(spark, store).select(
+            F.to_date("occurred_at").alias("day"), F.input_file_name().alias("file")).distinct().collect()}
+
+    days = [ts(2024, 1, d, 8) for d in range(1, 5)]
+    upsert_events(spark, store, _events(spark, *((i, t, "a", 5) for i, t in enumerate(days)), (9, None, "a", 5)), 0)
+    before = files()
+    assert set(before) == {t.date() for t in days} | {None}
+    # Event 1 moves to the day of event 2, event 3 comes again unchanged, event 0 in an older version.
+    batch = _events(spark, (1, days[2], "b", 6), (3, days[3], "a", 5), (0, days[0], "old", 4), (None, days[0], "no id", 9))
+    upsert_events(spark, store, batch, 1)
+    after = files()
+    assert {d for d in before if after.get(d) != before[d]} == {days[1].date(), days[2].date()}
+    assert days[1].date() not in after
+    rows = {r.id: (r.occurred_at, r.event_name) for r in read_events(spark, store).collect()}
+    assert rows == {0: (days[0], "a"), 1: (days[2], "b"), 2: (days[2], "a"), 3: (days[3], "a"), 9: (None, "a")}
+    assert sorted((r.id, r.change) for r in batch_changes(spark, store, 1).collect()) == [(1, -1), (1, 1)]
+    # The same batch again, as after a failure, is known to be done.
+    upsert_events(spark, store, batch, 1)
+    assert files() == after and read_events(spark, store).count() == 5
 
 
 def test_month_partitions_hold_exactly_their_month(spark):
