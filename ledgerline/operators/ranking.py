@@ -3,10 +3,10 @@
 ``row_number`` over ``Window.partitionBy(keys)`` sends each group to one task.
 One person, account or invoice bounds such a group, but rows without a key can
 be a large share of a table.  Rows with a NULL in any key column are therefore
-always range partitioned on ``(keys, order)``: each task numbers its rows in
-sorted order, and a small per-(group, task) count table supplies each task's
-offset within its group.  The result is the same exact ``row_number`` as the
-window, including its tie-break.
+sorted into ranges by ``(keys, order)``, and each task numbers the groups of its
+own range.  Only the first group of a range can have begun in an earlier one,
+so one number per task completes the ranks.  The result is the same exact
+``row_number`` as the window, including its tie-break.
 """
 
 from __future__ import annotations
@@ -38,7 +38,8 @@ def row_number_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     keys = list(keys)
     window = Window.partitionBy(*keys).orderBy(*order)
     with_key = df.where(~_without_key(keys)).withColumn(name, F.row_number().over(window))
-    return with_key.unionByName(_rank_by_range(df.where(_without_key(keys)), keys, order, name))
+    others = df.where(_without_key(keys))
+    return with_key if others.isEmpty() else with_key.unionByName(_rank_by_range(others, keys, order, name))
 
 
 def _rank_by_range(df: DataFrame, keys: list[str], order: Sequence[Column], name: str) -> DataFrame:
@@ -48,30 +49,37 @@ def _rank_by_range(df: DataFrame, keys: list[str], order: Sequence[Column], name
         df.repartitionByRange(n, *sort_spec)
         .sortWithinPartitions(*sort_spec)
         .withColumn("_pos", F.monotonically_increasing_id())
-        # Positions must not change between the two reads below.
+        # Positions must not change between the reads below.
         .checkpoint(eager=True)
     )
-    task = F.shiftright(F.col("_pos"), _POS_BITS)
-    per_task = (
-        positioned.withColumn("_task", task)
-        .groupBy(*keys, "_task")
-        .agg(F.min("_pos").alias("_first_pos"), F.count(F.lit(1)).alias("_task_rows"))
+    in_range = Window.partitionBy("_range", *keys).orderBy("_pos")
+    numbered = positioned.withColumn("_range", F.shiftright("_pos", _POS_BITS)).withColumn(
+        "_number", F.row_number().over(in_range)
     )
-    before = Window.partitionBy(*keys).orderBy("_task").rowsBetween(
-        Window.unboundedPreceding, -1
+    starts = F.broadcast(_rows_before_ranges(numbered, keys))
+    begun = F.when(F.struct(*keys).eqNullSafe(F.col("_first")), F.col("_before")).otherwise(F.lit(0))
+    return numbered.join(starts, "_range").select(*df.columns, (F.col("_number") + begun).cast("int").alias(name))
+
+
+def _rows_before_ranges(numbered: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per range: its first group and how many rows of that group lie in earlier ranges.
+
+    A group that goes on in a later range is the last one of every range before.
+    """
+    group = F.struct(*keys)
+    ends = numbered.groupBy("_range").agg(
+        F.min_by(group, "_pos").alias("_first"),
+        F.max_by(group, "_pos").alias("_last"),
+        F.max_by("_number", "_pos").alias("_rows"),
     )
-    offsets = per_task.withColumn(
-        "_offset", F.coalesce(F.sum("_task_rows").over(before), F.lit(0))
-    ).select(*[F.col(k).alias(f"_ok{i}") for i, k in enumerate(keys)], "_task", "_offset", "_first_pos")
-    # At most one row per task and group boundary.
-    offsets_b = F.broadcast(offsets.withColumnRenamed("_task", "_otask"))
-    with_task = positioned.withColumn("_task", task)
-    cond = _null_safe_match(with_task, offsets_b, keys, "_ok") & (
-        with_task["_task"] == offsets_b["_otask"]
+    earlier = ends.select(F.col("_range").alias("_earlier"), "_last", "_rows")
+    goes_on = F.col("a._first").eqNullSafe(F.col("b._last")) & (F.col("b._earlier") < F.col("a._range"))
+    return (
+        ends.select("_range", "_first").alias("a")
+        .join(earlier.alias("b"), goes_on, "left")
+        .groupBy("_range")
+        .agg(F.first("_first").alias("_first"), F.coalesce(F.sum("b._rows"), F.lit(0)).alias("_before"))
     )
-    joined = with_task.join(offsets_b, cond, "inner")
-    rank = (F.col("_offset") + F.col("_pos") - F.col("_first_pos") + 1).cast("int")
-    return joined.withColumn(name, rank).select(*df.columns, name)
 
 
 def lag_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, name: str) -> DataFrame:

@@ -1,7 +1,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.ranking import row_number_within
+from ledgerline.operators.ranking import _rows_before_ranges, row_number_within
 
 
 def test_hot_group_path_matches_the_window(spark):
@@ -50,3 +50,16 @@ def test_ranks_do_not_depend_on_file_splits(spark, tmp_path):
     for i, k, t in sorted(rows, key=lambda r: (r[2], r[0])):
         groups.setdefault(k, []).append(i)
     assert got == sorted((i, n) for ids in groups.values() for n, i in enumerate(ids, 1))
+
+
+def test_groups_without_a_key_share_one_row_per_task(spark):
+    # Half of each key is NULL, so every row may be a group of its own; one group spans all tasks.
+    rows = [(i, None, i if i % 2 else -1) for i in range(10_000)] + [(20_000, "a", None)]
+    df = spark.createDataFrame(rows, "id long, a string, b long")
+    numbered = df.withColumn("_pos", F.monotonically_increasing_id()).withColumn("_range", F.shiftright("_pos", 33))
+    numbered = numbered.withColumn("_number", F.row_number().over(Window.partitionBy("_range", "a", "b").orderBy("_pos")))
+    assert _rows_before_ranges(numbered, ["a", "b"]).count() == df.rdd.getNumPartitions()
+
+    ranked = row_number_within(df, ["a", "b"], [F.col("id").asc()], "rn").collect()
+    assert sorted((r.id, r.rn) for r in ranked if r.b == -1) == [(2 * i, i + 1) for i in range(5000)]
+    assert all(r.rn == 1 for r in ranked if r.b != -1)
