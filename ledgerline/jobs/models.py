@@ -38,9 +38,9 @@ def build_base(run: Run) -> DataFrame:
 
 
 def build_health(run: Run, keep_base: bool = False) -> DataFrame:
-    return acc.account_health(
-        build_base(run), run.latest("product_users"), run.latest("product_events"), run.cfg, keep_base
-    )
+    # Health counts recent events only; an event may have moved into or out of the window.
+    events = run.sources.latest("product_events", any_version=rollups.is_recent(run.cfg))
+    return acc.account_health(build_base(run), run.latest("product_users"), events, run.cfg, keep_base)
 
 
 def build_attribution(run: Run) -> DataFrame:

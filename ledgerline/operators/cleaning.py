@@ -108,7 +108,8 @@ def clean_contacts(raw: DataFrame) -> DataFrame:
     return out.drop(*_load_order(raw))
 
 
-def clean_opportunities(raw: DataFrame, as_of: dt.datetime, keep: Sequence[str] = ()) -> DataFrame:
+def opportunity_columns(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Cleaned opportunity columns that do not depend on the day of the run."""
     return raw.select(
         "id",
         "account_id",
@@ -122,14 +123,16 @@ def clean_opportunities(raw: DataFrame, as_of: dt.datetime, keep: Sequence[str]
         "created_at",
         c("amount").isNull().alias("is_amount_null"),
         c("owner_id").isNull().alias("is_owner_null"),
-        (
-            (c("close_date") < _today(as_of))
-            & ~c("stage").isin("closed_won", "closed_lost")
-        ).alias("is_close_date_past"),
         *keep,
     )
 
 
+def clean_opportunities(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
+    is_open = ~c("stage").isin("closed_won", "closed_lost")
+    past = (c("close_date") < _today(as_of)) & is_open
+    return opportunity_columns(raw.withColumn("is_close_date_past", past), keep=["is_close_date_past"])
+
+
 def clean_activities(raw: DataFrame) -> DataFrame:
     return raw.select(
         "id",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -42,3 +42,14 @@ def latest_version(
         .where(F.col("_version_rank") == 1)
         .drop("_version_rank")
     )
+
+
+def with_any_version(df: DataFrame, condition: Column, key: str = "id") -> DataFrame:
+    """All versions of the records of which some version meets ``condition``.
+
+    Before :func:`latest_version`, this leaves out records that a report on
+    recent times cannot need.  They pass a hash look-up by key, and are neither
+    sorted nor ranked; on a large table Spark drops most of them at the scan.
+    """
+    met = df.where(condition).select(key).distinct()
+    return df.join(met.hint("shuffle_hash"), key, "left_semi").select(*df.columns)

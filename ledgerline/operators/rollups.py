@@ -83,6 +83,12 @@ def user_rollup(users: DataFrame) -> DataFrame:
     )
 
 
+def is_recent(cfg: RunConfig) -> Column:
+    """Whether an event happened within the inactivity window before the run, or after the run."""
+    cutoff = days_before(cfg.as_of, cfg.inactive_days_threshold)
+    return c("occurred_at").isNotNull() & (c("occurred_at") >= cutoff)
+
+
 def recent_event_rollup(events: DataFrame, users: DataFrame, cfg: RunConfig) -> DataFrame:
     """Per account: events at or after ``as_of`` minus the inactivity window.
 
@@ -90,12 +96,10 @@ def recent_event_rollup(events: DataFrame, users: DataFrame, cfg: RunConfig) ->
     user that sends a tenth of all events), then the per-user counts meet the
     users.  An account appears when any of its users has events at all.
     """
-    cutoff = days_before(cfg.as_of, cfg.inactive_days_threshold)
-    recent = c("occurred_at").isNotNull() & (c("occurred_at") >= cutoff)
     per_user = (
         events.where(c("user_id").isNotNull())
         .groupBy("user_id")
-        .agg(F.count_if(recent).alias("_recent"))
+        .agg(F.count_if(is_recent(cfg)).alias("_recent"))
     )
     u = users.where(c("account_id").isNotNull()).select(c("id").alias("user_id"), "account_id")
     return (

@@ -14,13 +14,11 @@ of its events only in days that may have them.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.dedupe import latest_version, tie_order
-from ledgerline.sources.sinks import list_dirs, path_exists
+from ledgerline.sources.sinks import complete_batches, new_batch
 
 c = F.col
 DAY = "event_day"
@@ -29,17 +27,6 @@ NO_DAY = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder for rows without a day
 BLOCK_BITS = 16
 
 
-def new_batch(number: int) -> str:
-    """A folder name for one attempt at a batch; attempts never share files."""
-    return f"batch={number:012d}-{uuid.uuid4().hex[:8]}"
-
-
-def complete_batches(spark: SparkSession, root: str, last_written: str = "") -> dict[int, str]:
-    """Number -> path of the batches under ``root`` whose last table is complete."""
-    paths = {n: f"{root}/{n}" for n in list_dirs(spark, root) if n.startswith("batch=")}
-    return {int(n[6:].split("-")[0]): p for n, p in paths.items() if path_exists(spark, f"{p}{last_written}/_SUCCESS")}
-
-
 def _batches(spark: SparkSession, store: str) -> dict[int, str]:
     return complete_batches(spark, store, "/listing")
 

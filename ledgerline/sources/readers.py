@@ -138,11 +138,16 @@ class RawSources:
         _, unfit = _conform(df, RAW_SCHEMAS[table], table)
         return df.withColumn(_REJECT_FLAG, unfit).where(F.size(_REJECT_FLAG) > 0)
 
-    def latest(self, table: str) -> DataFrame:
-        """The latest-loaded version of every id of a raw table."""
-        from ledgerline.operators.dedupe import latest_version
+    def latest(self, table: str, any_version: Column | None = None) -> DataFrame:
+        """The latest-loaded version of every id of a raw table.
+
+        ``any_version`` leaves out ids of which no version meets it.
+        """
+        from ledgerline.operators.dedupe import latest_version, with_any_version
 
         rows = self.table(table)
+        if any_version is not None:
+            rows = with_any_version(rows, any_version)
         return latest_version(rows, ties=[x for x in rows.columns if x not in PAYLOAD_COLUMNS])
 
     def load_report(self) -> DataFrame:

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators.cleaning import clean_product_events
-from ledgerline.sources.event_store import batch_changes, complete_batches, new_batch, read_events, upsert_events
+from ledgerline.sources.event_store import batch_changes, read_events, upsert_events
 from ledgerline.sources.schemas import RAW_SCHEMAS
+from ledgerline.sources.sinks import complete_batches, new_batch
 
 c = F.col
 USAGE = "account_id bigint, user_id bigint, usage_date date, events bigint"
