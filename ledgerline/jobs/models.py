@@ -37,10 +37,13 @@ def build_base(run: Run) -> DataFrame:
     )
 
 
+def recent_events(run: Run) -> DataFrame:
+    """The latest version of every event that was recent in some version: all that health counts."""
+    return run.sources.latest("product_events", any_version=rollups.is_recent(run.cfg))
+
+
 def build_health(run: Run, keep_base: bool = False) -> DataFrame:
-    # Health counts recent events only; an event may have moved into or out of the window.
-    events = run.sources.latest("product_events", any_version=rollups.is_recent(run.cfg))
-    return acc.account_health(build_base(run), run.latest("product_users"), events, run.cfg, keep_base)
+    return acc.account_health(build_base(run), run.latest("product_users"), recent_events(run), run.cfg, keep_base)
 
 
 def build_attribution(run: Run) -> DataFrame:

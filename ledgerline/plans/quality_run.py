@@ -1,8 +1,9 @@
 """The full data-test run: about a hundred rules over staged tables and
 models, plus three assertions.
 
-Each model under test is materialised once (a reliable checkpoint) and every
-rule reads it from there, so no model is recomputed per rule.  The failing
+Each model under test is materialised once (a reliable checkpoint).  While it
+is written, Spark counts the rows that break each row-level rule, so only rules
+with failures read the model again.  The failing
 rows of all rules share one shape and are written in a single job,
 partitioned by rule; the per-rule report is counted from that stored table.
 Staging rules warn; model rules raise an error unless marked as warnings.
@@ -13,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,22 +86,39 @@ class RuleSet:
     fused: one pass over the table evaluates every such rule and emits a row
     per failure.  Uniqueness and relationships need an aggregate or a join
     of their own.
+
+    Row-level rules may be given before their table (``df`` None);
+    :meth:`stored` then counts their failures while it stores the table.
     """
 
     def __init__(self):
         self.rules: list[Rule] = []
         self.failures: list[DataFrame] = []
-        self._row_rules: dict[int, tuple[DataFrame, str, list[tuple[str, Column, Column | None]]]] = {}
+        self._tables: dict[tuple[str, str], DataFrame] = {}
+        self._row_rules: dict[tuple[str, str], tuple[str, list[tuple[str, Column, Column | None]]]] = {}
+        self._counted: dict[str, int] = {}
+
+    def stored(self, layer: str, table: str, df: DataFrame) -> DataFrame:
+        """Store a table, counting the rows that break its row-level rules on the way."""
+        rules = self._row_rules[layer, table][1]
+        counts = Observation(f"rules of {table}")
+        failed = [F.count_if(F.coalesce(fails, F.lit(False))).alias(name) for name, fails, _ in rules]
+        out = df.observe(counts, *failed).checkpoint(eager=True)
+        self._counted |= counts.get
+        self._tables[layer, table] = out
+        return out
 
     def _add(self, rule: Rule, failures: DataFrame | None):
         self.rules.append(rule)
         if failures is not None:
             self.failures.append(failures)
 
-    def _row_rule(self, rule: Rule, df: DataFrame, key: str, fails: Column, detail: Column | None):
+    def _row_rule(self, rule: Rule, df: DataFrame | None, key: str, fails: Column, detail: Column | None):
         self._add(rule, None)
-        entry = self._row_rules.setdefault(id(df), (df, key, []))
-        entry[2].append((rule.name, fails, detail))
+        if df is not None:
+            self._tables[rule.layer, rule.table] = df
+        entry = self._row_rules.setdefault((rule.layer, rule.table), (key, []))
+        entry[1].append((rule.name, fails, detail))
 
     def not_null(self, layer, table, df, col, key, severity):
         name = f"not_null_{table}_{col}"
@@ -141,7 +159,10 @@ class RuleSet:
     def all_failures(self) -> DataFrame:
         """Failing rows of every rule, in one shape."""
         frames = list(self.failures)
-        for df, key, rules in self._row_rules.values():
+        for place, (key, every) in self._row_rules.items():
+            df, rules = self._tables[place], [r for r in every if self._counted.get(r[0]) != 0]
+            if not rules:
+                continue
             hits = F.array(
                 *[
                     F.when(
@@ -225,50 +246,56 @@ def _optional_staging_rules(rs: RuleSet, run) -> None:
         rs.accepted("staging", "ticket_comments", comments, "author_type", ["agent", "customer"], "id", w)
 
 
-def _model_rules(rs: RuleSet, run, models: dict[str, DataFrame]) -> None:
+def _model_row_rules(rs: RuleSet) -> None:
+    """Rules that single rows of the models keep; counted while the models are stored."""
     e, w = "error", "warn"
-    base, health, attrib = models["account_base"], models["account_health"], models["contact_attribution"]
-    dim, revenue, funnel = models["account_dimension"], models["revenue_movements"], models["lead_funnel"]
     statuses = ["active", "past_due", "trialing", "cancelled"]
     health_values = ["healthy", "at_risk", "inactive", "churned"]
+    for layer, table, key, others in [
+        ("intermediate", "account_base", "account_id", ["account_name"]),
+        ("intermediate", "account_health", "account_id", ["health_status"]),
+        ("intermediate", "contact_attribution", "contact_id", []),
+        ("marts", "account_dimension", "account_id", ["account_name"]),
+        ("marts", "revenue_movements", "account_id", []),
+        ("marts", "lead_funnel", "lead_id", ["email", "lead_created_at", "lead_score"]),
+        ("marts", "calendar", "date_day", []),
+    ]:
+        for column in [key, *others]:
+            rs.not_null(layer, table, None, column, key, e)
+    for layer, table, column, values, severity in [
+        ("intermediate", "account_base", "subscription_status", statuses, w),
+        ("intermediate", "account_health", "health_status", health_values, e),
+        ("marts", "account_dimension", "subscription_status", statuses, w),
+        ("marts", "account_dimension", "account_segment", ["enterprise", "mid_market", "smb", "unmonetized"], e),
+        ("marts", "account_dimension", "health_status", health_values, e),
+        ("marts", "revenue_movements", "mrr_type",
+         ["new", "expansion", "contraction", "stable", "churned", "trial"], e),
+    ]:
+        rs.accepted(layer, table, None, column, values, "account_id", severity)
+    rs.accepted("marts", "lead_funnel", None, "funnel_stage",
+                ["lead", "mql", "sql", "in_pipeline", "won", "lost"], "lead_id", e)
+    rs.expression("intermediate", "account_health", None, c("mrr") >= 0, "mrr_nonnegative", "account_id", e)
+
 
-    rs.key("intermediate", "account_base", base, "account_id", e)
-    rs.not_null("intermediate", "account_base", base, "account_name", "account_id", e)
-    rs.accepted("intermediate", "account_base", base, "subscription_status", statuses, "account_id", w)
+def _model_rules(rs: RuleSet, run, models: dict[str, DataFrame]) -> None:
+    """Rules that compare the rows of the models with one another."""
+    e = "error"
+    base, health, attrib = models["account_base"], models["account_health"], models["contact_attribution"]
+    dim, revenue, funnel = models["account_dimension"], models["revenue_movements"], models["lead_funnel"]
+
+    rs.unique("intermediate", "account_base", base, "account_id", e)
+    rs.unique("intermediate", "account_health", health, "account_id", e)
+    rs.unique("intermediate", "contact_attribution", attrib, "contact_id", e)
+    rs.unique("marts", "account_dimension", dim, "account_id", e)
+    rs.unique("marts", "lead_funnel", funnel, "lead_id", e)
+    rs.unique("marts", "calendar", models["calendar"], "date_day", e)
 
-    rs.key("intermediate", "account_health", health, "account_id", e)
     rs.relationship("intermediate", "account_health", health, "account_id", base, "account_id",
                     "account_id", e)
-    rs.not_null("intermediate", "account_health", health, "health_status", "account_id", e)
-    rs.accepted("intermediate", "account_health", health, "health_status", health_values,
-                "account_id", e)
-    rs.expression("intermediate", "account_health", health, c("mrr") >= 0, "mrr_nonnegative",
-                  "account_id", e)
-
-    rs.key("intermediate", "contact_attribution", attrib, "contact_id", e)
     rs.relationship("intermediate", "contact_attribution", attrib, "account_id", base, "account_id",
                     "contact_id", e)
-
-    rs.key("marts", "account_dimension", dim, "account_id", e)
-    rs.not_null("marts", "account_dimension", dim, "account_name", "account_id", e)
-    rs.accepted("marts", "account_dimension", dim, "subscription_status", statuses, "account_id", w)
-    rs.accepted("marts", "account_dimension", dim, "account_segment",
-                ["enterprise", "mid_market", "smb", "unmonetized"], "account_id", e)
-    rs.accepted("marts", "account_dimension", dim, "health_status", health_values, "account_id", e)
-
-    rs.not_null("marts", "revenue_movements", revenue, "account_id", "account_id", e)
     rs.relationship("marts", "revenue_movements", revenue, "account_id", dim, "account_id",
                     "account_id", e)
-    rs.accepted("marts", "revenue_movements", revenue, "mrr_type",
-                ["new", "expansion", "contraction", "stable", "churned", "trial"], "account_id", e)
-
-    rs.key("marts", "lead_funnel", funnel, "lead_id", e)
-    for col in ["email", "lead_created_at", "lead_score"]:
-        rs.not_null("marts", "lead_funnel", funnel, col, "lead_id", e)
-    rs.accepted("marts", "lead_funnel", funnel, "funnel_stage",
-                ["lead", "mql", "sql", "in_pipeline", "won", "lost"], "lead_id", e)
-
-    rs.key("marts", "calendar", models["calendar"], "date_day", e)
 
     cfg = run.cfg
     rs.assertion("assert_mrr_positive_and_arr_consistent", "account_dimension",
@@ -296,24 +323,21 @@ def run_quality_tests(run, target: str | None = None) -> DataFrame:
     # built on it.
     from ledgerline.jobs.concurrency import run_all
 
+    rs = RuleSet()
+    _model_row_rules(rs)
     models = run_all(
         {
-            "account_base": lambda: m.build_base(run).checkpoint(eager=True),
-            "contact_attribution": lambda: m.build_attribution(run).checkpoint(eager=True),
-            "lead_funnel": lambda: m.build_funnel(run).checkpoint(eager=True),
+            "account_base": lambda: rs.stored("intermediate", "account_base", m.build_base(run)),
+            "contact_attribution": lambda: rs.stored("intermediate", "contact_attribution", m.build_attribution(run)),
+            "lead_funnel": lambda: rs.stored("marts", "lead_funnel", m.build_funnel(run)),
+            "calendar": lambda: rs.stored("marts", "calendar", m.build_calendar(run)),
         }
     )
-    models["account_health"] = acc.account_health(
-        models["account_base"], run.latest("product_users"), run.latest("product_events"), cfg
-    ).checkpoint(eager=True)
-    models["account_dimension"] = acc.account_dimension(
-        models["account_health"], models["contact_attribution"], run.latest("opportunities"), cfg
-    ).checkpoint(eager=True)
-    models["revenue_movements"] = m.build_revenue(run, models["account_dimension"]).checkpoint(
-        eager=True
-    )
-    models["calendar"] = m.build_calendar(run)
-    rs = RuleSet()
+    health = acc.account_health(models["account_base"], run.latest("product_users"), m.recent_events(run), cfg)
+    models["account_health"] = health = rs.stored("intermediate", "account_health", health)
+    dimension = acc.account_dimension(health, models["contact_attribution"], run.latest("opportunities"), cfg)
+    models["account_dimension"] = dimension = rs.stored("marts", "account_dimension", dimension)
+    models["revenue_movements"] = rs.stored("marts", "revenue_movements", m.build_revenue(run, dimension))
     _staging_rules(rs, run)
     _optional_staging_rules(rs, run)
     _model_rules(rs, run, models)
