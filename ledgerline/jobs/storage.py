@@ -20,7 +20,8 @@ from ledgerline.jobs.models import (
 from ledgerline.plans.incremental import events_by_month, write_by_month
 from ledgerline.sources.sinks import (
     commit_version,
-    publish_view,
+    current_version,
+    publish_stored,
     query_marts,
     read_from_set,
     scratch_location,
@@ -86,9 +87,12 @@ def build_marts(run: Run, root: str) -> None:
 
 
 def publish_marts(spark: SparkSession, root: str) -> None:
-    """Make the current marts under ``root`` readable by name in SQL."""
+    """Make the current marts under ``root`` readable by name, in every session of the catalog."""
+    version = current_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no complete marts under {root}")
     for name in MARTS:
-        publish_view(read_from_set(spark, root, name), name)
+        publish_stored(spark, f"{version}/{name}", name)
 
 
 def nightly_mart_build(

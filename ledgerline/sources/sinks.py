@@ -88,9 +88,9 @@ def current_version(spark: SparkSession, table_path: str) -> str | None:
 def publish_table(df: DataFrame, table_path: str, partition_by: list[str] | None = None) -> str:
     """Replace a table in full by writing a new committed version.
 
-    Returns the version's path.  Earlier versions stay in place (readers of
-    an older version are never cut off); retiring them is an operator's
-    storage-retention decision, outside this library.
+    Returns the version's path.  Earlier versions stay in place, so readers of
+    an older version are never cut off; :func:`retired_versions` tells which
+    ones may go.
     """
     target = f"{table_path}/{_new_version_name()}"
     writer = df.write.mode("errorifexists")
@@ -100,6 +100,29 @@ def publish_table(df: DataFrame, table_path: str, partition_by: list[str] | None
     return target
 
 
+def retired_versions(
+    spark: SparkSession, table_path: str, keep: int = 3, older_than: dt.timedelta = dt.timedelta(days=7)
+) -> list[str]:
+    """Paths of versions that storage no longer needs, oldest first.
+
+    A version is retired when ``keep`` newer ones are complete and the one that
+    replaced it is older than ``older_than``, by which time its readers have
+    ended.  Folders of failed runs count once they are that old and a newer
+    version is complete.  Nothing is deleted here: hand the list to whatever
+    cleans the storage.
+    """
+    limit = f"{VERSION_PREFIX}{dt.datetime.now(dt.timezone.utc) - older_than:%Y%m%dT%H%M%S%f}"
+    complete = committed_versions(spark, table_path)
+    names = [n for n in list_dirs(spark, table_path) if n.startswith(VERSION_PREFIX)]
+    retired = []
+    for name in names:
+        newer = [n for n in complete if n > name]
+        replaced = bool(newer) and newer[0] < limit
+        if replaced and (name not in complete or len(newer) >= keep):
+            retired.append(f"{table_path}/{name}")
+    return retired
+
+
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current committed version of a published table."""
     version = current_version(spark, table_path)
@@ -138,6 +161,15 @@ def complete_batches(spark: SparkSession, root: str, last_written: str = "") ->
     return {int(n[6:].split("-")[0]): p for n, p in paths.items() if path_exists(spark, f"{p}{last_written}/_SUCCESS")}
 
 
+def publish_stored(spark: SparkSession, path: str, name: str) -> None:
+    """Give stored files a name in the catalog, in place of what it named before.
+
+    Every session of the catalog can query it; a query that runs goes on with
+    the files it began with.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Make a staging or intermediate result queryable by name without storing it."""
     df.createOrReplaceTempView(name)

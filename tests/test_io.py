@@ -208,6 +208,8 @@ def test_marts_change_together_and_are_read_by_name(spark, data_dir, monkeypatch
     ids = next(r for r in catalog if (r.mart, r.column_name) == ("account_dimension", "account_id"))
     n = query_marts(spark, "SELECT count(*) AS n FROM account_dimension").first().n
     assert (ids.data_type, ids.row_count, ids.null_count) == ("bigint", n, 0)
+    # Another user's session finds the marts too.
+    assert query_marts(spark.newSession(), "SELECT count(*) AS n FROM account_dimension").first().n == n
 
     def fail(*_):
         raise RuntimeError("revenue failed")
@@ -240,6 +242,25 @@ def test_published_versions_keep_the_previous_one_readable(spark):
     assert sorted(r.x for r in read_table(spark, table).collect()) == [2, 3]
 
 
+def test_only_replaced_and_old_versions_are_retired(spark, tmp_path):
+    from ledgerline.sources.sinks import retired_versions
+
+    day = dt.timedelta(days=1)
+    now = dt.datetime.now(dt.timezone.utc)
+    names = {age: f"v={now - age * day:%Y%m%dT%H%M%S%f}-x" for age in (40, 30, 20, 10, 9, 1)}
+    for age, name in names.items():
+        (tmp_path / name).mkdir()
+        if age != 10:  # a run that failed
+            (tmp_path / name / "_SUCCESS").touch()
+
+    def retired(keep):
+        return [p.rpartition("/")[2] for p in retired_versions(spark, str(tmp_path), keep)]
+
+    assert retired(3) == [names[40], names[30], names[10]]
+    assert retired(1) == [names[40], names[30], names[20], names[10]]
+    assert retired_versions(spark, str(tmp_path / "none")) == []
+
+
 def test_csv_sources_are_cast_by_name_and_bad_values_rejected(spark):
     root = scratch()
     events = raw(spark, "product_events", [
