@@ -119,3 +119,81 @@ def test_cleaners_keep_every_row(spark, data_dir):
     for table, fn in [("accounts", cleaning.clean_accounts), ("leads", cleaning.clean_leads),
                       ("tickets", cleaning.clean_tickets), ("contacts", cleaning.clean_contacts)]:
         assert fn(src.table(table)).count() == src.table(table).count()
+
+
+def test_opportunities_past_their_close_date(spark):
+    past, today = dt.date(2024, 2, 9), dt.date(2024, 2, 10)
+    opps = raw(spark, "opportunities", [
+        {"id": 1, "stage": " Proposal ", "close_date": past, "name": " Deal "},
+        {"id": 2, "stage": "proposal", "close_date": today, "amount": Decimal("1"), "owner_id": 4},
+        {"id": 3, "stage": "closed_won", "close_date": past},
+        {"id": 4, "stage": "Closed_Won", "close_date": past},
+        {"id": 5, "stage": None, "close_date": past},
+    ])
+    out = by_id(cleaning.clean_opportunities(opps, AS_OF))
+    assert (out[1].name, out[1].stage, out[1].is_amount_null, out[1].is_owner_null) == ("Deal", "proposal", True, True)
+    assert (out[2].is_amount_null, out[2].is_owner_null) == (False, False)
+    # The flag reads the stage as delivered.
+    assert [out[i].is_close_date_past for i in range(1, 6)] == [True, False, False, True, None]
+
+
+def test_activities_and_comments_flag_what_is_missing(spark):
+    acts = by_id(cleaning.clean_activities(raw(spark, "activities", [
+        {"id": 1, "type": " Call ", "subject": " kept ", "occurred_at": ts(2024, 1, 1)}, {"id": 2}])))
+    assert (acts[1].type, acts[1].subject, acts[1].is_type_null, acts[1].is_date_null) == ("call", " kept ", False, False)
+    assert (acts[2].is_type_null, acts[2].is_date_null) == (True, True)
+    said = by_id(cleaning.clean_ticket_comments(raw(spark, "ticket_comments", [
+        {"id": 1, "author_type": "AGENT ", "body": ""}, {"id": 2}])))
+    assert (said[1].author_type, said[1].is_author_null, said[1].is_body_null) == ("agent", False, False)
+    assert (said[2].is_author_null, said[2].is_body_null) == (True, True)
+
+
+def test_product_companies_and_users(spark):
+    companies = by_id(cleaning.clean_product_companies(raw(spark, "product_companies", [
+        {"id": 1, "name": " W ", "plan": " Growth", "seat_count": 0, "account_id": 7}, {"id": 2}])))
+    assert tuple(companies[1]) == (1, 7, "W", "growth", 0, False, False, False)
+    assert tuple(companies[2])[-3:] == (True, True, True)
+    users = by_id(cleaning.clean_product_users(raw(spark, "product_users", [
+        {"id": 1, "email": " A@X.io", "role": "Admin", "status": "ACTIVE", "last_seen_at": ts(2024, 2, 8, 23)}, {"id": 2}]), AS_OF))
+    # Calendar days, not full days of 24 hours.
+    assert (users[1].email, users[1].role, users[1].status, users[1].days_since_seen) == ("a@x.io", "admin", "active", 2)
+    assert (users[2].is_signup_null, users[2].is_last_seen_null, users[2].days_since_seen) == (True, True, None)
+
+
+def test_contacts_are_ranked_by_age(spark):
+    out = by_id(cleaning.clean_contacts(raw(spark, "contacts", [
+        {"id": 1, "account_id": 7, "is_primary": True, "email": "a@x.io", "created_at": ts(2024, 1, 2), "lead_id": 3},
+        {"id": 2, "account_id": 7, "is_primary": True, "email": " A@x.io", "created_at": ts(2024, 1, 1)},
+        {"id": 3, "account_id": 7, "is_primary": None, "email": None, "created_at": None},
+        {"id": 4, "account_id": 7, "is_primary": None, "email": None, "created_at": ts(2024, 1, 1)},
+    ])))
+    assert {i: (r.primary_row_num, r.email_row_num, r.is_lead_unlinked) for i, r in out.items()} == {
+        1: (2, 2, False), 2: (1, 1, True), 3: (2, 2, True), 4: (1, 1, True),
+    }
+
+
+def test_repeated_tickets_are_ranked_by_age(spark):
+    same = {"account_id": 7, "subject": "Broken", "status": "open"}
+    out = by_id(cleaning.clean_tickets(raw(spark, "tickets", [
+        {"id": 1, **same, "created_at": ts(2024, 1, 1, 9)},
+        {"id": 2, **same, "created_at": ts(2024, 1, 1, 8)},
+        {"id": 3, **same, "status": "Open", "created_at": ts(2024, 1, 1, 7)},
+        {"id": 4, "status": "solved", "category": "bug", "agent_id": 5, "first_response_at": ts(2024, 1, 1)},
+    ])))
+    assert [out[i].ticket_row_num for i in (1, 2, 3)] == [2, 1, 1]
+    assert (out[4].is_solved_date_missing, out[4].is_category_null, out[4].is_agent_null, out[4].is_no_response) == (True, False, False, False)
+
+
+def test_touches_invoices_and_events_flag_what_is_odd(spark):
+    touches = by_id(cleaning.clean_campaign_members(raw(spark, "campaign_members", [
+        {"id": 1, "first_touch_at": ts(2024, 1, 2), "last_touch_at": ts(2024, 1, 1)},
+        {"id": 2, "first_touch_at": ts(2024, 1, 2), "last_touch_at": ts(2024, 1, 2)}, {"id": 3}])))
+    assert [touches[i].is_touch_date_broken for i in (1, 2, 3)] == [True, False, None]
+    invoices = by_id(cleaning.clean_invoices(raw(spark, "invoices", [
+        {"id": 1, "status": "paid", "amount": Decimal(0)}, {"id": 2, "status": "Paid", "amount": Decimal(1)}]), AS_OF))
+    assert (invoices[1].is_paid_missing_date, invoices[1].is_zero_amount) == (True, True)
+    assert (invoices[2].status, invoices[2].is_paid_missing_date, invoices[2].is_zero_amount) == ("paid", False, False)
+    events = by_id(cleaning.clean_product_events(raw(spark, "product_events", [
+        {"id": 1, "event_name": " Login", "properties": "{}", "occurred_at": ts(2024, 1, 1)}, {"id": 2}])))
+    assert (events[1].event_name, events[1].is_date_null, events[1].is_properties_null) == ("login", False, False)
+    assert (events[2].is_date_null, events[2].is_properties_null) == (True, True)
