@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,9 @@ from ledgerline.llm.tables import components, stored
 # Characters in a shingle; one shingle starts at each character that has enough to its right.
 SHINGLE_CHARS = 12
 SHINGLES = rf"(?s)(?=(.{{{SHINGLE_CHARS}}}))."
+# Signatures take only the shingles that start a word, or any character of a run
+# without spaces, up to the line's end.  They propose pairs; all shingles decide.
+SIGNATURE_SHINGLES = rf"(?s)(?=(.{{1,{SHINGLE_CHARS}}}))(?:[^ ]{{1,{SHINGLE_CHARS - 1}}}(?: +|$)|.)"
 # Constants whose exclusive-or with the hashes reorders them, one per minimum.
 ORDERS = [int(x) for x in np.random.default_rng(11).integers(-(1 << 63), (1 << 63) - 1, 12)]
 # Six bands of two minima: a pair at the threshold shares none once in 140 times,
@@ -18,39 +23,45 @@ ORDERS = [int(x) for x in np.random.default_rng(11).integers(-(1 << 63), (1 << 6
 BANDS = 6
 BAND_ROWS = 2
 MIN_SIMILARITY = 0.75
-# Most shingles that one row of a comparison within a band holds from each side,
-# about; a line counts as a few more than it has.
-BLOCK_SHINGLES = 200_000
-LINE_WEIGHT = 200
+# A pair at the threshold has fewer of its twelve minima in common once in 26,000 times.
+COMMON_MINIMA = 3
+# Most lines that one row of a comparison within a band holds from each side, about.
+BLOCK_LINES = 500
 
 
 def _split_lines(docs: DataFrame) -> DataFrame:
-    """Every line long enough for a shingle, in lower case, with the key of its text."""
+    """Every line with any text, in lower case, with the key of its text."""
     lines = docs.select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    line = F.trim(F.lower("line"))
     return (
-        lines.withColumn("line", line)
-        .filter(F.length("line") >= SHINGLE_CHARS)
+        lines.withColumn("line", F.trim(F.lower("line")))
+        .filter(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
         .withColumn("line_key", F.unhex(F.md5("line")))
     )
 
 
-def _shingles(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(SHINGLES), F.lit(1))
+def _shingles(line: Column, pattern: str = SHINGLES) -> Column:
+    return F.regexp_extract_all(line, F.lit(pattern), F.lit(1))
 
 
-def _minima(lines: DataFrame) -> DataFrame:
-    """Smallest shingle hash of each line under each hash function, once per distinct line."""
-    shingle = F.xxhash64("shingle")
-    names = [f"m{i}" for i in range(BANDS * BAND_ROWS)]
+def _signatures(lines: DataFrame) -> DataFrame:
+    """Smallest shingle hash of each distinct line under each hash function: id, line_key, minima."""
+    shingles = F.explode(_shingles(F.col("line"), SIGNATURE_SHINGLES)).alias("shingle")
+    least = [F.min(F.col("h").bitwiseXOR(F.lit(x))) for x in ORDERS]
     return (
-        lines.select("line_key", F.explode(_shingles(F.col("line"))).alias("shingle"))
-        .select("line_key", shingle.alias("h"))
+        lines.filter(F.length("line") >= SHINGLE_CHARS)
+        .select("line_key", shingles)
+        .select("line_key", F.xxhash64("shingle").alias("h"))
         .groupBy("line_key")
-        .agg(*(F.min(F.col("h").bitwiseXOR(F.lit(x))).alias(n) for x, n in zip(ORDERS, names, strict=True)))
+        .agg(F.array(*least).alias("minima"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
 
 
+def _alike(a: Column, b: Column) -> Column:
+    """Whether two signatures have enough in common for a closer look."""
+    return F.size(F.array_intersect(a, b)) >= COMMON_MINIMA
+
+
 def _similar(a: Column, b: Column) -> Column:
     """Whether two shingle sets overlap by 75 % or more."""
     common = F.size(F.array_intersect(a, b))
@@ -58,28 +69,47 @@ def _similar(a: Column, b: Column) -> Column:
     return fits & (common >= MIN_SIMILARITY * (F.size(a) + F.size(b) - common))
 
 
-def _links_between_classes(banded: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+def _compared(lines: DataFrame, signatures: DataFrame, wanted: DataFrame) -> DataFrame:
+    """What the wanted lines are compared by: id, minima and set, all their shingles hashed."""
+    keys = signatures.join(wanted, "id")
+    shingles = F.transform(_shingles(F.first("line")), lambda s: F.hash(s))
+    return (
+        lines.select("line_key", "line")
+        .join(keys, "line_key")
+        .groupBy("id")
+        .agg(F.first("minima").alias("minima"), F.array_distinct(shingles).alias("set"))
+    )
+
+
+def _links_between_classes(banded: DataFrame, classes: DataFrame, compared: DataFrame) -> DataFrame:
     """Classes to join, ``a``-``b``, because lines of a common band are similar.
 
-    Lines of one class need no comparison.  All others of a band are compared,
-    in blocks of which every two meet in a row of their own.
+    Lines of one class need no comparison.  All others of a band are dealt into
+    blocks, and every two blocks meet in a row of their own, on any task.
     """
     placed = stored(
         banded.join(classes, "id", "left").select("band", "id", F.coalesce("component", "id").alias("class")),
         "line_bands",
     )
-    apart = placed.groupBy("band").agg(F.min("class").alias("_least"), F.max("class").alias("_most"))
-    members = placed.join(apart.filter("_least < _most").select("band"), "band").join(sets, "id")
-    members = stored(members, "line_members")
-    weight = F.sum(F.size("set") + LINE_WEIGHT)
-    blocks = members.groupBy("band").agg(F.ceil(weight / BLOCK_SHINGLES).cast("int").alias("_blocks"))
+    mixed = (
+        placed.groupBy("band")
+        .agg(
+            F.ceil(F.count(F.lit(1)) / BLOCK_LINES).cast("int").alias("_blocks"),
+            F.min("class").alias("_least"),
+            F.max("class").alias("_most"),
+        )
+        .filter("_least < _most")
+    )
     own = F.pmod(F.xxhash64("id"), F.col("_blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    line = F.struct("id", "class", "set")
+    line = F.struct("id", "class", "minima", "set")
     met = (
-        members.join(blocks, "band")
-        .select("band", "id", "class", "set", own.alias("_own"), other.alias("_other"))
-        .groupBy("band", F.least("_own", "_other").alias("_i"), F.greatest("_own", "_other").alias("_j"))
+        placed.join(mixed, "band")
+        .select("band", "id", "class", own.alias("_own"), other.alias("_other"))
+        .join(compared, "id")
+        .withColumns({"_i": F.least("_own", "_other"), "_j": F.greatest("_own", "_other")})
+        .repartition("band", "_i", "_j")
+        .groupBy("band", "_i", "_j")
         .agg(
             F.collect_list(F.when(F.col("_own") <= F.col("_other"), line)).alias("left"),
             F.collect_list(F.when(F.col("_own") >= F.col("_other"), line)).alias("right"),
@@ -91,6 +121,7 @@ def _links_between_classes(banded: DataFrame, classes: DataFrame, sets: DataFram
             "right",
             lambda y: (x["class"] != y["class"])
             & ((F.col("_i") < F.col("_j")) | (x["id"] < y["id"]))
+            & _alike(x["minima"], y["minima"])
             & _similar(x["set"], y["set"]),
         )
         return F.array_distinct(F.transform(new, lambda y: F.struct(x["class"].alias("a"), y["class"].alias("b"))))
@@ -112,22 +143,21 @@ def duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     confirms a link.  One line of each class stays: the first by doc_id, then
     by position.
 
-    Lines under 12 characters are too short to judge and stay.  Null texts
-    have no lines.  Rows repeated with id and text count as one document.
+    Lines under 12 characters have only exact copies.  Blank lines are none and
+    stay.  Null texts have no lines.  Rows repeated with id and text count as
+    one document.
     """
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).withColumn(
         "text_hash", F.xxhash64("text")
     )
     lines = _split_lines(source)
-    signatures = stored(_minima(lines).withColumn("id", F.monotonically_increasing_id()), "line_signatures")
-    bands = F.array(
-        *(F.xxhash64(F.lit(b), *(f"m{b * BAND_ROWS + r}" for r in range(BAND_ROWS))) for b in range(BANDS))
-    )
+    signatures = stored(_signatures(lines), "line_signatures")
+    minima = [F.element_at("minima", i + 1) for i in range(BANDS * BAND_ROWS)]
+    bands = F.array(*(F.xxhash64(F.lit(b), *minima[b * BAND_ROWS : (b + 1) * BAND_ROWS]) for b in range(BANDS)))
     banded = signatures.select("id", F.explode(bands).alias("band"))
-    mixed = F.xxhash64("id")
     hubs = (
         banded.groupBy("band")
-        .agg(F.min("id").alias("least"), F.max("id").alias("most"), F.min_by("id", mixed).alias("any"))
+        .agg(F.min("id").alias("least"), F.max("id").alias("most"), F.min_by("id", F.xxhash64("id")).alias("any"))
         .filter(F.col("least") < F.col("most"))
     )
     pairs = (
@@ -137,29 +167,26 @@ def duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
         .distinct()
     )
+
     pairs = stored(pairs, "line_pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    keys = signatures.select("id", "line_key")
-    sets = stored(
-        lines.select("line_key", "line")
-        .join(keys.join(involved, "id"), "line_key")
-        .groupBy("id")
-        .agg(F.first("line").alias("line"))
-        .select("id", F.array_distinct(F.transform(_shingles(F.col("line")), lambda s: F.hash(s))).alias("set")),
-        "line_sets",
-    )
+    compared = stored(_compared(lines, signatures, involved), "compared_lines")
+
+    def side(x: str) -> DataFrame:
+        return compared.select(F.col("id").alias(x), F.col("minima").alias(f"minima_{x}"), F.col("set").alias(f"set_{x}"))
+
     links = (
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("set").alias("set_a")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("set").alias("set_b")), "b")
-        .filter(_similar(F.col("set_a"), F.col("set_b")))
+        pairs.join(side("a"), "a")
+        .join(side("b"), "b")
+        .filter(_alike(F.col("minima_a"), F.col("minima_b")) & _similar(F.col("set_a"), F.col("set_b")))
         .select("a", "b")
     )
     classes = components(links)
     shared = banded.join(hubs.select("band"), "band")
-    between = stored(_links_between_classes(shared, classes, sets), "class_links")
+    between = stored(_links_between_classes(shared, classes, compared), "class_links")
     if not between.isEmpty():
         classes = components(classes.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(between))
-    classes = classes.join(keys, "id").select("line_key", "component")
+    classes = classes.join(signatures.select("id", "line_key"), "id").select("line_key", "component")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash", "line_no")
     placed = (
         lines.select("line_key", place.alias("place"))

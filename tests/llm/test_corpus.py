@@ -60,16 +60,16 @@ def test_one_line_of_each_class_stays(spark):
         (2, f"{line.upper()}\nanother page here", ""),
         (3, f"short\n{line.replace('today', 'now')}\nshort", ""),
         (4, None, ""),
-        (5, "", ""),
+        (5, "\n \n", ""),
     ]
     docs = spark.createDataFrame(rows, DOCS)
     got = {r.doc_id: (r.text, r.n_removed) for r in remove_lines(docs, duplicate_lines(docs)).collect()}
     assert got == {
         1: (rows[0][1], 0),
         2: ("another page here", 1),
-        3: ("short\nshort", 1),
+        3: ("short", 2),
         4: (None, 0),
-        5: ("", 0),
+        5: ("\n \n", 0),
     }
 
 
