@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,14 +17,16 @@ SHINGLES = rf"(?s)(?=(.{{{SHINGLE_CHARS}}}))."
 # without spaces, up to the line's end.  They propose pairs; all shingles decide.
 SIGNATURE_SHINGLES = rf"(?s)(?=(.{{1,{SHINGLE_CHARS}}}))(?:[^ ]{{1,{SHINGLE_CHARS - 1}}}(?: +|$)|.)"
 # Constants whose exclusive-or with the hashes reorders them, one per minimum.
-ORDERS = [int(x) for x in np.random.default_rng(11).integers(-(1 << 63), (1 << 63) - 1, 12)]
+ORDERS = [int(x) for x in np.random.default_rng(11).integers(-(1 << 63), (1 << 63) - 1, 32)]
 # Six bands of two minima: a pair at the threshold shares none once in 140 times,
 # and may still be joined through other copies.
 BANDS = 6
 BAND_ROWS = 2
 MIN_SIMILARITY = 0.75
-# A pair at the threshold has fewer of its twelve minima in common once in 26,000 times.
-COMMON_MINIMA = 3
+# Two bits of every minimum make a sketch.  Of 32 minima, a pair at the threshold
+# shows more than 16 that differ once in 70,000 times, unrelated lines almost always.
+ALL_PAIRS_OF_BITS = 0x5555555555555555
+MAX_DIFFERENT = 16
 # Most lines that one row of a comparison within a band holds from each side, about.
 BLOCK_LINES = 500
 
@@ -44,47 +46,53 @@ def _shingles(line: Column, pattern: str = SHINGLES) -> Column:
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
-    """Smallest shingle hash of each distinct line under each hash function: id, line_key, minima."""
-    shingles = F.explode(_shingles(F.col("line"), SIGNATURE_SHINGLES)).alias("shingle")
-    least = [F.min(F.col("h").bitwiseXOR(F.lit(x))) for x in ORDERS]
+    """Bands and sketch of each distinct line, from its smallest shingle hash in every order."""
+    names = [f"m{i}" for i in range(len(ORDERS))]
+    least = [F.min(F.col("h").bitwiseXOR(F.lit(x))).alias(m) for x, m in zip(ORDERS, names, strict=True)]
+    bands = [F.xxhash64(F.lit(b), *names[b * BAND_ROWS : (b + 1) * BAND_ROWS]) for b in range(BANDS)]
+    bits = [F.shiftleft(F.col(m).bitwiseAND(F.lit(3)), 2 * i) for i, m in enumerate(names)]
     return (
         lines.filter(F.length("line") >= SHINGLE_CHARS)
-        .select("line_key", shingles)
+        .select("line_key", F.explode(_shingles(F.col("line"), SIGNATURE_SHINGLES)).alias("shingle"))
         .select("line_key", F.xxhash64("shingle").alias("h"))
         .groupBy("line_key")
-        .agg(F.array(*least).alias("minima"))
+        .agg(*least)
+        .select("line_key", F.array(*bands).alias("bands"), reduce(Column.bitwiseOR, bits).alias("sketch"))
         .withColumn("id", F.monotonically_increasing_id())
     )
 
 
 def _alike(a: Column, b: Column) -> Column:
-    """Whether two signatures have enough in common for a closer look."""
-    return F.size(F.array_intersect(a, b)) >= COMMON_MINIMA
+    """Whether two sketches have enough in common for a closer look."""
+    bits = a.bitwiseXOR(b)
+    return F.bit_count(bits.bitwiseOR(F.shiftright(bits, 1)).bitwiseAND(F.lit(ALL_PAIRS_OF_BITS))) <= MAX_DIFFERENT
 
 
 def _similar(a: Column, b: Column) -> Column:
     """Whether two shingle sets overlap by 75 % or more."""
     common = F.size(F.array_intersect(a, b))
     fits = F.least(F.size(a), F.size(b)) >= MIN_SIMILARITY * F.greatest(F.size(a), F.size(b))
-    return fits & (common >= MIN_SIMILARITY * (F.size(a) + F.size(b) - common))
+    # common / (a + b - common) >= 0.75, with the overlap taken once.
+    return fits & (common * (1 + MIN_SIMILARITY) >= MIN_SIMILARITY * (F.size(a) + F.size(b)))
 
 
 def _compared(lines: DataFrame, signatures: DataFrame, wanted: DataFrame) -> DataFrame:
-    """What the wanted lines are compared by: id, minima and set, all their shingles hashed."""
+    """What the wanted lines are compared by: id, sketch and set, all their shingles hashed."""
     keys = signatures.join(wanted, "id")
     shingles = F.transform(_shingles(F.first("line")), lambda s: F.hash(s))
     return (
         lines.select("line_key", "line")
         .join(keys, "line_key")
         .groupBy("id")
-        .agg(F.first("minima").alias("minima"), F.array_distinct(shingles).alias("set"))
+        .agg(F.first("sketch").alias("sketch"), F.array_distinct(shingles).alias("set"))
     )
 
 
 def _links_between_classes(banded: DataFrame, classes: DataFrame, compared: DataFrame) -> DataFrame:
     """Classes to join, ``a``-``b``, because lines of a common band are similar.
 
-    Lines of one class need no comparison.  All others of a band are dealt into
+    Lines of one class need no comparison.  So the lines outside the largest
+    class of a band are compared with all of its lines.  Both are dealt into
     blocks, and every two blocks meet in a row of their own, on any task.
     """
     placed = stored(
@@ -92,36 +100,43 @@ def _links_between_classes(banded: DataFrame, classes: DataFrame, compared: Data
         "line_bands",
     )
     mixed = (
-        placed.groupBy("band")
-        .agg(
-            F.ceil(F.count(F.lit(1)) / BLOCK_LINES).cast("int").alias("_blocks"),
-            F.min("class").alias("_least"),
-            F.max("class").alias("_most"),
-        )
-        .filter("_least < _most")
+        placed.groupBy("band", "class")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("band")
+        .agg(F.sum("n").alias("_all"), F.max("n").alias("_most"), F.max_by("class", F.struct("n", "class")).alias("_main"))
+        .filter("_all > _most")
     )
-    own = F.pmod(F.xxhash64("id"), F.col("_blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
-    line = F.struct("id", "class", "minima", "set")
+    members = placed.join(mixed, "band")
+
+    def block(n: Column) -> Column:
+        return F.pmod(F.xxhash64("id"), F.ceil(n / BLOCK_LINES)).cast("int")
+
+    def every_block(n: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), (F.ceil(n / BLOCK_LINES) - 1).cast("int")))
+
+    everyone, others = F.col("_all"), F.col("_all") - F.col("_most")
+    outside = F.col("class") != F.col("_main")
+    left = members.filter(outside).select("band", "id", "class", block(others).alias("_i"), every_block(everyone).alias("_j"))
+    right = members.select("band", "id", "class", every_block(others).alias("_i"), block(everyone).alias("_j"), outside.alias("_outside"))
+    line = F.struct("id", "class", "sketch", "set", "_outside")
     met = (
-        placed.join(mixed, "band")
-        .select("band", "id", "class", own.alias("_own"), other.alias("_other"))
+        left.withColumn("_outside", F.lit(None).cast("boolean"))
+        .unionByName(right)
         .join(compared, "id")
-        .withColumns({"_i": F.least("_own", "_other"), "_j": F.greatest("_own", "_other")})
         .repartition("band", "_i", "_j")
         .groupBy("band", "_i", "_j")
         .agg(
-            F.collect_list(F.when(F.col("_own") <= F.col("_other"), line)).alias("left"),
-            F.collect_list(F.when(F.col("_own") >= F.col("_other"), line)).alias("right"),
+            F.collect_list(F.when(F.col("_outside").isNull(), line)).alias("left"),
+            F.collect_list(F.when(F.col("_outside").isNotNull(), line)).alias("right"),
         )
     )
 
     def linked(x: Column) -> Column:
         new = F.filter(
             "right",
-            lambda y: (x["class"] != y["class"])
-            & ((F.col("_i") < F.col("_j")) | (x["id"] < y["id"]))
-            & _alike(x["minima"], y["minima"])
+            lambda y: _alike(x["sketch"], y["sketch"])
+            & (x["class"] != y["class"])
+            & (~y["_outside"] | (x["id"] < y["id"]))
             & _similar(x["set"], y["set"]),
         )
         return F.array_distinct(F.transform(new, lambda y: F.struct(x["class"].alias("a"), y["class"].alias("b"))))
@@ -152,9 +167,7 @@ def duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     )
     lines = _split_lines(source)
     signatures = stored(_signatures(lines), "line_signatures")
-    minima = [F.element_at("minima", i + 1) for i in range(BANDS * BAND_ROWS)]
-    bands = F.array(*(F.xxhash64(F.lit(b), *minima[b * BAND_ROWS : (b + 1) * BAND_ROWS]) for b in range(BANDS)))
-    banded = signatures.select("id", F.explode(bands).alias("band"))
+    banded = signatures.select("id", F.explode("bands").alias("band"))
     hubs = (
         banded.groupBy("band")
         .agg(F.min("id").alias("least"), F.max("id").alias("most"), F.min_by("id", F.xxhash64("id")).alias("any"))
@@ -173,12 +186,12 @@ def duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     compared = stored(_compared(lines, signatures, involved), "compared_lines")
 
     def side(x: str) -> DataFrame:
-        return compared.select(F.col("id").alias(x), F.col("minima").alias(f"minima_{x}"), F.col("set").alias(f"set_{x}"))
+        return compared.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}"), F.col("set").alias(f"set_{x}"))
 
     links = (
         pairs.join(side("a"), "a")
         .join(side("b"), "b")
-        .filter(_alike(F.col("minima_a"), F.col("minima_b")) & _similar(F.col("set_a"), F.col("set_b")))
+        .filter(_alike(F.col("sketch_a"), F.col("sketch_b")) & _similar(F.col("set_a"), F.col("set_b")))
         .select("a", "b")
     )
     classes = components(links)
