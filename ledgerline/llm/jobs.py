@@ -125,9 +125,10 @@ def document_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def document_domains(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Domain of the labelled documents: toxic, low (quality) or good."""
+    """Domain of the documents with both labels: toxic, low (quality) or good."""
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "low").otherwise("good")
-    return _table(spark, source_dir, "labels").select("doc_id", domain.alias("domain"))
+    labels = _table(spark, source_dir, "labels").dropna(subset=["toxic", "quality"])
+    return labels.select("doc_id", domain.alias("domain"))
 
 
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -220,8 +220,9 @@ def duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 def remove_lines(docs: DataFrame, gone: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Take the lines named by ``duplicate_lines`` out of the texts.
 
-    Adds ``n_lines`` and ``n_removed``.  Documents without such lines stay as
-    they are, also those with a null id or text.
+    Adds ``n_lines`` and ``n_removed``, in place of columns of that name.
+    Documents without such lines stay as they are, also those with a null id or
+    text.
     """
     per_doc = gone.groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("_gone"))
     same = F.col(f"d.{doc_id}").eqNullSafe(F.col("g.doc_id")) & (F.xxhash64(f"d.{text}") == F.col("g.text_hash"))
@@ -229,7 +230,7 @@ def remove_lines(docs: DataFrame, gone: DataFrame, doc_id: str = "doc_id", text:
     left = F.filter(lines, lambda x, i: ~F.array_contains("_gone", i))
     cleaned = F.when(F.col("_gone").isNull(), F.col(f"d.{text}")).otherwise(F.array_join(left, "\n"))
     return docs.alias("d").join(per_doc.alias("g"), same, "left").select(
-        *(cleaned.alias(c) if c == text else F.col(f"d.{c}") for c in docs.columns),
+        *(cleaned.alias(c) if c == text else F.col(f"d.{c}") for c in docs.columns if c not in ("n_lines", "n_removed")),
         F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
         F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed"),
     )

@@ -73,6 +73,13 @@ def test_one_line_of_each_class_stays(spark):
     }
 
 
+def test_added_columns_take_the_place_of_others(spark):
+    docs = spark.createDataFrame([(1, "a\na", 9, 9)], "doc_id long, text string, n_lines int, n_removed int")
+    cleaned = remove_lines(docs, duplicate_lines(docs))
+    assert cleaned.columns == ["doc_id", "text", "n_lines", "n_removed"]
+    assert tuple(cleaned.first()) == (1, "a", 2, 1)
+
+
 def test_different_lines_with_a_common_start_stay(spark):
     # Made-up lines: short ones, addresses and text without spaces.
     texts = [
