@@ -288,12 +288,14 @@ def revenue_fact_build(
 
 def monthly_waterfall(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per revenue month: total, new, expansion, contraction, churned and previous total MRR."""
-    return rev.monthly_waterfall(build_revenue(open_run(spark, source_dir)))
+    run = open_run(spark, source_dir)
+    return rev.monthly_waterfall(rev.movements_with_totals(run.latest("subscriptions"), run.cfg))
 
 
 def mrr_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total MRR and subscription rows per revenue month."""
-    return rev.mrr_trend(build_revenue(open_run(spark, source_dir)))
+    run = open_run(spark, source_dir)
+    return rev.mrr_trend(rev.movements_with_totals(run.latest("subscriptions"), run.cfg))
 
 
 def mrr_bridge(

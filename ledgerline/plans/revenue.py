@@ -103,23 +103,27 @@ def month_totals(movements: DataFrame) -> DataFrame:
     )
 
 
-def revenue_movements(
-    subs: DataFrame, dimension: DataFrame, cfg: RunConfig
-) -> DataFrame:
-    """The revenue fact: movements with month totals and account labels.
+def movements_with_totals(subs: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Subscription movements with the totals of their month.
 
     Month totals are a ``groupBy`` joined back by broadcast (one row per
     month), not a window over a whole month in one task.
     """
     moves = subscription_movements(subs, cfg)
     totals = month_totals(moves).withColumnRenamed("revenue_month", "_tm")
+    # One row per month: small by construction.
+    return moves.join(F.broadcast(totals), c("revenue_month") == c("_tm"), "left").drop("_tm")
+
+
+def revenue_movements(
+    subs: DataFrame, dimension: DataFrame, cfg: RunConfig
+) -> DataFrame:
+    """The revenue fact: movements with month totals and account labels."""
     labels = dimension.select(
         c("account_id").alias("_l_account_id"), "account_name", "account_segment"
     )
-    labelled = left_join_skip_null_keys(moves, labels, "account_id", "_l_account_id")
-    # One row per month: small by construction.
-    with_totals = labelled.join(F.broadcast(totals), c("revenue_month") == c("_tm"), "left")
-    return with_totals.withColumn("updated_at", ntz(cfg.as_of)).select(*REVENUE_COLUMNS)
+    labelled = left_join_skip_null_keys(movements_with_totals(subs, cfg), labels, "account_id", "_l_account_id")
+    return labelled.withColumn("updated_at", ntz(cfg.as_of)).select(*REVENUE_COLUMNS)
 
 
 def monthly_waterfall(revenue: DataFrame) -> DataFrame:
