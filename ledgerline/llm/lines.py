@@ -2,33 +2,40 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.tables import components, stored
+from ledgerline.llm.tables import components, ship_code, stored
 
 # Characters in a shingle; one shingle starts at each character that has enough to its right.
 SHINGLE_CHARS = 12
-SHINGLES = rf"(?s)(?=(.{{{SHINGLE_CHARS}}}))."
 # Signatures take only the shingles that start a word, or any character of a run
 # without spaces, up to the line's end.  They propose pairs; all shingles decide.
-SIGNATURE_SHINGLES = rf"(?s)(?=(.{{1,{SHINGLE_CHARS}}}))(?:[^ ]{{1,{SHINGLE_CHARS - 1}}}(?: +|$)|.)"
-# Constants whose exclusive-or with the hashes reorders them, one per minimum.
-ORDERS = [int(x) for x in np.random.default_rng(11).integers(-(1 << 63), (1 << 63) - 1, 32)]
+MINIMA = 32
 # Six bands of two minima: a pair at the threshold shares none once in 140 times,
 # and may still be joined through other copies.
 BANDS = 6
-BAND_ROWS = 2
 MIN_SIMILARITY = 0.75
 # Two bits of every minimum make a sketch.  Of 32 minima, a pair at the threshold
 # shows more than 16 that differ once in 70,000 times, unrelated lines almost always.
 ALL_PAIRS_OF_BITS = 0x5555555555555555
 MAX_DIFFERENT = 16
-# Most lines that one row of a comparison within a band holds from each side, about.
+# Most lines that one comparison within a band holds from each side, about.
 BLOCK_LINES = 500
+# Most characters that are hashed at once, unless a single line has more.
+CHUNK_CHARS = 1_000_000
+
+# Stands after each line's last character; no text can hold it.
+_END = "\ud800"
+_random = np.random.default_rng(11)
+# Constants whose exclusive-or with the hashes reorders them, one per minimum.
+_ORDERS = _random.integers(0, 1 << 64, MINIMA, dtype=np.uint64)
+_FACTORS = _random.integers(0, 1 << 64, 6, dtype=np.uint64) | np.uint64(1)
 
 
 def _split_lines(docs: DataFrame) -> DataFrame:
@@ -41,23 +48,77 @@ def _split_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _shingles(line: Column, pattern: str = SHINGLES) -> Column:
-    return F.regexp_extract_all(line, F.lit(pattern), F.lit(1))
+def _chunks(lines: list[str]) -> list[tuple[int, int]]:
+    """Where to cut a list of lines, so that few characters are hashed at once."""
+    chunk = np.cumsum([len(line) for line in lines]) // CHUNK_CHARS
+    cuts = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(lines)]
+    return list(pairwise(cuts)) if lines else []
+
+
+def _mixed(h: np.ndarray) -> np.ndarray:
+    h = (h ^ (h >> np.uint64(32))) * _FACTORS[5]
+    return h ^ (h >> np.uint64(29))
+
+
+def _shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All characters, a hash of the 12 from each one on, and where each line starts."""
+    end = _END * SHINGLE_CHARS
+    chars = np.frombuffer((end.join(lines) + end).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    starts = np.cumsum([0, *(len(line) + SHINGLE_CHARS for line in lines[:-1])])
+    one = chars.astype(np.uint64)
+    two = one[:-1] * _FACTORS[0] + one[1:]
+    four = two[:-2] * _FACTORS[1] + two[2:]
+    return chars, _mixed(four[:-8] * _FACTORS[2] + four[4:-4] * _FACTORS[3] + four[8:]), starts
+
+
+def _shingle_sets(lines: list[str]) -> Iterator[frozenset[int]]:
+    for i, j in _chunks(lines):
+        _, hashes, starts = _shingles(lines[i:j])
+        for line, start in zip(lines[i:j], starts.tolist(), strict=True):
+            yield frozenset(hashes[start : start + len(line) - SHINGLE_CHARS + 1].tolist())
+
+
+def _signature(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Bands and sketch of each line, from its smallest shingle hash in every order."""
+    chars, hashes, starts = _shingles(lines)
+    gap = (chars == ord(" ")) | (chars == ord(_END))
+    edges = np.flatnonzero(np.diff(gap, prepend=True))
+    words, ends = edges[::2], edges[1::2]
+    # A word gives one shingle, and one more for each character beyond 11.
+    n = np.maximum(ends - words - SHINGLE_CHARS + 2, 1)
+    last = np.cumsum(n)
+    at = np.arange(last[-1]) + np.repeat(words - last + n, n)
+    chosen, first = hashes[at], np.searchsorted(at, starts)
+    least = np.stack([np.minimum.reduceat(chosen ^ x, first) for x in _ORDERS])
+    number = np.arange(BANDS, dtype=np.uint64)[:, None]
+    bands = _mixed(least[: 2 * BANDS : 2] * _FACTORS[4] + least[1 : 2 * BANDS : 2] + number)
+    shifts = 2 * np.arange(MINIMA, dtype=np.uint64)[:, None]
+    return bands.T, np.bitwise_or.reduce((least & np.uint64(3)) << shifts, axis=0)
+
+
+def _sign_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lines = batch.column("line").to_pylist()
+        for i, j in _chunks(lines):
+            bands, sketch = _signature(lines[i:j])
+            ends = pa.array(np.arange(j - i + 1, dtype=np.int32) * BANDS)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("line_key").slice(i, j - i),
+                    pa.ListArray.from_arrays(ends, pa.array(bands.ravel().view(np.int64))),
+                    pa.array(sketch.view(np.int64)),
+                ],
+                ["line_key", "bands", "sketch"],
+            )
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
-    """Bands and sketch of each distinct line, from its smallest shingle hash in every order."""
-    names = [f"m{i}" for i in range(len(ORDERS))]
-    least = [F.min(F.col("h").bitwiseXOR(F.lit(x))).alias(m) for x, m in zip(ORDERS, names, strict=True)]
-    bands = [F.xxhash64(F.lit(b), *names[b * BAND_ROWS : (b + 1) * BAND_ROWS]) for b in range(BANDS)]
-    bits = [F.shiftleft(F.col(m).bitwiseAND(F.lit(3)), 2 * i) for i, m in enumerate(names)]
+    """Bands and sketch of each distinct line that has a shingle."""
     return (
         lines.filter(F.length("line") >= SHINGLE_CHARS)
-        .select("line_key", F.explode(_shingles(F.col("line"), SIGNATURE_SHINGLES)).alias("shingle"))
-        .select("line_key", F.xxhash64("shingle").alias("h"))
-        .groupBy("line_key")
-        .agg(*least)
-        .select("line_key", F.array(*bands).alias("bands"), reduce(Column.bitwiseOR, bits).alias("sketch"))
+        .select("line_key", "line")
+        .mapInArrow(_sign_lines, "line_key binary, bands array<long>, sketch long")
+        .distinct()
         .withColumn("id", F.monotonically_increasing_id())
     )
 
@@ -68,32 +129,94 @@ def _alike(a: Column, b: Column) -> Column:
     return F.bit_count(bits.bitwiseOR(F.shiftright(bits, 1)).bitwiseAND(F.lit(ALL_PAIRS_OF_BITS))) <= MAX_DIFFERENT
 
 
-def _similar(a: Column, b: Column) -> Column:
+def _similar(a: frozenset[int], b: frozenset[int]) -> bool:
     """Whether two shingle sets overlap by 75 % or more."""
-    common = F.size(F.array_intersect(a, b))
-    fits = F.least(F.size(a), F.size(b)) >= MIN_SIMILARITY * F.greatest(F.size(a), F.size(b))
+    if min(len(a), len(b)) < MIN_SIMILARITY * max(len(a), len(b)):
+        return False
     # common / (a + b - common) >= 0.75, with the overlap taken once.
-    return fits & (common * (1 + MIN_SIMILARITY) >= MIN_SIMILARITY * (F.size(a) + F.size(b)))
+    return len(a & b) * (1 + MIN_SIMILARITY) >= MIN_SIMILARITY * (len(a) + len(b))
+
+
+def _similar_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sides = (_shingle_sets(batch.column(c).to_pylist()) for c in ("line_a", "line_b"))
+        similar = pa.array([_similar(a, b) for a, b in zip(*sides, strict=True)], pa.bool_())
+        yield batch.select(["a", "b"]).filter(similar)
 
 
 def _compared(lines: DataFrame, signatures: DataFrame, wanted: DataFrame) -> DataFrame:
-    """What the wanted lines are compared by: id, sketch and set, all their shingles hashed."""
-    keys = signatures.join(wanted, "id")
-    shingles = F.transform(_shingles(F.first("line")), lambda s: F.hash(s))
+    """What the wanted lines are compared by: id, sketch and text."""
+    keys = signatures.select("id", "line_key", "sketch").join(wanted, "id")
     return (
         lines.select("line_key", "line")
         .join(keys, "line_key")
         .groupBy("id")
-        .agg(F.first("sketch").alias("sketch"), F.array_distinct(shingles).alias("set"))
+        .agg(F.first("sketch").alias("sketch"), F.first("line").alias("line"))
     )
 
 
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows of each meeting, from batches sorted by it."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        meeting = batch.column("meeting").to_numpy()
+        if held and held[-1].column("meeting")[0].as_py() != meeting[0]:
+            yield pa.Table.from_batches(held)
+            held = []
+        for i, j in pairwise([0, *(np.flatnonzero(np.diff(meeting)) + 1).tolist(), len(meeting)]):
+            held.append(batch.slice(i, j - i))
+            if j < len(meeting):
+                yield pa.Table.from_batches(held)
+                held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _new_links(rows: pa.Table) -> list[tuple[int, int]]:
+    """Links between the classes of one meeting, none that earlier ones imply."""
+    ids, classes, sketches = (rows.column(c).to_numpy() for c in ("id", "class", "sketch"))
+    left, outside = (rows.column(c).to_numpy() for c in ("left", "outside"))
+    x, y = np.flatnonzero(left), np.flatnonzero(~left)
+    bits = sketches[x, None] ^ sketches[y]
+    alike = np.bitwise_count((bits | (bits >> 1)) & ALL_PAIRS_OF_BITS) <= MAX_DIFFERENT
+    alike &= (classes[x, None] != classes[y]) & (~outside[y] | (ids[x, None] < ids[y]))
+    at = np.nonzero(alike)
+    pairs = np.stack([x[at[0]], y[at[1]]])
+    if not pairs.size:
+        return []
+    close = np.unique(pairs)
+    sets = dict(zip(close.tolist(), _shingle_sets(rows.column("line").take(pa.array(close)).to_pylist()), strict=True))
+    joined: dict[int, int] = {}
+
+    def root(c: int) -> int:
+        while c in joined:
+            c = joined[c]
+        return c
+
+    found = []
+    for i, j in pairs.T.tolist():
+        a, b = root(int(classes[i])), root(int(classes[j]))
+        if a != b and _similar(sets[i], sets[j]):
+            joined[max(a, b)] = min(a, b)
+            found.append((a, b))
+    return found
+
+
+def _link_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _meetings(batches):
+        found = _new_links(rows)
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found, strict=True)], ["a", "b"])
+
+
 def _links_between_classes(banded: DataFrame, classes: DataFrame, compared: DataFrame) -> DataFrame:
     """Classes to join, ``a``-``b``, because lines of a common band are similar.
 
     Lines of one class need no comparison.  So the lines outside the largest
     class of a band are compared with all of its lines.  Both are dealt into
-    blocks, and every two blocks meet in a row of their own, on any task.
+    blocks, and every two blocks have a meeting of their own, on any task.
     """
     placed = stored(
         banded.join(classes, "id", "left").select("band", "id", F.coalesce("component", "id").alias("class")),
@@ -116,34 +239,18 @@ def _links_between_classes(banded: DataFrame, classes: DataFrame, compared: Data
 
     everyone, others = F.col("_all"), F.col("_all") - F.col("_most")
     outside = F.col("class") != F.col("_main")
-    left = members.filter(outside).select("band", "id", "class", block(others).alias("_i"), every_block(everyone).alias("_j"))
-    right = members.select("band", "id", "class", every_block(others).alias("_i"), block(everyone).alias("_j"), outside.alias("_outside"))
-    line = F.struct("id", "class", "sketch", "set", "_outside")
-    met = (
-        left.withColumn("_outside", F.lit(None).cast("boolean"))
-        .unionByName(right)
+    left = members.filter(outside).withColumns({"_i": block(others), "_j": every_block(everyone)})
+    right = members.withColumns({"_i": every_block(others), "_j": block(everyone)})
+    met = left.withColumn("left", F.lit(True)).unionByName(right.withColumn("left", F.lit(False)))
+    return (
+        met.select(F.xxhash64("band", "_i", "_j").alias("meeting"), "id", "class", "left", outside.alias("outside"))
         .join(compared, "id")
-        .repartition("band", "_i", "_j")
-        .groupBy("band", "_i", "_j")
-        .agg(
-            F.collect_list(F.when(F.col("_outside").isNull(), line)).alias("left"),
-            F.collect_list(F.when(F.col("_outside").isNotNull(), line)).alias("right"),
-        )
+        .repartition("meeting")
+        .sortWithinPartitions("meeting")
+        .mapInArrow(_link_meetings, "a long, b long")
+        .distinct()
     )
 
-    def linked(x: Column) -> Column:
-        new = F.filter(
-            "right",
-            lambda y: _alike(x["sketch"], y["sketch"])
-            & (x["class"] != y["class"])
-            & (~y["_outside"] | (x["id"] < y["id"]))
-            & _similar(x["set"], y["set"]),
-        )
-        return F.array_distinct(F.transform(new, lambda y: F.struct(x["class"].alias("a"), y["class"].alias("b"))))
-
-    found = met.select(F.explode(F.flatten(F.transform("left", linked))).alias("link"))
-    return found.select("link.a", "link.b").distinct()
-
 
 def duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Lines to remove: doc_id, text_hash and line_no of every copy but the first.
@@ -162,41 +269,36 @@ def duplicate_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     stay.  Null texts have no lines.  Rows repeated with id and text count as
     one document.
     """
+    ship_code(docs.sparkSession)
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).withColumn(
         "text_hash", F.xxhash64("text")
     )
     lines = _split_lines(source)
     signatures = stored(_signatures(lines), "line_signatures")
-    banded = signatures.select("id", F.explode("bands").alias("band"))
-    hubs = (
-        banded.groupBy("band")
-        .agg(F.min("id").alias("least"), F.max("id").alias("most"), F.min_by("id", F.xxhash64("id")).alias("any"))
-        .filter(F.col("least") < F.col("most"))
-    )
+    same_band = Window.partitionBy("band")
+    hubs = F.array(F.min("id").over(same_band), F.max("id").over(same_band), F.min_by("id", F.xxhash64("id")).over(same_band))
+    banded = signatures.select("id", F.explode("bands").alias("band")).withColumn("hubs", hubs)
+    shared = stored(banded.filter(F.col("hubs")[0] < F.col("hubs")[1]), "shared_bands")
+    compared = stored(_compared(lines, signatures, shared.select("id").distinct()), "compared_lines")
     pairs = (
-        banded.join(hubs, "band")
-        .select("id", F.explode(F.array_distinct(F.array("least", "most", "any"))).alias("hub"))
+        shared.select("id", F.explode("hubs").alias("hub"))
         .filter(F.col("id") != F.col("hub"))
         .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
         .distinct()
     )
 
-    pairs = stored(pairs, "line_pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    compared = stored(_compared(lines, signatures, involved), "compared_lines")
-
     def side(x: str) -> DataFrame:
-        return compared.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}"), F.col("set").alias(f"set_{x}"))
+        return compared.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}"), F.col("line").alias(f"line_{x}"))
 
     links = (
         pairs.join(side("a"), "a")
         .join(side("b"), "b")
-        .filter(_alike(F.col("sketch_a"), F.col("sketch_b")) & _similar(F.col("set_a"), F.col("set_b")))
-        .select("a", "b")
+        .filter(_alike(F.col("sketch_a"), F.col("sketch_b")))
+        .select("a", "b", "line_a", "line_b")
+        .mapInArrow(_similar_pairs, "a long, b long")
     )
     classes = components(links)
-    shared = banded.join(hubs.select("band"), "band")
-    between = stored(_links_between_classes(shared, classes, compared), "class_links")
+    between = stored(_links_between_classes(shared.select("band", "id"), classes, compared), "class_links")
     if not between.isEmpty():
         classes = components(classes.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(between))
     classes = classes.join(signatures.select("id", "line_key"), "id").select("line_key", "component")

@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates
-from ledgerline.llm.lines import duplicate_lines, remove_lines
+from ledgerline.llm.lines import _link_meetings, duplicate_lines, remove_lines
 from ledgerline.llm.mixing import mix_documents
 from ledgerline.llm.neardup import near_duplicates
 from ledgerline.llm.neighbours import nearest
@@ -112,6 +113,21 @@ def test_copies_are_found_among_many_similar_lines(spark):
     assert sorted(r.doc_id for r in duplicate_lines(docs).collect()) == list(range(80, 160))
 
 
+def test_meetings_reach_over_batches_and_skip_links_that_follow():
+    # Made-up rows: three equal lines in one meeting, each from both sides, and a meeting without links.
+    line = "the quick brown fox jumps over the lazy dog"
+    rows = [
+        {"meeting": 1, "id": i, "class": i, "left": left, "outside": True, "sketch": 5, "line": line}
+        for left in (True, False)
+        for i in (1, 2, 3)
+    ]
+    rows += [{**rows[0], "meeting": 2, "left": left, "class": 9} for left in (True, False)]
+    for size in (1, 4, 8):
+        batches = pa.Table.from_pylist(rows).to_batches(max_chunksize=size)
+        links = [link for found in _link_meetings(batches) for link in found.to_pylist()]
+        assert links == [{"a": 1, "b": 2}, {"a": 1, "b": 3}]
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 101)], "a long, b long")
     got = {r.id: r.component for r in components(edges).collect()}
