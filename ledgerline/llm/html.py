@@ -131,7 +131,7 @@ def page_blocks(html: str | None) -> list[tuple[str, bool]]:
     return [(text, main) for text, main, named in parser.blocks if named in around]
 
 
-def shared_lines(a: list[str], b: list[str]) -> set[int]:
+def shared_lines(a: list, b: list) -> set[int]:
     """Positions in ``a`` of a longest common subsequence of two lists of lines."""
     head = 0
     while head < min(len(a), len(b)) and a[head] == b[head]:
@@ -162,10 +162,11 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
 def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """Main text of every page: page_id, url, text and n_chars.
 
-    Landmarks decide first: blocks in an article stay, menus, adverts, forms
-    and comments go.  Blocks outside any landmark are compared with the page
-    whose URL path comes nearest on the same host and that is no copy: lines common to both, by
-    longest common subsequence, are the site's furniture and go too.
+    Every page is compared with the one whose URL path comes nearest on the
+    same host and that is no copy: lines common to both, by longest common
+    subsequence, are the site's furniture.  Landmarks then correct this: lines
+    in an article stay, also shared ones, and menus, adverts, forms and
+    comments go, also those of one page only.
 
     Null and empty pages give an empty text.  Repeated rows are kept.
     """
@@ -183,60 +184,59 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
 
     source = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"))
     parsed = stored(source.mapInArrow(parse, parsed_type), "blocks")
-    unsure = F.exists("main", lambda m: ~m)
-    result = parsed.filter(~unsure).select("page_id", "url", F.array_join("lines", "\n").alias("text"))
-    if not parsed.filter(unsure).isEmpty():
-        result = result.unionByName(_without_furniture(parsed.filter(unsure)))
-    return result.withColumn("n_chars", F.length("text").cast("long"))
+    host, path = host_and_path(F.col("url"))
+    keyed = parsed.withColumns({"host": host, "path": path, "content": F.xxhash64("lines", "main")})
+    outside = F.filter("shared", lambda i: ~F.get("main", i))
+    furniture = _shared_with_neighbour(keyed).select("host", "content", outside.alias("gone")).filter(F.size("gone") > 0)
+    same = F.col("p.host").eqNullSafe(F.col("f.host")) & (F.col("p.content") == F.col("f.content"))
+    left = F.filter("lines", lambda x, i: ~F.array_contains(F.coalesce("gone", F.array().cast("array<int>")), i))
+    return (
+        keyed.alias("p")
+        .join(stored(furniture, "furniture").alias("f"), same, "left")
+        .select("page_id", "url", F.array_join(left, "\n").alias("text"))
+        .withColumn("n_chars", F.length("text").cast("long"))
+    )
 
 
-def _without_furniture(parsed: DataFrame) -> DataFrame:
-    """Drop lines outside the article that the nearest other page of the host has too.
+def _shared_with_neighbour(keyed: DataFrame) -> DataFrame:
+    """Positions of the lines that the nearest other page of the host has too: host, content, main, shared.
 
     Copies of a page on one host count as one page, at the first of their
-    paths, so that no page is compared with its own copy.
+    paths, so that no page is compared with its own copy.  Pages with lines
+    outside an article are compared among themselves, as are the others.
     """
-    host, path = host_and_path(F.col("url"))
-    keyed = parsed.withColumns({"host": host, "path": path, "content": F.xxhash64("lines", "main")})
-    once = keyed.groupBy("host", "content").agg(
-        F.min("path").alias("path"), F.first("lines").alias("lines"), F.first("main").alias("main")
+    once = (
+        keyed.select("host", "path", "content", "main", F.transform("lines", lambda x: F.xxhash64(x)).alias("lines"))
+        .groupBy("host", "content")
+        .agg(F.min("path").alias("path"), F.first("lines").alias("lines"), F.first("main").alias("main"))
+        .withColumn("unsure", F.exists("main", lambda m: ~m))
     )
-    numbered = number_rows(once, "host", "path", "content")
+    numbered = number_rows(once, "host", "unsure", "path", "content")
 
     def beside(step: int, name: str) -> DataFrame:
         return numbered.select(
             (F.col("row_no") + step).alias("row_no"),
-            F.col("host").alias(f"{name}_host"),
-            F.struct("path", F.filter("lines", lambda x, i: ~F.get("main", i)).alias("lines")).alias(name),
+            F.struct("host", "unsure").alias(f"{name}_site"),
+            F.struct("path", "lines").alias(name),
         )
 
     def near(name: str) -> Column:
-        same_host = F.col(f"{name}_host") == F.col("host")
-        return F.when(same_host, F.levenshtein(F.col(f"{name}.path"), F.col("path")))
+        same_site = F.col(f"{name}_site") == F.struct("host", "unsure")
+        return F.when(same_site, F.levenshtein(F.col(f"{name}.path"), F.col("path")))
 
+    other = F.when(near("after") < F.coalesce(near("before"), F.lit(1 << 30)), F.col("after.lines")).when(
+        near("before").isNotNull(), F.col("before.lines")
+    )
     paired = (
         numbered.join(beside(1, "before"), "row_no", "left")
         .join(beside(-1, "after"), "row_no", "left")
-        .withColumn(
-            "other",
-            F.when(near("after") < F.coalesce(near("before"), F.lit(1 << 30)), F.col("after.lines")).when(
-                near("before").isNotNull(), F.col("before.lines")
-            ),
-        )
-        .select("host", "content", "lines", "main", "other")
+        .select("host", "content", "main", "lines", other.alias("other"))
     )
 
-    def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for lines, main, other in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)), strict=True):
-                outside = [i for i, m in enumerate(main) if not m]
-                gone = {outside[i] for i in shared_lines([lines[i] for i in outside], other or [])}
-                texts.append("\n".join(t for i, t in enumerate(lines) if i not in gone))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["host", "content", "text"]
-            )
+            pages = zip(batch.column("lines").to_pylist(), batch.column("other").to_pylist(), strict=True)
+            shared = pa.array([sorted(shared_lines(lines, other or [])) for lines, other in pages], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], shared], ["host", "content", "main", "shared"])
 
-    texts = paired.mapInArrow(difference, "host string, content long, text string").alias("t")
-    same = F.col("p.host").eqNullSafe(F.col("t.host")) & (F.col("p.content") == F.col("t.content"))
-    return keyed.alias("p").join(texts, same).select("page_id", "url", "text")
+    return paired.mapInArrow(compare, "host string, content long, main array<boolean>, shared array<int>")

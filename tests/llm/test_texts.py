@@ -6,7 +6,7 @@ import pytest
 import tiktoken
 
 from ledgerline.llm import bpe, jobs
-from ledgerline.llm.html import extract_text, page_blocks, shared_lines
+from ledgerline.llm.html import _shared_with_neighbour, extract_text, page_blocks, shared_lines
 from ledgerline.llm.licenses import find_licenses
 from ledgerline.llm.quality import judge_quality
 from ledgerline.llm.sharding import assign_shards
@@ -130,5 +130,15 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert {r.page_id: r.text for r in got} == dict(enumerate([whole, whole, whole, "x", "x", "y", whole, whole]))
 
 
+def test_articles_are_compared_too_and_keep_shared_lines(spark):
+    columns = "host string, path string, content long, lines array<string>, main array<boolean>"
+    rows = [("a.b", f"/{i}", i, ["Intro", x], [True, True]) for i, x in enumerate("xy")]
+    got = _shared_with_neighbour(spark.createDataFrame(rows, columns)).collect()
+    assert {r.content: r.shared for r in got} == {0: [0], 1: [0]}
+    pages = [(i, f"http://a.b/{i}", f"<article><p>Intro<p>{x}</article>") for i, x in enumerate("xy")]
+    texts = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in texts} == {0: "Intro\nx", 1: "Intro\ny"}
+
+
 def test_tokenizer_folder_is_named():
     assert os.path.exists(jobs.ranks_file())
