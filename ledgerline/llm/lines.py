@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +17,9 @@ from ledgerline.llm.tables import components, ship_code, stored
 SHINGLE_CHARS = 12
 # Signatures take only the shingles that start a word, or any character of a run
 # without spaces, up to the line's end.  They propose pairs; all shingles decide.
-MINIMA = 32
+SIGNATURE_SHINGLES = rf"(?s)(?=(.{{1,{SHINGLE_CHARS}}}))(?:[^ ]{{1,{SHINGLE_CHARS - 1}}}(?: +|$)|.)"
+# Constants whose exclusive-or with the hashes reorders them, one per minimum.
+ORDERS = np.random.default_rng(11).integers(-(1 << 63), (1 << 63) - 1, 32)
 # Six bands of two minima: a pair at the threshold shares none once in 140 times,
 # and may still be joined through other copies.
 BANDS = 6
@@ -32,10 +35,7 @@ CHUNK_CHARS = 1_000_000
 
 # Stands after each line's last character; no text can hold it.
 _END = "\ud800"
-_random = np.random.default_rng(11)
-# Constants whose exclusive-or with the hashes reorders them, one per minimum.
-_ORDERS = _random.integers(0, 1 << 64, MINIMA, dtype=np.uint64)
-_FACTORS = _random.integers(0, 1 << 64, 6, dtype=np.uint64) | np.uint64(1)
+_FACTORS = np.random.default_rng(12).integers(0, 1 << 64, 6, dtype=np.uint64) | np.uint64(1)
 
 
 def _split_lines(docs: DataFrame) -> DataFrame:
@@ -60,63 +60,50 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def _shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All characters, a hash of the 12 from each one on, and where each line starts."""
+def _shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the 12 characters from each one on, and where each line starts."""
     end = _END * SHINGLE_CHARS
     chars = np.frombuffer((end.join(lines) + end).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     starts = np.cumsum([0, *(len(line) + SHINGLE_CHARS for line in lines[:-1])])
     one = chars.astype(np.uint64)
     two = one[:-1] * _FACTORS[0] + one[1:]
     four = two[:-2] * _FACTORS[1] + two[2:]
-    return chars, _mixed(four[:-8] * _FACTORS[2] + four[4:-4] * _FACTORS[3] + four[8:]), starts
+    return _mixed(four[:-8] * _FACTORS[2] + four[4:-4] * _FACTORS[3] + four[8:]), starts
 
 
 def _shingle_sets(lines: list[str]) -> Iterator[frozenset[int]]:
     for i, j in _chunks(lines):
-        _, hashes, starts = _shingles(lines[i:j])
+        hashes, starts = _shingles(lines[i:j])
         for line, start in zip(lines[i:j], starts.tolist(), strict=True):
             yield frozenset(hashes[start : start + len(line) - SHINGLE_CHARS + 1].tolist())
 
 
-def _signature(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _sign_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bands and sketch of each line, from its smallest shingle hash in every order."""
-    chars, hashes, starts = _shingles(lines)
-    gap = (chars == ord(" ")) | (chars == ord(_END))
-    edges = np.flatnonzero(np.diff(gap, prepend=True))
-    words, ends = edges[::2], edges[1::2]
-    # A word gives one shingle, and one more for each character beyond 11.
-    n = np.maximum(ends - words - SHINGLE_CHARS + 2, 1)
-    last = np.cumsum(n)
-    at = np.arange(last[-1]) + np.repeat(words - last + n, n)
-    chosen, first = hashes[at], np.searchsorted(at, starts)
-    least = np.stack([np.minimum.reduceat(chosen ^ x, first) for x in _ORDERS])
     number = np.arange(BANDS, dtype=np.uint64)[:, None]
-    bands = _mixed(least[: 2 * BANDS : 2] * _FACTORS[4] + least[1 : 2 * BANDS : 2] + number)
-    shifts = 2 * np.arange(MINIMA, dtype=np.uint64)[:, None]
-    return bands.T, np.bitwise_or.reduce((least & np.uint64(3)) << shifts, axis=0)
-
-
-def _sign_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shifts = 2 * np.arange(len(ORDERS))[:, None]
     for batch in batches:
-        lines = batch.column("line").to_pylist()
-        for i, j in _chunks(lines):
-            bands, sketch = _signature(lines[i:j])
-            ends = pa.array(np.arange(j - i + 1, dtype=np.int32) * BANDS)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("line_key").slice(i, j - i),
-                    pa.ListArray.from_arrays(ends, pa.array(bands.ravel().view(np.int64))),
-                    pa.array(sketch.view(np.int64)),
-                ],
-                ["line_key", "bands", "sketch"],
-            )
+        if not batch.num_rows:
+            continue
+        sizes = pc.list_value_length(batch.column("hashes")).to_numpy()
+        hashes = batch.column("hashes").flatten().to_numpy()
+        least = np.stack([np.minimum.reduceat(hashes ^ x, np.cumsum(sizes) - sizes) for x in ORDERS])
+        pairs = least[: 2 * BANDS].view(np.uint64)
+        bands = _mixed(pairs[::2] * _FACTORS[4] + pairs[1::2] + number).view(np.int64)
+        ends = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * BANDS)
+        sketch = np.bitwise_or.reduce((least & 3) << shifts, axis=0)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("line_key"), pa.ListArray.from_arrays(ends, pa.array(bands.T.ravel())), pa.array(sketch)],
+            ["line_key", "bands", "sketch"],
+        )
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
     """Bands and sketch of each distinct line that has a shingle."""
+    shingles = F.regexp_extract_all("line", F.lit(SIGNATURE_SHINGLES), F.lit(1))
     return (
         lines.filter(F.length("line") >= SHINGLE_CHARS)
-        .select("line_key", "line")
+        .select("line_key", F.transform(shingles, lambda s: F.xxhash64(s)).alias("hashes"))
         .mapInArrow(_sign_lines, "line_key binary, bands array<long>, sketch long")
         .distinct()
         .withColumn("id", F.monotonically_increasing_id())
