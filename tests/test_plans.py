@@ -67,3 +67,10 @@ def test_event_scan_reads_only_needed_columns(spark, sf):
 def test_first_row_per_key_is_limited_before_the_shuffle(spark, sf):
     plan = plan_of(models.account_health(spark, sf))
     assert "WindowGroupLimit" in plan
+
+
+def test_versions_are_sorted_after_the_shuffle_only(spark, sf):
+    run = core.open_run(spark, sf)
+    for table in ("tickets", "product_events"):
+        plan = plan_of(run.latest(table))
+        assert plan.index("Sort [") < plan.index("Exchange") and plan.count("Sort [") == 1
