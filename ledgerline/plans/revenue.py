@@ -199,8 +199,8 @@ def mrr_at_starts(subs: DataFrame, unit: str, last: dt.date) -> DataFrame:
     """MRR of each account at every start of a ``unit`` (week or month) up to ``last``.
 
     One row per account and start at which a consistent subscription runs:
-    account_id, start_date, mrr.  Each subscription expands only over the
-    starts it runs through.
+    account_id, start_date, mrr.  The sums are taken where subscriptions begin or
+    end and then expanded over the starts between, so no task holds those.
     """
     step = F.expr(f"INTERVAL 1 {unit}")
 
@@ -210,18 +210,40 @@ def mrr_at_starts(subs: DataFrame, unit: str, last: dt.date) -> DataFrame:
     started, cancelled = start_of(c("started_at")), start_of(c("cancelled_at"))
     first = F.when(started.cast("timestamp_ntz") == c("started_at"), started).otherwise(started + step)
     final = F.when(cancelled.cast("timestamp_ntz") == c("cancelled_at"), cancelled - step).otherwise(cancelled)
-    return (
+    mrr = F.coalesce(c("mrr"), F.lit(0))
+    periods = (
         consistent_subscriptions(subs)
         .where(c("account_id").isNotNull())
         .select(
             "account_id",
-            "mrr",
+            mrr.alias("mrr"),
             first.cast("date").alias("_first"),
             F.least(final.cast("date"), F.lit(last)).alias("_final"),
         )
-        .select("account_id", "mrr", F.explode(F.when(c("_first") <= c("_final"), F.sequence("_first", "_final", step))).alias("start_date"))
-        .groupBy("account_id", "start_date")
-        .agg(F.sum(F.coalesce(c("mrr"), F.lit(0))).cast(MONEY).alias("mrr"))
+        .where(c("_first") <= c("_final"))
+    )
+    begun = periods.select("account_id", c("_first").alias("_at"), "mrr", F.lit(1).alias("_runs"))
+    ended = periods.select(
+        "account_id", (c("_final") + step).cast("date").alias("_at"), (-c("mrr")).alias("mrr"), F.lit(-1).alias("_runs")
+    )
+    # A fixed number of parts: Spark would merge these few rows into one part, which then expands.
+    parts = int(subs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_order = Window.partitionBy("account_id").orderBy("_at")
+    starts = F.sequence("_at", (c("_next") - step).cast("date"), step)
+    return (
+        begun.unionByName(ended)
+        .repartition(parts, "account_id")
+        .groupBy("account_id", "_at")
+        .agg(F.sum("mrr").alias("mrr"), F.sum("_runs").alias("_runs"))
+        .select(
+            "account_id",
+            "_at",
+            F.lead("_at").over(in_order).alias("_next"),
+            F.sum("mrr").over(in_order).cast(MONEY).alias("mrr"),
+            F.sum("_runs").over(in_order).alias("_runs"),
+        )
+        .where("_runs > 0")
+        .select("account_id", F.explode(starts).alias("start_date"), "mrr")
     )
 
 

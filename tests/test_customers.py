@@ -66,6 +66,29 @@ def test_weekly_report(spark):
     ]
 
 
+def test_weekly_revenue_expands_after_its_sums(spark):
+    subs = raw(spark, "subscriptions", [
+        {"id": 1, "account_id": 7, "status": "active", "mrr": D(5), "started_at": ts(2024, 1, 1)},
+        {"id": 2, "account_id": 7, "status": "cancelled", "mrr": D(3), "started_at": ts(2024, 1, 8),
+         "cancelled_at": ts(2024, 1, 16)},
+        {"id": 3, "account_id": 8, "status": "cancelled", "mrr": None, "started_at": ts(2024, 1, 1),
+         "cancelled_at": ts(2024, 1, 8)},
+        {"id": 4, "account_id": 8, "status": "active", "mrr": D(2), "started_at": ts(2024, 1, 22)},
+    ])
+    at = revenue.mrr_at_starts(subs, "week", dt.date(2024, 1, 22))
+    day = dt.date
+    assert sorted(map(tuple, at.collect())) == [
+        (7, day(2024, 1, 1), D(5)),
+        (7, day(2024, 1, 8), D(8)),
+        (7, day(2024, 1, 15), D(8)),
+        (7, day(2024, 1, 22), D(5)),
+        (8, day(2024, 1, 1), D(0)),
+        (8, day(2024, 1, 22), D(2)),
+    ]
+    plan = at._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("explode(") < plan.index("Aggregate")
+
+
 def test_monthly_churn_balances_and_equals_the_bridge(spark, data_dir):
     subs = raw(spark, "subscriptions", [
         {"id": 1, "account_id": 1, "status": "active", "mrr": D(10), "started_at": ts(2023, 12, 1)},
