@@ -1,6 +1,6 @@
 """Structured Streaming ingestion of product events.
 
-Every micro-batch is upserted by id into the event store, which rewrites only
+Every micro-batch is upserted by id into the event store, which adds files to
 the days that the batch changes (:mod:`ledgerline.sources.event_store`).
 Progress lives in the stream's checkpoint, so a restart continues after the
 last finished batch; a batch that is delivered again after a failure finds

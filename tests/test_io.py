@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans.incremental import append_to_event_table, events_by_month, incremental_events, write_by_month
-from ledgerline.sources.event_store import batch_changes, read_events, upsert_events
+from ledgerline.sources.event_store import batch_changes, latest_event_time, read_events, upsert_events
 from ledgerline.sources.readers import MissingColumnError, RawSources, read_csv, write_csv
 from ledgerline.sources.sinks import publish_table, read_table
 from ledgerline.streaming import events as streaming
@@ -110,6 +110,39 @@ def test_a_batch_rewrites_only_the_days_it_changes(spark):
     assert files() == after and read_events(spark, store).count() == 5
 
 
+def test_a_few_late_events_leave_the_files_of_their_day(spark):
+    store = os.path.join(scratch(), "events")
+
+    def files():
+        return {f.split("/events/")[1] for f in read_events(spark, store).inputFiles() if "/days/" in f}
+
+    one, two = ts(2024, 1, 1, 8), ts(2024, 1, 2, 8)
+    upsert_events(spark, store, _events(spark, *((i, one if i < 40 else two, "a", 5) for i in range(80))), 0)
+    before = files()
+    # A late event, one that is corrected within its day, and the last two, which move to the day before.
+    batch = [(100, one, "late", 6), (1, one, "b", 6), (78, one, "b", 6), (79, one, "b", 6)]
+    upsert_events(spark, store, _events(spark, *batch), 1)
+    assert before < files()
+    expected = {i: (one if i < 40 else two, "a") for i in range(80)} | {i: (at, name) for i, at, name, _ in batch}
+
+    def rows():
+        found = read_events(spark, store).collect()
+        assert len(found) == len(expected)
+        return {r.id: (r.occurred_at, r.event_name) for r in found}
+
+    assert rows() == expected and latest_event_time(spark, store) == two
+    # Corrected once more, and one goes back to the day that it came from.
+    batch = [(1, one, "c", 7), (79, two, "c", 7)]
+    upsert_events(spark, store, _events(spark, *batch), 2)
+    expected |= {i: (at, name) for i, at, name, _ in batch}
+    assert before < files() and rows() == expected
+    # Then all events of the second day move: nothing of it is left, and the first is rewritten.
+    batch = [(i, one, "d", 8) for i in range(40, 80)]
+    upsert_events(spark, store, _events(spark, *batch), 3)
+    expected |= {i: (at, name) for i, at, name, _ in batch}
+    assert not before & files() and rows() == expected and latest_event_time(spark, store) == one
+
+
 def test_month_partitions_hold_exactly_their_month(spark):
     events = raw(spark, "product_events", [
         {"id": 1, "occurred_at": ts(2024, 1, 31, 23)},
