@@ -187,13 +187,19 @@ def upsert_events(spark: SparkSession, store: str, rows: DataFrame, number: int,
     finally:
         gone.unpersist()
 
+    more = (
+        changes.where(_of_days(added_to))
+        .groupBy(DAY)
+        .agg(F.count(F.lit(1)).alias("changed"))
+        .withColumns({"block": F.lit(None).cast("long"), "n_rows": F.lit(0).cast("long"), "batch": F.lit(folder)})
+    )
     listing = (
         spark.read.schema(f"id long, {DAY} date")
         .parquet(days)
         .groupBy(DAY, F.shiftright("id", BLOCK_BITS).alias("block"))
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .select(DAY, "block", "n_rows", F.lit(0).cast("long").alias("changed"), F.lit(folder).alias("batch"))
-        .unionByName(spark.createDataFrame([(d, None, 0, touched[d], folder) for d in added_to], LISTING))
+        .unionByName(more)
     )
     if before is not None:
         listing = listing.unionByName(before.where(~_of_days(again)))
