@@ -65,7 +65,7 @@ def fit_rates(profiles: DataFrame, goal: np.ndarray) -> list[np.ndarray]:
 
     Projected gradient descent on the squared differences.  A document's rate
     follows from its posterior and the steps alone, so each turn is one pass
-    that adds up a few numbers per task.
+    without a shuffle, and each task returns one number per domain.
     """
     size = len(goal)
 
@@ -78,11 +78,10 @@ def fit_rates(profiles: DataFrame, goal: np.ndarray) -> list[np.ndarray]:
                 for step in steps:
                     rates = np.maximum(0.0, rates - posterior @ step)
                 sums += (rates * batch.column("n_tokens").to_numpy()) @ posterior
-            yield pa.RecordBatch.from_arrays([pa.array(range(size), pa.int32()), pa.array(sums)], ["domain", "tokens"])
+            yield pa.RecordBatch.from_pylist([{"tokens": sums.tolist()}])
 
-        parts = profiles.select("n_tokens", "posterior").mapInArrow(run, "domain int, tokens double")
-        found = {r["domain"]: r["tokens"] for r in parts.groupBy("domain").agg(F.sum("tokens").alias("tokens")).collect()}
-        return np.array([found.get(k, 0.0) for k in range(size)])
+        parts = profiles.select("n_tokens", "posterior").mapInArrow(run, "tokens array<double>").collect()
+        return np.sum([r["tokens"] for r in parts], axis=0) if parts else np.zeros(size)
 
     steps: list[np.ndarray] = []
     scale = now = totals(steps)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates
 from ledgerline.llm.lines import _link_meetings, duplicate_lines, remove_lines
-from ledgerline.llm.mixing import mix_documents
+from ledgerline.llm.mixing import fit_rates, mix_documents
 from ledgerline.llm.neardup import near_duplicates
 from ledgerline.llm.neighbours import nearest
 from ledgerline.llm.tables import components
@@ -150,6 +150,25 @@ def test_mix_reaches_the_wanted_shares(spark):
     assert scarce.agg(F.min("copies"), F.max("copies")).first() == (1, 1)
 
 
+def test_each_turn_of_the_rates_is_one_pass_without_a_shuffle(spark):
+    rows = [(10 + i % 7, [i / 100, 1 - i / 100]) for i in range(101)]
+    profiles = spark.createDataFrame(rows, "n_tokens long, posterior array<double>").repartition(4).localCheckpoint()
+    n, p = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
+    goal = n @ p * [0.5, 0.9]
+    spark.sparkContext.setJobGroup("rates", "fit the rates")
+    try:
+        steps = fit_rates(profiles, goal)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    rates = np.ones(len(rows))
+    for step in steps:
+        rates = np.maximum(0.0, rates - p @ step)
+    assert np.abs((rates * n) @ p - goal).max() <= 0.001 * goal.sum()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup("rates")]
+    assert [len(j.stageIds) for j in jobs] == [1] * (len(steps) + 1)
+
+
 def test_nearest_vectors(spark):
     x = np.random.default_rng(5).normal(size=(400, 16))
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(1000, None), (1100, [0.0] * 16), (1200, [float("nan")] * 16)]
